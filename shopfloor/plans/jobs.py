@@ -9,8 +9,13 @@ cluster's shared checkpoint folder (see :mod:`shopfloor.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopfloor.operators import metrics, reports
+from shopfloor.operators import changes, metrics, payments, quality, reports
+from shopfloor.session import run_dir
+from shopfloor.sources import ingest
+from shopfloor.sources.schema import RAW_TABLES
+from shopfloor.sources.snapshot import Snapshots, new_version
 from shopfloor.sources.tables import Tables
 
 
@@ -102,3 +107,234 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_cost(spark: SparkSession, root: str) -> DataFrame:
     return metrics.batch_cost(_db(spark, root))
+
+
+# Change application
+
+
+def _out(spark: SparkSession, job: str) -> str:
+    return run_dir(spark, job)
+
+
+def plan_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return changes.status_transitions(changes.plan_changes(_db(spark, root)))
+
+
+def component_shortages(spark: SparkSession, root: str) -> DataFrame:
+    return changes.component_shortages(_db(spark, root))
+
+
+def component_shortages_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    return changes.component_shortages_cumulative(_db(spark, root))
+
+
+def start_production(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply all batch starts as one change set; publish new components only when accepted.
+
+    A rejected set is written with its blocking reasons and shortages.
+    """
+    db = _db(spark, root)
+    out = out or _out(spark, "start_production")
+    starts = changes.plan_changes(db).filter(changes.is_start())
+    blockers = changes.start_blockers(starts, db)
+    accepted = blockers.isEmpty()
+    result = changes.consume_components(db, starts, accepted)
+    snapshots = Snapshots(spark, out)
+    if accepted:
+        full = db.distinct("components").join(result.select("component_id", "units_after"), "component_id")
+        new_components = full.withColumn("units_in_stock", F.col("units_after")).drop("units_after")
+        version = snapshots.publish({"components": new_components, "start_result": result}, note="starts accepted")
+    else:
+        version = snapshots.publish(
+            {
+                "start_result": result,
+                "rejected_changes": starts.join(blockers.filter(F.col("reason") == "null_batch_size").select(
+                    F.col("key").cast("long").alias("change_id"), F.lit(True).alias("null_batch_size")
+                ), "change_id", "left"),
+                "rejected_shortages": changes.component_shortages_cumulative(db, starts),
+            },
+            note="starts rejected",
+        )
+    return snapshots.read("start_result", version)
+
+
+def complete_production(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply all batch completions as one change set; publish new products only when accepted."""
+    db = _db(spark, root)
+    out = out or _out(spark, "complete_production")
+    completions = changes.plan_changes(db).filter(changes.is_completion())
+    accepted = changes.complete_blockers(completions).isEmpty()
+    result = changes.add_completed_output(db, completions, accepted)
+    snapshots = Snapshots(spark, out)
+    tables = {"complete_result": result}
+    if accepted:
+        full = db.distinct("products").join(result.select("product_id", "units_after"), "product_id")
+        tables["products"] = full.withColumn("units_in_stock", F.col("units_after")).drop("units_after")
+    else:
+        tables["rejected_changes"] = completions.filter(F.col("batch_size").isNull())
+    version = snapshots.publish(tables, note="completions " + ("accepted" if accepted else "rejected"))
+    return snapshots.read("complete_result", version)
+
+
+def apply_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Insert the order lines as one change set, priced where unpriced, and lower product stock.
+
+    The new lines and the new products table are published together.
+    """
+    db = _db(spark, root)
+    out = out or _out(spark, "apply_order_lines")
+    lines = changes.price_new_lines(db, db.distinct("order_details"))
+    result = changes.reduce_product_stock(db, lines)
+    products = db.distinct("products").join(result.select("product_id", "units_after"), "product_id")
+    new_products = products.withColumn("units_in_stock", F.col("units_after")).drop("units_after")
+    snapshots = Snapshots(spark, out)
+    version = snapshots.publish({"order_details": lines, "products": new_products, "stock_change": result})
+    return snapshots.read("stock_change", version)
+
+
+def _advance(spark: SparkSession, root: str, only_pending: bool, job: str, out: str | None) -> DataFrame:
+    db = _db(spark, root)
+    out = out or _out(spark, job)
+    result = changes.advance_paid_orders(db, only_pending=only_pending)
+    snapshots = Snapshots(spark, out)
+    version = new_version()
+    written = snapshots.stage("status_change", result, version)
+    new_orders = db.distinct("sales_orders").join(written.select("order_id", "status_after"), "order_id")
+    snapshots.stage("sales_orders", new_orders.withColumn("status", F.col("status_after")).drop("status_after"), version)
+    snapshots.commit(version, ["status_change", "sales_orders"], note="paid orders advanced")
+    return written
+
+
+def advance_paid_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _advance(spark, root, False, "advance_paid_orders", out)
+
+
+def advance_paid_orders_pending_only(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _advance(spark, root, True, "advance_paid_orders_pending_only", out)
+
+
+def upsert_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the payment feed into the payments table at ``out`` (created when absent).
+
+    Events already merged are skipped by event id, so replaying the same feed
+    changes nothing; a newer event replaces an order's current state.
+    """
+    db = _db(spark, root)
+    out = out or _out(spark, "upsert_payments")
+    return payment_ledger_merge(spark, out, db.distinct("payment_feed"))
+
+
+def payment_ledger_merge(spark: SparkSession, out: str, events: DataFrame) -> DataFrame:
+    snapshots = Snapshots(spark, out)
+    latest = snapshots.latest_version()
+    if latest is None:
+        state = spark.createDataFrame([], PAYMENT_STATE_SCHEMA)
+        seen = spark.createDataFrame([], "payment_event_id long")
+    else:
+        state = snapshots.read("payment_state", latest)
+        seen = snapshots.read("merged_events", latest)
+    new_events = events.join(seen, "payment_event_id", "left_anti")
+    merged = changes.merge_payment_state(state, new_events)
+    version = snapshots.publish(
+        {
+            "payment_state": merged,
+            "merged_events": seen.unionByName(new_events.select("payment_event_id")),
+        },
+        note="payments",
+    )
+    return snapshots.read("payment_state", version).drop("payment_event_id")
+
+
+PAYMENT_STATE_SCHEMA = (
+    "order_id long, payment_status string, payment_method string, changed_at timestamp_ntz, "
+    "payment_event_id long, events long"
+)
+
+
+def order_payment_status(spark: SparkSession, root: str) -> DataFrame:
+    return payments.order_payment_status(_db(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_reconciliation(_db(spark, root))
+
+
+def payment_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_delay_stats(_db(spark, root))
+
+
+# Integrity rules
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_db(spark, root))
+
+
+def check_positive(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_positive(_db(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domains(_db(spark, root))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(_db(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_db(spark, root))
+
+
+def check_reservation_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_reservation_lines(_db(spark, root))
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_type_bounds(_db(spark, root))
+
+
+def check_customer_subtypes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_customer_subtypes(_db(spark, root))
+
+
+def validate_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every violation, and publish the distinct tables only when no hard rule is broken.
+
+    Returns violation counts per (table_name, rule); the gate decision is
+    written as the ``gate`` table.
+    """
+    db = _db(spark, root)
+    out = (out or _out(spark, "validate_all")).rstrip("/")
+    violations_path = f"{out}/violations"
+    quality.all_violations(db).write.mode("overwrite").parquet(violations_path)
+    violations = spark.read.parquet(violations_path)
+    counts = quality.violation_counts(violations)
+    blocked = not counts.filter(F.col("hard")).isEmpty()
+    if not blocked:
+        Snapshots(spark, f"{out}/snapshot").publish({name: db.distinct(name) for name in RAW_TABLES}, note="validated")
+    spark.createDataFrame([(not blocked,)], "published boolean").write.mode("overwrite").parquet(f"{out}/gate")
+    return counts
+
+
+def clean_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write clean order lines as a table and the rest to a quarantine with their reasons."""
+    db = _db(spark, root)
+    out = (out or _out(spark, "clean_order_lines")).rstrip("/")
+    problems_path = f"{out}/line_checks"
+    quality.line_problems(db).write.mode("overwrite").parquet(problems_path)
+    checked = spark.read.parquet(problems_path)
+    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
+# Ingestion
+
+
+def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return ingest.ingest_raw_tables(spark, root, out or _out(spark, "ingest_raw_tables"))
+
+
+def register_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return ingest.register_customers(spark, root, out or _out(spark, "register_customers"))
