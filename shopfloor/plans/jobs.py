@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import changes, metrics, payments, quality, reports
+from shopfloor.operators import changes, metrics, payments, planning, quality, reports
 from shopfloor.session import run_dir
 from shopfloor.sources import ingest
 from shopfloor.sources.schema import RAW_TABLES
@@ -338,3 +338,76 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str | None = None) ->
 
 def register_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return ingest.register_customers(spark, root, out or _out(spark, "register_customers"))
+
+
+# Planning
+
+
+def allocate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return planning.allocation(_db(spark, root))
+
+
+def buildable_quantity(spark: SparkSession, root: str) -> DataFrame:
+    return planning.buildable_quantity(_db(spark, root))
+
+
+def plan_production_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Re-plan every 'Planned' batch and write the planned batches to the production_plan table."""
+    db = _db(spark, root)
+    planned = planning.plan_production_batches(db)
+    snapshots = Snapshots(spark, out or _out(spark, "plan_production_batches"))
+    version = new_version()
+    written = snapshots.stage("planned_batches", planned, version)
+    others = db.distinct("production_plan").join(written.select("plan_id"), "plan_id", "left_anti")
+    replanned = db.distinct("production_plan").join(written.select("plan_id", "out_date"), "plan_id").drop(
+        "out_date"
+    )
+    new_plan = others.unionByName(
+        replanned.join(written.select("plan_id", "out_date"), "plan_id").select(*others.columns)
+    )
+    snapshots.stage("production_plan", new_plan, version)
+    snapshots.commit(version, ["planned_batches", "production_plan"], note="batches re-planned")
+    return written
+
+
+def reserve_production(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reserve batch output for pending lines and append the reservations to production_orders."""
+    db = _db(spark, root)
+    snapshots = Snapshots(spark, out or _out(spark, "reserve_production"))
+    version = new_version()
+    written = snapshots.stage("new_reservations", planning.reserve_production(db), version)
+    snapshots.stage("production_orders", db["production_orders"].unionByName(written), version)
+    snapshots.commit(version, ["new_reservations", "production_orders"], note="reservations appended")
+    return written
+
+
+def apply_bulk_discount(spark: SparkSession, root: str) -> DataFrame:
+    return planning.apply_bulk_discount(_db(spark, root))
+
+
+def material_requirements(spark: SparkSession, root: str) -> DataFrame:
+    return planning.material_requirements(_db(spark, root))
+
+
+def late_reservations(spark: SparkSession, root: str) -> DataFrame:
+    return planning.late_reservations(_db(spark, root))
+
+
+def available_to_promise(spark: SparkSession, root: str) -> DataFrame:
+    return planning.available_to_promise(_db(spark, root))
+
+
+def schedule_plans_by_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return planning.schedule_plans_by_capacity(_db(spark, root))
+
+
+def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return planning.inventory_valuation(_db(spark, root))
+
+
+def daily_production_load(spark: SparkSession, root: str) -> DataFrame:
+    return planning.daily_production_load(_db(spark, root))
+
+
+def realised_margin(spark: SparkSession, root: str) -> DataFrame:
+    return planning.realised_margin(_db(spark, root))
