@@ -441,7 +441,7 @@ def schedule_plans_by_capacity(db: Tables) -> DataFrame:
         db.distinct("production_plan", "plan_id", "product_id", "start_date", "batch_size", "status")
         .filter((F.col("status") == F.lit("Planned")) & F.col("start_date").isNotNull() & (F.col("batch_size") > 0))
         .join(products, "product_id")
-        .withColumn("_d", ceil_div(F.col("batch_size"), F.col("production_capacity")))
+        .withColumn("_days", ceil_div(F.col("batch_size"), F.col("production_capacity")))
         .withColumn("_probe", F.date_sub("start_date", 1))
     )
 
@@ -462,11 +462,11 @@ def schedule_plans_by_capacity(db: Tables) -> DataFrame:
     indexed = batches.join(upto, "_probe", "left").withColumn("_first", index_upto(F.col("_probe")) + 1).drop("_k")
     order = [F.col("start_date").asc(), F.col("plan_id").asc()]
     indexed = indexed.withColumn("_bucket", day_bucket(F.col("start_date")))
-    summed = running_sum(indexed, ["product_id"], order, "_d", "_bucket", "_D")
-    summed = summed.withColumn("_a", F.col("_first") - 1 - (F.col("_D") - F.col("_d")))
+    summed = running_sum(indexed, ["product_id"], order, "_days", "_bucket", "_cum_days")
+    summed = summed.withColumn("_a", F.col("_first") - 1 - (F.col("_cum_days") - F.col("_days")))
     maxed = running_max(summed, ["product_id"], order, "_a", "_bucket", "_m")
-    finish_idx = F.col("_D") + F.col("_m")
-    positioned = maxed.withColumn("_finish", finish_idx).withColumn("_begin", finish_idx - F.col("_d") + 1)
+    finish_idx = F.col("_cum_days") + F.col("_m")
+    positioned = maxed.withColumn("_finish", finish_idx).withColumn("_begin", finish_idx - F.col("_days") + 1)
 
     ranks = F.broadcast(work_day_ranks(calendar))
 

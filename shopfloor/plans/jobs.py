@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import changes, metrics, payments, planning, quality, reports
+from shopfloor.plans import production
 from shopfloor.session import run_dir
 from shopfloor.sources import ingest
 from shopfloor.sources.schema import RAW_TABLES
@@ -116,6 +117,14 @@ def _out(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
 
 
+def apply_plan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return production.apply_plan_changes(_db(spark, root), out or _out(spark, "apply_plan_changes"))
+
+
+def start_plans_in_sequence(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return production.start_plans_in_sequence(_db(spark, root), out or _out(spark, "start_plans_in_sequence"))
+
+
 def plan_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return changes.status_transitions(changes.plan_changes(_db(spark, root)))
 
