@@ -22,34 +22,57 @@ def _cols(names: list[str] | tuple[str, ...]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    value: str,
+    values: dict[str, str],
     bucket: str,
-    out: str,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` (nulls as 0) over rows of the same key up to this row in ``order``.
+    """Add one running sum per ``values`` entry (output name -> value column, nulls as 0) in one pass.
 
-    With ``inclusive=False`` the row itself is left out.
+    Each sum covers rows of the same key up to this row in ``order``; with
+    ``inclusive=False`` the row itself is left out.
     """
-    v = F.coalesce(F.col(value), F.lit(0))
     local_w = Window.partitionBy(*_cols(keys), F.col(bucket)).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = df.withColumn("_scan_local", F.sum(v).over(local_w))
-    totals = df.groupBy(*keys, bucket).agg(F.sum(v).alias("_scan_total"))
     before_w = Window.partitionBy(*_cols(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    vals = {out: F.coalesce(F.col(value), F.lit(0)) for out, value in values.items()}
+    local = df.select("*", *[F.sum(v).over(local_w).alias(f"_scan_local_{out}") for out, v in vals.items()])
+    totals = df.groupBy(*keys, bucket).agg(*[F.sum(v).alias(f"_scan_total_{out}") for out, v in vals.items()])
     offsets = totals.select(
-        *keys, bucket, F.coalesce(F.sum("_scan_total").over(before_w), F.lit(0)).alias("_scan_offset")
+        *keys,
+        bucket,
+        *[
+            F.coalesce(F.sum(f"_scan_total_{out}").over(before_w), F.lit(0)).alias(f"_scan_offset_{out}")
+            for out in vals
+        ],
     )
     result = local.join(offsets, [*keys, bucket])
-    total = F.col("_scan_offset") + F.col("_scan_local")
-    if not inclusive:
-        total = total - v
-    return result.withColumn(out, total).drop("_scan_local", "_scan_offset")
+    for out, v in vals.items():
+        total = F.col(f"_scan_offset_{out}") + F.col(f"_scan_local_{out}")
+        if not inclusive:
+            total = total - v
+        result = result.withColumn(out, total).drop(f"_scan_local_{out}", f"_scan_offset_{out}")
+    return result
+
+
+def running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    value: str,
+    bucket: str,
+    out: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` (nulls as 0) over rows of the same key up to this row in ``order``.
+
+    With ``inclusive=False`` the row itself is left out.
+    """
+    return running_sums(df, keys, order, {out: value}, bucket, inclusive)
 
 
 def running_max(

@@ -10,9 +10,20 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs whose final state is, by design, the result of a batch query.
+SAME_RESULT_AS = {
+    "stream_order_lines": "apply_order_lines",
+    "stream_payments": "advance_paid_orders",
+    "stream_payment_state": "upsert_payments",
+    "stream_monthly_sales": "monthly_sales_stats",
+}
+
+
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")]
+    return sorted(files + list(SAME_RESULT_AS))
 
 
 def statement(name: str) -> str:
+    name = SAME_RESULT_AS.get(name, name)
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -32,7 +32,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.scan import running_sum
+from shopfloor.functions.scan import running_sums
 from shopfloor.session import shared_dir
 
 MAX_ROUNDS = 10_000
@@ -65,7 +65,7 @@ def decide_in_order(
     order_cols = [F.col(c).asc() for c in order]
     for rounds in range(MAX_ROUNDS):
         if status.filter(F.col("state") == "U").isEmpty():
-            log.info("order of %d sets decided in %d rounds", status.count(), rounds)
+            log.info("set order decided in %d rounds", rounds)
             break
         rows = demand.join(status, "set_key")
         accepted_step = F.when(F.col("state") == "A", F.col("_step")).otherwise(F.lit(0))
@@ -73,8 +73,14 @@ def decide_in_order(
         low = accepted_step + F.when(undecided & (F.col("_step") > 0), F.col("_step")).otherwise(F.lit(0))
         high = accepted_step + F.when(undecided & (F.col("_step") < 0), F.col("_step")).otherwise(F.lit(0))
         rows = rows.withColumn("_low_step", low).withColumn("_high_step", high)
-        rows = running_sum(rows, ["component_id"], order_cols, "_low_step", "_bucket", "_low_used", inclusive=False)
-        rows = running_sum(rows, ["component_id"], order_cols, "_high_step", "_bucket", "_high_used", inclusive=False)
+        rows = running_sums(
+            rows,
+            ["component_id"],
+            order_cols,
+            {"_low_used": "_low_step", "_high_used": "_high_step"},
+            "_bucket",
+            inclusive=False,
+        )
         stock = F.col("units_in_stock")
         fits_low = stock.isNull() | (stock - F.col("_low_used") - F.col("demand") >= 0)
         short_high = stock.isNotNull() & (stock - F.col("_high_used") - F.col("demand") < 0)

@@ -60,6 +60,23 @@ class Snapshots:
             return None
         return row["v"] if row else None
 
+    def has_version(self, version: str) -> bool:
+        """Whether ``version`` was published (its manifest exists)."""
+        try:
+            return self.spark.read.json(f"{self.root}/_manifest/v={version}").limit(1).count() > 0
+        except Exception:
+            return False
+
+    def read_all(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """Union of a table over every published version (for tables that versions append to)."""
+        try:
+            paths = [r["path"] for r in self.manifests().filter(F.col("table_name") == name).select("path").collect()]
+        except Exception:
+            paths = []
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema else None
+        return self.spark.read.parquet(*paths)
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.latest_version()
         if version is None:
