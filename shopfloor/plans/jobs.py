@@ -8,13 +8,16 @@ cluster's shared checkpoint folder (see :mod:`shopfloor.session`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import changes, metrics, payments, planning, quality, reports
+from shopfloor.functions import catalog
+from shopfloor.operators import analytics, changes, customers, metrics, models, payments, planning, quality, reports
 from shopfloor.plans import production
 from shopfloor.session import run_dir
-from shopfloor.sources import ingest
+from shopfloor.sources import calendar, generate, ingest
 from shopfloor.sources.schema import RAW_TABLES
 from shopfloor.sources.snapshot import Snapshots, new_version
 from shopfloor.sources.tables import Tables
@@ -420,3 +423,81 @@ def daily_production_load(spark: SparkSession, root: str) -> DataFrame:
 
 def realised_margin(spark: SparkSession, root: str) -> DataFrame:
     return planning.realised_margin(_db(spark, root))
+
+
+# Analytics and models
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_customers_monthly(_db(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_db(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_top_products(_db(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.demand_forecast(_db(spark, root))
+
+
+def cancellation_risk(spark: SparkSession, root: str) -> DataFrame:
+    return models.cancellation_risk(_db(spark, root))
+
+
+def payment_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.payment_delay_model(_db(spark, root))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.merge_duplicate_customers(_db(spark, root))
+
+
+# Table builders and the SQL surface
+
+CALENDAR_START = dt.date(2022, 12, 1)
+CALENDAR_END = dt.date(2026, 12, 31)
+
+
+def build_calendar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the plant calendar with the holidays of the current one and write the production_calendar table."""
+    db = _db(spark, root)
+    frame = calendar.build_calendar(
+        spark, CALENDAR_START, CALENDAR_END, calendar.holidays_from(db.distinct("production_calendar"))
+    )
+    snapshots = Snapshots(spark, out or _out(spark, "build_calendar"))
+    version = snapshots.publish({"production_calendar": frame}, note="calendar built")
+    return snapshots.read("production_calendar", version)
+
+
+def generate_demo_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Generate 100,000 demo orders over the catalogue and write every table they touch."""
+    tables = generate.generate_demo_orders(spark, _db(spark, root).distinct("products"))
+    snapshots = Snapshots(spark, out or _out(spark, "generate_demo_orders"))
+    version = snapshots.publish(tables, note="demo orders")
+    return snapshots.read("demo_orders", version)
+
+
+def publish_sales_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the five standard reports as tables, register them and the tables as SQL views.
+
+    Returns one row per report with its name and row count.
+    """
+    db = _db(spark, root)
+    snapshots = Snapshots(spark, out or _out(spark, "publish_sales_reports"))
+    version = snapshots.publish(catalog.report_frames(db), note="standard reports")
+    catalog.register_tables(db)
+    written = {name: snapshots.read(name, version) for name in catalog.STANDARD_REPORTS}
+    catalog.register_reports(written)
+    rows = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(rows, "report_name string, row_count long")
+
+
+def sql_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Register the SQL functions and apply the scalar ones to every production plan."""
+    catalog.register_tables(_db(spark, root))
+    catalog.register_functions(spark)
+    return spark.sql(catalog.PLAN_FUNCTIONS_QUERY)
