@@ -111,7 +111,7 @@ def demand_forecast(db: Tables) -> DataFrame:
     month_index = (F.year("order_date") - first.year) * 12 + F.month("order_date") - first.month
     sums = (
         distinct_lines(db)
-        .filter(F.col("quantity") > 0)
+        .filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
         .join(orders.select("order_id", "order_date"), "order_id")
         .groupBy("product_id")
         .agg(
