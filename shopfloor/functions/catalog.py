@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfloor.functions.workdays import work_days_up_to
 from shopfloor.operators import reports
 from shopfloor.sources.schema import RAW_TABLES
 from shopfloor.sources.tables import Tables
@@ -54,9 +55,12 @@ FUNCTION_DEFINITIONS = (
       WHERE o.customer_id = cid AND o.status = 'Completed')
     """,
     """
-    CREATE OR REPLACE TEMPORARY FUNCTION work_days_up_to(day DATE) RETURNS BIGINT
-    COMMENT 'Number of calendar work days on or before day'
-    RETURN (SELECT count(*) FROM work_day_rank w WHERE w.work_date <= day)
+    CREATE OR REPLACE TEMPORARY FUNCTION work_days_up_to(on_day DATE) RETURNS BIGINT
+    COMMENT 'Number of calendar work days on or before on_day'
+    RETURN coalesce(
+      (SELECT max(c.k) FROM calendar_positions c WHERE c.day = on_day),
+      CASE WHEN on_day < (SELECT min(c.day) FROM calendar_positions c) THEN 0
+           ELSE (SELECT max(c.k) FROM calendar_positions c) END)
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION nth_work_day(n BIGINT) RETURNS DATE
@@ -94,13 +98,16 @@ FUNCTION_DEFINITIONS = (
 
 
 def register_tables(db: Tables) -> None:
-    """Temp views of the distinct rows of every table, and the calendar's work days numbered in order.
+    """Temp views of the distinct rows of every table, and two calendar lookups.
 
-    Numbering the work days is a window over the calendar alone, one row per
-    date, so its size is bounded by the calendar's span.
+    ``work_day_rank`` numbers the work days in order and ``calendar_positions``
+    holds, for every date of the calendar's span, the number of work days up
+    to it.  Both are windows over the calendar alone (one row per date, so
+    bounded by its span), and both are read through equality lookups.
     """
     for name in RAW_TABLES:
         db.distinct(name).createOrReplaceTempView(name)
+    work_days_up_to(db.distinct("production_calendar")).createOrReplaceTempView("calendar_positions")
     db.spark.sql(
         "CREATE OR REPLACE TEMPORARY VIEW work_day_rank AS "
         "SELECT calendar_date AS work_date, row_number() OVER (ORDER BY calendar_date) AS work_rank "

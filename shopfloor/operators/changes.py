@@ -184,7 +184,7 @@ def advance_paid_orders(db: Tables, events: DataFrame | None = None, only_pendin
     With ``only_pending`` only orders still exactly 'Pending' move.
     """
     if events is None:
-        events = db.distinct("payment_feed")
+        events = db.distinct("payment_feed", "order_id", "payment_status", "changed_at")
     paid = paid_orders(events).withColumn("_paid", F.lit(True))
     orders = db.distinct("sales_orders", "order_id", "status")
     move = F.col("_paid").isNotNull()

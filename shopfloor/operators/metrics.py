@@ -146,7 +146,7 @@ def completion_date(db: Tables, requests: DataFrame | None = None) -> DataFrame:
 def overdue_orders(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Pending or in-production orders whose due date has passed, with whole days overdue."""
     return (
-        db.distinct("sales_orders")
+        db.distinct("sales_orders", "order_id", "customer_id", "status", "required_date")
         .filter(
             F.col("status").isin("Pending", "In Production")
             & F.col("required_date").isNotNull()

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,7 +161,7 @@ def payment_delay_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTRegressor(featuresCol="features", labelCol="delay_days", maxIter=30, maxDepth=4, seed=SEED),
+            RandomForestRegressor(featuresCol="features", labelCol="delay_days", numTrees=40, maxDepth=6, seed=SEED),
         ]
     )
 

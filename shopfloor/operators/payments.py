@@ -15,7 +15,8 @@ DEFAULT_PAYMENT_STATUS = "Unpaid"
 
 def order_payment_state(db: Tables) -> DataFrame:
     """(order_id, customer_id, status, payment_status, payment_method) per distinct order; no event reads 'Unpaid'."""
-    state = current_payment_state(db.distinct("payment_feed")).select(
+    events = db.distinct("payment_feed", "order_id", "payment_status", "payment_method", "changed_at")
+    state = current_payment_state(events).select(
         "order_id", "payment_status", "payment_method", F.lit(True).alias("_has_event")
     )
     orders = db.distinct("sales_orders", "order_id", "customer_id", "status")
@@ -63,7 +64,7 @@ def payment_reconciliation(db: Tables) -> DataFrame:
 def payment_delay_stats(db: Tables) -> DataFrame:
     """Paid orders, mean and longest delay in hours from ordering to the first 'Paid' event, per order month."""
     first_paid = (
-        db.distinct("payment_feed")
+        db.distinct("payment_feed", "payment_event_id", "order_id", "payment_status", "changed_at")
         .filter(F.col("payment_status") == F.lit("Paid"))
         .groupBy("order_id")
         .agg(F.min("changed_at").alias("paid_at"))

@@ -29,6 +29,7 @@ from shopfloor.functions.workdays import (
 )
 from shopfloor.operators.metrics import REPORT_DATE, production_cost
 from shopfloor.operators.reports import distinct_lines
+from shopfloor.session import shared_dir
 from shopfloor.sources.tables import Tables
 
 OPEN_PLAN_STATUSES = ("Planned", "In Production")
@@ -123,7 +124,9 @@ def plan_production_batches(db: Tables, requests: DataFrame | None = None) -> Da
     default every 'Planned' batch.  Requests do not compete for parts.
     """
     if requests is None:
-        requests = db.distinct("production_plan").filter(F.col("status") == F.lit("Planned"))
+        requests = db.distinct("production_plan", "product_id", "start_date", "batch_size", "status").filter(
+            F.col("status") == F.lit("Planned")
+        )
     requests = requests.select("plan_id", "product_id", "start_date", "batch_size")
     capacity = db.distinct("products", "product_id", "production_capacity")
     days = F.when(
@@ -149,7 +152,7 @@ def plan_production_batches(db: Tables, requests: DataFrame | None = None) -> Da
 
 def open_supply(db: Tables) -> DataFrame:
     """Unfinished batches of known products with their free (unreserved) output."""
-    plans = db.distinct("production_plan").filter(
+    plans = db.distinct("production_plan", "product_id", "out_date", "batch_size", "status").filter(
         F.col("status").isin(*OPEN_PLAN_STATUSES) & (F.col("batch_size") > 0)
     )
     known = db.distinct("products", "product_id")
@@ -184,6 +187,8 @@ def reserve_production(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFram
         "_bucket",
         "d_end",
     ).select("product_id", "order_id", (F.col("d_end") - F.col("to_produce")).alias("d_start"), "d_end")
+    shared_dir(db.spark)
+    demand = demand.checkpoint()
 
     supply = open_supply(db).filter(F.col("free") > 0).withColumn("_bucket", day_bucket(F.col("out_date")))
     supply = running_sum(
@@ -193,7 +198,7 @@ def reserve_production(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFram
         "free",
         "_bucket",
         "s_end",
-    ).select("product_id", "plan_id", (F.col("s_end") - F.col("free")).alias("s_start"), "s_end")
+    ).select("product_id", "plan_id", (F.col("s_end") - F.col("free")).alias("s_start"), "s_end").checkpoint()
 
     totals_d = demand.groupBy("product_id").agg(F.max("d_end").alias("d_total"))
     totals_s = supply.groupBy("product_id").agg(F.max("s_end").alias("s_total"))

@@ -94,7 +94,8 @@ def check_primary_keys(db: Tables) -> DataFrame:
     """Key values held by two or more distinct rows, and key values containing a null."""
     frames = []
     for table, keys in KEYS.items():
-        per_key = db[table].distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        # Hash-partitioning on the key first lets the distinct and the per-key count share one shuffle.
+        per_key = db[table].repartition(*keys).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         rules = [("duplicate_key", F.col("n") > 1), ("null_key", any_null)]
         frames.append(row_rules(per_key, table, rules, keys))
@@ -162,13 +163,33 @@ def check_customer_subtypes(db: Tables) -> DataFrame:
     )
 
 
+def row_rule_violations(db: Tables) -> DataFrame:
+    """Not-null, positive, domain and length violations with one scan per table.
+
+    Gives the same rows as those four checks together: every table's row
+    rules go into one array, so each table is read once.
+    """
+    frames = []
+    for table in SCHEMAS:
+        keys = KEYS[table]
+        rules = []
+        if table in NOT_NULL_TABLES:
+            cols = list(dict.fromkeys(keys + REQUIRED.get(table, ())))
+            rules += [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
+        rules += [(f"positive:{c}", F.col(c) <= 0) for c in POSITIVE.get(table, ())]
+        rules += [(f"domain:{c}", ~F.col(c).isin(*allowed)) for c, allowed in DOMAINS.get(table, {}).items()]
+        rules += [(f"length:{c}", F.length(F.col(c)) > n) for c, n in LENGTHS.get(table, {}).items()]
+        if rules:
+            row_key = (LENGTH_ROW_KEYS[table],) if table in LENGTH_ROW_KEYS else keys
+            frames.append(row_rules(db[table], table, rules, row_key))
+    return _union(frames)
+
+
 def all_violations(db: Tables) -> DataFrame:
     """Every violation row as (table_name, rule, row_key, hard); subtype warnings are not hard."""
     hard = _union(
         [
-            check_not_null(db),
-            check_positive(db),
-            check_domains(db),
+            row_rule_violations(db),
             check_primary_keys(db),
             check_foreign_keys(db),
             check_reservation_lines(db).select(
@@ -176,7 +197,6 @@ def all_violations(db: Tables) -> DataFrame:
                 "rule",
                 key_text("order_id", "plan_id", "product_id").alias("row_key"),
             ),
-            check_type_bounds(db),
         ]
     ).withColumn("hard", F.lit(True))
     soft = check_customer_subtypes(db).select(

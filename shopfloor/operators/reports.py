@@ -30,7 +30,7 @@ def distinct_lines(db: Tables) -> DataFrame:
 
 def open_sales_orders(db: Tables, need_date: bool = True) -> DataFrame:
     """Distinct orders that are not cancelled (null status excluded, other spellings kept)."""
-    orders = db.distinct("sales_orders").filter(not_cancelled())
+    orders = db.distinct("sales_orders", "order_id", "order_date", "status").filter(not_cancelled())
     if need_date:
         orders = orders.filter(F.col("order_date").isNotNull())
     return orders
@@ -39,10 +39,10 @@ def open_sales_orders(db: Tables, need_date: bool = True) -> DataFrame:
 def full_sales_report(db: Tables) -> DataFrame:
     """One row per order line of any status, with category, product, customer type and exact net value."""
     lines = distinct_lines(db)
-    orders = db.distinct("sales_orders").select("order_id", "order_date", "customer_id")
-    products = db.distinct("products").select("product_id", "product_name", "category_id")
-    categories = db.distinct("categories").select("category_id", "category_name")
-    customers = db.distinct("customer_feed").select("customer_id", "customer_type")
+    orders = db.distinct("sales_orders", "order_id", "order_date", "customer_id")
+    products = db.distinct("products", "product_id", "product_name", "category_id")
+    categories = db.distinct("categories", "category_id", "category_name")
+    customers = db.distinct("customer_feed", "customer_id", "customer_type")
     return (
         lines.join(orders, "order_id")
         .join(products, "product_id")
@@ -82,7 +82,7 @@ def inventory_status(db: Tables, batch_size: int = 50, fractional: bool = False)
     else:
         days = F.expr(f"{int(batch_size)} div nullif(production_capacity, 0)").cast("decimal(5,1)")
     products = db.distinct("products")
-    categories = db.distinct("categories").select("category_id", "category_name")
+    categories = db.distinct("categories", "category_id", "category_name")
     return products.join(categories, "category_id").select(
         "product_id",
         "product_name",
@@ -96,8 +96,8 @@ def inventory_status(db: Tables, batch_size: int = 50, fractional: bool = False)
 
 def material_cost_per_product(db: Tables) -> DataFrame:
     """(product_id, material_cost): exact sum of component price times parts over BOM lines with a known component."""
-    bom = db.distinct("product_composition").select("product_id", "component_id", "parts_counter")
-    components = db.distinct("components").select("component_id", "component_price")
+    bom = db.distinct("product_composition", "product_id", "component_id", "parts_counter")
+    components = db.distinct("components", "component_id", "component_price")
     return (
         bom.join(components, "component_id")
         .groupBy("product_id")
@@ -108,8 +108,8 @@ def material_cost_per_product(db: Tables) -> DataFrame:
 def product_production_costs(db: Tables) -> DataFrame:
     """Unit material cost, list price and margin of each categorised product that has a BOM."""
     costs = material_cost_per_product(db)
-    products = db.distinct("products").select("product_id", "product_name", "category_id", "unit_price")
-    categories = db.distinct("categories").select("category_id", "category_name")
+    products = db.distinct("products", "product_id", "product_name", "category_id", "unit_price")
+    categories = db.distinct("categories", "category_id", "category_name")
     return (
         costs.join(products, "product_id")
         .join(categories, "category_id")
@@ -148,7 +148,7 @@ def customer_order_summary(db: Tables, distinct_orders: bool = False) -> DataFra
             F.count("discount").alias("discount_n"),
         )
     )
-    orders = db.distinct("sales_orders").filter(F.col("customer_id").isNotNull())
+    orders = db.distinct("sales_orders", "order_id", "customer_id", "order_date").filter(F.col("customer_id").isNotNull())
     order_rows = F.lit(1) if distinct_orders else F.greatest(F.coalesce(F.col("n_lines"), F.lit(0)), F.lit(1))
     per_customer = (
         orders.join(per_order_lines, "order_id", "left")
@@ -162,7 +162,7 @@ def customer_order_summary(db: Tables, distinct_orders: bool = False) -> DataFra
             F.sum("discount_n").alias("discount_n"),
         )
     )
-    customers = db.distinct("customer_feed")
+    customers = db.distinct("customer_feed", "customer_id", "customer_type", "company_name", "first_name", "last_name")
     avg_pct = F.col("discount_sum") * F.lit(100) / F.nullif(F.col("discount_n"), F.lit(0)).cast("decimal(20,0)")
     return customers.join(per_customer, "customer_id", "left").select(
         "customer_id",
@@ -206,8 +206,8 @@ def monthly_sales_stats(db: Tables) -> DataFrame:
 def category_monthly_revenue(db: Tables) -> DataFrame:
     """Net revenue and units per product category and month, for orders that are not cancelled."""
     orders = open_sales_orders(db).select("order_id", "order_date")
-    products = db.distinct("products").select("product_id", "category_id")
-    categories = db.distinct("categories").select("category_id", "category_name")
+    products = db.distinct("products", "product_id", "category_id")
+    categories = db.distinct("categories", "category_id", "category_name")
     return (
         distinct_lines(db)
         .join(orders, "order_id")
@@ -255,14 +255,18 @@ def discount_impact(db: Tables) -> DataFrame:
 
 def completed_order_values(db: Tables) -> DataFrame:
     """(order_id, customer_id, value): exact net value of each distinct 'Completed' order, null discount as 0."""
-    orders = db.distinct("sales_orders").filter(F.col("status") == F.lit("Completed")).select("order_id", "customer_id")
+    orders = (
+        db.distinct("sales_orders", "order_id", "customer_id", "status")
+        .filter(F.col("status") == F.lit("Completed"))
+        .select("order_id", "customer_id")
+    )
     per_order = distinct_lines(db).groupBy("order_id").agg(F.sum(line_value_nodiscount_null()).alias("value"))
     return orders.join(per_order, "order_id", "left")
 
 
 def city_sales(db: Tables) -> DataFrame:
     """Customers, completed orders and completed revenue per city and customer type."""
-    customers = db.distinct("customer_feed").select("customer_id", "city", "customer_type")
+    customers = db.distinct("customer_feed", "customer_id", "city", "customer_type")
     per_customer = (
         completed_order_values(db)
         .groupBy("customer_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.quality import all_violations, check_customer_subtypes
 from shopfloor.sources.schema import RAW_TABLES, SCHEMAS
-from shopfloor.sources.snapshot import Snapshots
+from shopfloor.sources.snapshot import Snapshots, new_version
 from shopfloor.sources.tables import Tables, table_path
 
 
@@ -53,13 +53,23 @@ def ingest_raw_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     check_schemas(spark, root)
     db = Tables(spark, root)
     snapshots = Snapshots(spark, out)
-    distinct = {name: db.distinct(name) for name in RAW_TABLES}
-    version = snapshots.publish(distinct, note="raw")
-    all_violations(db).write.mode("overwrite").parquet(f"{out.rstrip('/')}/violations/v={version}")
-    rows = []
-    for name in RAW_TABLES:
-        rows.append((name, db[name].count(), snapshots.read(name, version).count(), True))
-    return spark.createDataFrame(rows, "table_name string, rows_read long, distinct_rows long, schema_ok boolean")
+    version = new_version()
+    snapshots.stage_all({name: db.distinct(name) for name in RAW_TABLES}, version)
+    published = Tables(spark, root, {name: snapshots.read_staged(name, version) for name in RAW_TABLES})
+    all_violations(published).write.mode("overwrite").parquet(f"{out.rstrip('/')}/violations/v={version}")
+    snapshots.commit(version, list(RAW_TABLES), note="raw tables, repeats removed")
+    read = _counts({name: db[name] for name in RAW_TABLES}, "rows_read")
+    kept = _counts({name: published[name] for name in RAW_TABLES}, "distinct_rows")
+    return read.join(kept, "table_name").withColumn("schema_ok", F.lit(True))
+
+
+def _counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
+    """(table_name, column): row counts of several tables in one job."""
+    parts = [df.select(F.lit(name).alias("table_name")) for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias(column))
 
 
 def split_customers(db: Tables) -> dict[str, DataFrame]:

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARALLEL_WRITES = 8
+
 
 def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -32,6 +35,9 @@ class Snapshots:
     def stage(self, name: str, df: DataFrame, version: str) -> DataFrame:
         """Write one table of a version that is not yet published; returns it as read back."""
         df.write.mode("overwrite").parquet(self.table_path(name, version))
+        return self.read_staged(name, version)
+
+    def read_staged(self, name: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name, version))
 
     def commit(self, version: str, names: list[str], note: str = "") -> str:
@@ -41,11 +47,20 @@ class Snapshots:
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/_manifest/v={version}")
         return version
 
+    def stage_all(self, tables: dict[str, DataFrame], version: str) -> None:
+        """Write several tables of one version as concurrent Spark jobs (the scheduler shares the cluster)."""
+        if len(tables) <= 1:
+            for name, df in tables.items():
+                self.stage(name, df, version)
+            return
+        with ThreadPoolExecutor(max_workers=min(len(tables), PARALLEL_WRITES)) as pool:
+            for future in [pool.submit(self.stage, name, df, version) for name, df in tables.items()]:
+                future.result()
+
     def publish(self, tables: dict[str, DataFrame], note: str = "", version: str | None = None) -> str:
         """Write all tables, then the manifest naming them; returns the version."""
         version = version or new_version()
-        for name, df in tables.items():
-            self.stage(name, df, version)
+        self.stage_all(tables, version)
         return self.commit(version, list(tables), note)
 
     def manifests(self) -> DataFrame:

@@ -1,0 +1,118 @@
+"""Row-level writes on immutable tables: defaults, identity keys, inserts and UPDATE ... FROM.
+
+Tables are never changed in place.  Each function returns the table after
+the write as a new DataFrame, to be published as a new snapshot version.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopfloor.functions.indexing import dense_index
+from shopfloor.sources.schema import DERIVED_SCHEMAS, SCHEMAS
+
+NOW = object()
+
+# Column defaults of the schema: (table, column) -> value; NOW stands for the time of the write.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "components": {"units_in_stock": 0},
+    "production_calendar": {"is_work_day": True},
+    "products": {"units_in_stock": 0, "discontinued": False},
+    "sales_orders": {"order_date": NOW, "status": "Pending"},
+    "payments": {"payment_status": "Unpaid"},
+    "order_details": {"discount": "0.00"},
+    "production_plan": {"status": "Planned"},
+    "production_orders": {"reservation_date": NOW},
+}
+
+# Tables whose key is assigned on insert, counting up from 1.
+IDENTITY: dict[str, str] = {
+    "components": "component_id",
+    "categories": "category_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "product_composition": "composition_id",
+    "sales_orders": "order_id",
+    "production_plan": "plan_id",
+}
+
+
+def _schema(name: str):
+    return SCHEMAS.get(name) or DERIVED_SCHEMAS[name]
+
+
+def apply_defaults(rows: DataFrame, name: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Add every column of the table that ``rows`` lacks: its default, or null.
+
+    A column present in ``rows`` keeps its values, nulls included, as an
+    INSERT with an explicit NULL does.  ``as_of`` is the time written into
+    time defaults (the current local time when None).
+    """
+    out = []
+    for field in _schema(name).fields:
+        if field.name in rows.columns:
+            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            continue
+        default = DEFAULTS.get(name, {}).get(field.name)
+        if default is NOW:
+            value: Column = F.lit(as_of) if as_of else F.localtimestamp()
+        elif default is None:
+            value = F.lit(None)
+        else:
+            value = F.lit(default)
+        out.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*out)
+
+
+def assign_identity(rows: DataFrame, existing: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Give new rows keys after the current largest, in order of the unique column ``order_by``.
+
+    Keys are dense (no gaps) and stable across task retries: positions come
+    from a checkpointed range partitioning, not from partition-dependent ids.
+    """
+    top = existing.agg(F.max(key)).first()[0] or 0
+    indexed = dense_index(rows, order_by, "_position")
+    return indexed.withColumn(key, (F.col("_position") + F.lit(top + 1)).cast("long")).drop("_position")
+
+
+def insert_rows(table: DataFrame, name: str, rows: DataFrame, order_by: str | None = None,
+                as_of: dt.datetime | None = None) -> DataFrame:
+    """The table with ``rows`` appended: identity keys assigned (when the table has one), defaults filled."""
+    key = IDENTITY.get(name)
+    if key is not None and key not in rows.columns:
+        if order_by is None:
+            raise ValueError(f"{name} assigns {key}; give order_by to number the new rows")
+        rows = assign_identity(rows, table, key, order_by)
+    return table.unionByName(apply_defaults(rows, name, as_of))
+
+
+class DuplicateSourceKey(ValueError):
+    pass
+
+
+def update_from(target: DataFrame, source: DataFrame, on: list[str], assignments: dict[str, Column]) -> DataFrame:
+    """UPDATE target SET ... FROM source JOIN ON ``on``; unmatched target rows are unchanged.
+
+    ``assignments`` maps target columns to expressions over target and
+    source columns (source columns are visible under their own names when
+    they do not clash, else as ``src_<name>``).  A source key matching more
+    than one source row is refused, since which row would apply is undefined.
+    """
+    repeated = source.groupBy(*on).count().filter(F.col("count") > 1)
+    if not repeated.isEmpty():
+        raise DuplicateSourceKey(f"source repeats keys {on}")
+    renamed = source.select(
+        *on,
+        *[F.col(c).alias(c if c not in target.columns else f"src_{c}") for c in source.columns if c not in on],
+        F.lit(True).alias("_matched"),
+    )
+    joined = target.join(renamed, on, "left")
+    matched = F.col("_matched").isNotNull()
+    out = [
+        F.when(matched, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+        for c in target.columns
+    ]
+    return joined.select(*out)

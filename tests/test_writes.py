@@ -1,0 +1,53 @@
+"""Defaults, identity keys, inserts and UPDATE ... FROM on small tables built by the test."""
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from shopfloor.sources.schema import SCHEMAS
+from shopfloor.sources.writes import DuplicateSourceKey, apply_defaults, insert_rows, update_from
+
+
+def test_defaults_fill_only_missing_columns(spark):
+    rows = spark.createDataFrame([(1, 7, 3, Decimal("10.00")), (2, 7, None, None)], "order_id long, product_id long, quantity int, unit_price decimal(10,2)")
+    out = apply_defaults(rows, "order_details").collect()
+    assert [r.discount for r in out] == [Decimal("0.00"), Decimal("0.00")]
+    assert out[1].quantity is None and out[1].unit_price is None
+    explicit = spark.createDataFrame([(3, 7, 1, Decimal("1.00"), None)], SCHEMAS["order_details"])
+    assert apply_defaults(explicit, "order_details").first().discount is None
+
+
+def test_time_and_status_defaults(spark):
+    when = dt.datetime(2024, 3, 1, 12, 0)
+    rows = spark.createDataFrame([(10, 1)], "order_id long, customer_id long")
+    order = apply_defaults(rows, "sales_orders", as_of=when).first()
+    assert (order.order_date, order.status, order.required_date) == (when, "Pending", None)
+
+
+def test_insert_assigns_dense_keys_after_the_largest(spark):
+    table = spark.createDataFrame([(1, "Desks", None), (5, "Chairs", None)], SCHEMAS["categories"])
+    new = spark.createDataFrame([("Lamps",), ("Boxes",), ("Shelves",)], "category_name string")
+    out = {r.category_name: r.category_id for r in insert_rows(table, "categories", new, order_by="category_name").collect()}
+    assert out == {"Desks": 1, "Chairs": 5, "Boxes": 6, "Lamps": 7, "Shelves": 8}
+
+
+def test_insert_needs_an_order_for_identity(spark):
+    table = spark.createDataFrame([], SCHEMAS["categories"])
+    with pytest.raises(ValueError):
+        insert_rows(table, "categories", spark.createDataFrame([("A",)], "category_name string"))
+
+
+def test_update_from_changes_matched_rows_only(spark):
+    target = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "product_id long, units_in_stock int")
+    source = spark.createDataFrame([(1, 4), (3, 1)], "product_id long, ordered long")
+    out = update_from(target, source, ["product_id"], {"units_in_stock": (F.col("units_in_stock") - F.col("ordered")).cast("int")})
+    assert sorted(map(tuple, out.collect())) == [(1, 6), (2, 20), (3, None)]
+
+
+def test_update_from_refuses_repeated_source_keys(spark):
+    target = spark.createDataFrame([(1, 10)], "product_id long, units_in_stock int")
+    source = spark.createDataFrame([(1, 4), (1, 5)], "product_id long, ordered long")
+    with pytest.raises(DuplicateSourceKey):
+        update_from(target, source, ["product_id"], {"units_in_stock": F.col("units_in_stock") - F.col("ordered")})
