@@ -91,6 +91,39 @@ def approx_top_products(db: Tables, share: float = 0.01) -> DataFrame:
     )
 
 
+def customer_cohorts(db: Tables) -> DataFrame:
+    """Repeat buying by cohort: customers grouped by the month of their first non-cancelled order.
+
+    One row per (cohort month, months since it) with ordering customers,
+    orders and net revenue (null discount as 0, lines lacking quantity or
+    price skipped).  Orders without a known customer or date are left out.
+    The cohort of a customer is a per-customer minimum, joined back to the
+    per-order totals, so no customer's orders are gathered in one place.
+    """
+    customers = db.distinct("customer_feed", "customer_id")
+    orders = (
+        db.distinct("sales_orders", "order_id", "customer_id", "order_date", "status")
+        .filter(not_cancelled() & F.col("order_date").isNotNull())
+        .join(customers, "customer_id", "left_semi")
+        .withColumn("month", F.trunc("order_date", "month"))
+    )
+    usable = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+    values = distinct_lines(db).groupBy("order_id").agg(F.sum(F.when(usable, line_value_nodiscount_null())).alias("net"))
+    first = orders.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    per_customer = (
+        orders.join(values, "order_id", "left")
+        .join(first, "customer_id")
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("customer_id", "cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("net").alias("net"))
+    )
+    return per_customer.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.round(F.sum("net"), 2), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    )
+
+
 def demand_forecast(db: Tables) -> DataFrame:
     """Units per product for the three months after the history, from a least-squares line over 36 months.
 

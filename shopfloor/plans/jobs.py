@@ -440,6 +440,10 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_top_products(_db(spark, root))
 
 
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_cohorts(_db(spark, root))
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return analytics.demand_forecast(_db(spark, root))
 

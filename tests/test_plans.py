@@ -56,6 +56,7 @@ READ_ONLY = [
     "approx_order_value_quantiles",
     "approx_top_products",
     "demand_forecast",
+    "customer_cohorts",
     "sql_functions",
 ]
 
