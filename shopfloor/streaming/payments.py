@@ -3,7 +3,8 @@
 Both jobs keep exact per-order aggregates in Spark's streaming state (a
 minimum or maximum over event keys and a count), so events may arrive late
 and in any order: the state always equals the aggregate over every distinct
-event seen so far.  No watermark is set, because late events must count.
+event seen so far.  Repeated deliveries are dropped with state bounded by a watermark on arrival
+time; no watermark applies to change time, because late events must count.
 """
 
 from __future__ import annotations
@@ -13,7 +14,13 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.changes import IN_PRODUCTION, PAID
 from shopfloor.sources.tables import Tables
-from shopfloor.streaming.common import BatchPublisher, batch_version, run_until_caught_up, table_stream
+from shopfloor.streaming.common import (
+    BatchPublisher,
+    batch_version,
+    drop_redeliveries,
+    run_until_caught_up,
+    table_stream,
+)
 
 PAYMENT_STATE = "order_id long, payment_status string, payment_method string, changed_at timestamp_ntz, events long"
 
@@ -55,8 +62,7 @@ def stream_payments(
 
     is_paid = F.coalesce(F.col("payment_status") == F.lit(PAID), F.lit(False))
     state = (
-        table_stream(spark, root, "payment_feed", source, max_files_per_trigger)
-        .dropDuplicates(["payment_event_id"])
+        drop_redeliveries(table_stream(spark, root, "payment_feed", source, max_files_per_trigger), "payment_event_id")
         .groupBy("order_id")
         .agg(
             F.min(F.struct("changed_at", "payment_event_id", is_paid.alias("paid"))).alias("first"),
@@ -99,8 +105,7 @@ def stream_payment_state(
 
     latest = F.max(F.struct("changed_at", "payment_event_id", "payment_status", "payment_method")).alias("cur")
     state = (
-        table_stream(spark, root, "payment_feed", source, max_files_per_trigger)
-        .dropDuplicates(["payment_event_id"])
+        drop_redeliveries(table_stream(spark, root, "payment_feed", source, max_files_per_trigger), "payment_event_id")
         .groupBy("order_id")
         .agg(latest, F.count(F.lit(1)).alias("events"))
         .select(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from shopfloor.operators.changes import price_new_lines
 from shopfloor.plans.production import apply_day_sets, publish_day_result
 from shopfloor.sources.tables import Tables
-from shopfloor.streaming.common import BatchPublisher, batch_version, run_until_caught_up, table_stream
+from shopfloor.streaming.common import (
+    BatchPublisher,
+    batch_version,
+    drop_redeliveries,
+    run_until_caught_up,
+    table_stream,
+)
 
 
 def stream_order_lines(
@@ -77,7 +83,7 @@ def stream_plan_changes(
         result = apply_day_sets(batch, bom, snapshots.read("components"), snapshots.read("products"))
         publish_day_result(snapshots, result, batch_version(batch_id), f"plan changes of batch {batch_id}")
 
-    stream = table_stream(spark, root, "plan_changes", source, max_files_per_trigger).dropDuplicates(["change_id"])
+    stream = drop_redeliveries(table_stream(spark, root, "plan_changes", source, max_files_per_trigger), "change_id")
     run_until_caught_up(stream, apply, f"{out}/checkpoint")
     sets = snapshots.read_all("change_sets", "set_date date, starts long, completions long, accepted boolean, blocked boolean")
     return sets.select("set_date", "starts", "completions", "accepted")
