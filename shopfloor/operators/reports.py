@@ -18,6 +18,7 @@ from shopfloor.functions.arith import div_round_half_up
 from shopfloor.functions.money import cents, cents_or_zero, gross_value, line_value, line_value_nodiscount_null
 from shopfloor.sources.tables import Tables
 
+
 def not_cancelled() -> F.Column:
     """Status present and not exactly 'Cancelled' (other spellings count as not cancelled)."""
     return F.col("status").isNotNull() & (F.col("status") != F.lit("Cancelled"))

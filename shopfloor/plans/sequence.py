@@ -60,36 +60,14 @@ def decide_in_order(
         .checkpoint()
     )
     status = keyed.select(
-        "set_key", *order, F.when(F.col("blocked"), F.lit("R")).otherwise(F.lit("U")).alias("state")
+        "set_key", F.when(F.col("blocked"), F.lit("R")).otherwise(F.lit("U")).alias("state")
     ).checkpoint()
     order_cols = [F.col(c).asc() for c in order]
-    position = F.struct(*[F.col(c) for c in order])
-    # Every set before the earliest undecided one is final; their parts used per
-    # component are folded into `settled`, and later rounds only read the rest.
-    settled = spark.createDataFrame([], "component_id long, _settled long")
-    frontier = None
     for rounds in range(MAX_ROUNDS):
-        earliest = status.filter(F.col("state") == "U").agg(F.min(position).alias("p")).first()["p"]
-        if earliest is None:
+        if status.filter(F.col("state") == "U").isEmpty():
             log.info("set order decided in %d rounds", rounds)
             break
-        earliest_lit = F.struct(
-            *[F.lit(v).cast(keyed.schema[c].dataType).alias(c) for c, v in zip(order, earliest)]
-        )
-        newly_final = position < earliest_lit
-        if frontier is not None:
-            newly_final = newly_final & (position >= frontier)
-        accepted_keys = status.filter(F.col("state") == "A").select("set_key")
-        used = (
-            demand.filter(newly_final)
-            .join(accepted_keys, "set_key", "left_semi")
-            .groupBy("component_id")
-            .agg(F.sum("_step").alias("_settled"))
-        )
-        settled = settled.unionByName(used).groupBy("component_id").agg(F.sum("_settled").alias("_settled")).checkpoint()
-        frontier = earliest_lit
-        states = status.select("set_key", "state")
-        rows = demand.filter(position >= frontier).join(states, "set_key").join(settled, "component_id", "left")
+        rows = demand.join(status, "set_key")
         accepted_step = F.when(F.col("state") == "A", F.col("_step")).otherwise(F.lit(0))
         undecided = F.col("state") == "U"
         low = accepted_step + F.when(undecided & (F.col("_step") > 0), F.col("_step")).otherwise(F.lit(0))
@@ -103,10 +81,10 @@ def decide_in_order(
             "_bucket",
             inclusive=False,
         )
-        stock = F.col("units_in_stock") - F.coalesce(F.col("_settled"), F.lit(0))
+        stock = F.col("units_in_stock")
         fits_low = stock.isNull() | (stock - F.col("_low_used") - F.col("demand") >= 0)
         short_high = stock.isNotNull() & (stock - F.col("_high_used") - F.col("demand") < 0)
-        verdict = (
+        decision = (
             rows.filter(undecided)
             .groupBy("set_key")
             .agg(
@@ -121,9 +99,7 @@ def decide_in_order(
             .when(F.col("_any_short") == 1, F.lit("R"))
             .otherwise(F.lit("U"))
         )
-        status = (
-            status.join(verdict, "set_key", "left").select("set_key", *order, new_state.alias("state")).checkpoint()
-        )
+        status = status.join(decision, "set_key", "left").select("set_key", new_state.alias("state")).checkpoint()
     return status.select("set_key", (F.col("state") == "A").alias("accepted"))
 
 
