@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch versions however the rows are split, and survive a restart."""
 
+import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +17,13 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def _land(table: pa.Table, folder: str, chunks: list[pa.Table]) -> None:
-    for i, chunk in enumerate(chunks):
-        pq.write_table(chunk, f"{folder}/part-{i:05d}.parquet")
+def _land(table: pa.Table, folder: str, chunks: list[pa.Table], first: int = 0) -> None:
+    """Write chunks as files whose modification times follow their order, as files arriving one after another."""
+    base = time.time() - 10_000
+    for i, chunk in enumerate(chunks, start=first):
+        path = f"{folder}/part-{i:05d}.parquet"
+        pq.write_table(chunk, path)
+        os.utime(path, (base + 10 * i, base + 10 * i))
 
 
 def _split(table: pa.Table, parts: int) -> list[pa.Table]:
@@ -55,8 +61,7 @@ def test_stream_resumes_after_stop(spark, data_dir):
     pieces = _split(_with_repeats(pq.read_table(f"{root}/order_details.parquet")), 4)
     _land(None, landing, pieces[:2])
     stock.stream_order_lines(spark, root, out, source=landing, max_files_per_trigger=1)
-    for i, chunk in enumerate(pieces[2:], start=2):
-        pq.write_table(chunk, f"{landing}/part-{i:05d}.parquet")
+    _land(None, landing, pieces[2:], first=2)
     got = stock.stream_order_lines(spark, root, out, source=landing, max_files_per_trigger=1)
     assert _rows(got) == _rows(jobs.apply_order_lines(spark, root))
     again = stock.stream_order_lines(spark, root, out, source=landing, max_files_per_trigger=1)
