@@ -34,6 +34,7 @@ VIOLATION_COLUMNS = ("table_name", "rule", "row_key")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
+    """Union of violation frames; callers take one distinct over the (small) union, not one per table."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -48,7 +49,6 @@ def row_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]], key_co
         df.select(key_text(*key_cols, types=_types(table)).alias("row_key"), F.filter(names, lambda x: x.isNotNull()).alias("broken"))
         .filter(F.size("broken") > 0)
         .select(F.lit(table).alias("table_name"), F.explode("broken").alias("rule"), "row_key")
-        .distinct()
     )
 
 
@@ -60,7 +60,7 @@ def check_not_null(db: Tables) -> DataFrame:
         cols = list(dict.fromkeys(keys + REQUIRED.get(table, ())))
         rules = [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
         frames.append(row_rules(db[table], table, rules, keys))
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def check_positive(db: Tables) -> DataFrame:
@@ -69,7 +69,7 @@ def check_positive(db: Tables) -> DataFrame:
     for table, cols in POSITIVE.items():
         rules = [(f"positive:{c}", F.col(c) <= 0) for c in cols]
         frames.append(row_rules(db[table], table, rules, KEYS[table]))
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def check_domains(db: Tables) -> DataFrame:
@@ -78,7 +78,7 @@ def check_domains(db: Tables) -> DataFrame:
     for table, cols in DOMAINS.items():
         rules = [(f"domain:{c}", ~F.col(c).isin(*allowed)) for c, allowed in cols.items()]
         frames.append(row_rules(db[table], table, rules, KEYS[table]))
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def check_type_bounds(db: Tables) -> DataFrame:
@@ -87,7 +87,7 @@ def check_type_bounds(db: Tables) -> DataFrame:
     for table, limits in LENGTHS.items():
         rules = [(f"length:{c}", F.length(F.col(c)) > n) for c, n in limits.items()]
         frames.append(row_rules(db[table], table, rules, (LENGTH_ROW_KEYS[table],)))
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def check_primary_keys(db: Tables) -> DataFrame:
@@ -119,9 +119,9 @@ def check_foreign_keys(db: Tables) -> DataFrame:
                 F.lit(child).alias("table_name"),
                 F.lit(f"foreign_key:{col}").alias("rule"),
                 key_text(*keys, types=_types(child)).alias("row_key"),
-            ).distinct()
+            )
         )
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def check_reservation_lines(db: Tables) -> DataFrame:
@@ -182,7 +182,7 @@ def row_rule_violations(db: Tables) -> DataFrame:
         if rules:
             row_key = (LENGTH_ROW_KEYS[table],) if table in LENGTH_ROW_KEYS else keys
             frames.append(row_rules(db[table], table, rules, row_key))
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def all_violations(db: Tables) -> DataFrame:
