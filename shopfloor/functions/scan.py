@@ -75,24 +75,45 @@ def running_sum(
     return running_sums(df, keys, order, {out: value}, bucket, inclusive)
 
 
-def running_max(
+def running_maxes(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    value: str,
+    values: dict[str, str],
     bucket: str,
-    out: str,
 ) -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` over rows of the same key up to and including this row."""
+    """Add one running maximum per ``values`` entry (output name -> value column) in one pass.
+
+    Each covers the non-null values of rows of the same key up to and
+    including this row in ``order``.
+    """
     local_w = Window.partitionBy(*_cols(keys), F.col(bucket)).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = df.withColumn("_scan_local", F.max(value).over(local_w))
-    totals = df.groupBy(*keys, bucket).agg(F.max(value).alias("_scan_total"))
     before_w = Window.partitionBy(*_cols(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, bucket, F.max("_scan_total").over(before_w).alias("_scan_offset"))
+    local = df.select("*", *[F.max(v).over(local_w).alias(f"_scan_local_{out}") for out, v in values.items()])
+    totals = df.groupBy(*keys, bucket).agg(*[F.max(v).alias(f"_scan_total_{out}") for out, v in values.items()])
+    offsets = totals.select(
+        *keys, bucket, *[F.max(f"_scan_total_{out}").over(before_w).alias(f"_scan_offset_{out}") for out in values]
+    )
     result = local.join(offsets, [*keys, bucket])
-    return result.withColumn(out, F.greatest("_scan_offset", "_scan_local")).drop("_scan_local", "_scan_offset")
+    for out in values:
+        result = result.withColumn(out, F.greatest(f"_scan_offset_{out}", f"_scan_local_{out}")).drop(
+            f"_scan_local_{out}", f"_scan_offset_{out}"
+        )
+    return result
+
+
+def running_max(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    value: str,
+    bucket: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the largest non-null ``value`` over rows of the same key up to and including this row."""
+    return running_maxes(df, keys, order, {out: value}, bucket)
 
 
 def hour_bucket(ts: Column, nulls_last: bool = True) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.arith import ceil_div, floor_div
 from shopfloor.functions.money import cents, line_value_nodiscount_null
-from shopfloor.functions.scan import day_bucket, hour_bucket, running_max, running_sum
+from shopfloor.functions.scan import day_bucket, hour_bucket, running_max, running_maxes, running_sum
 from shopfloor.functions.workdays import (
     add_work_days,
     weekday_number_to_date,
@@ -217,8 +217,7 @@ def reserve_production(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFram
         .withColumn("_bucket", F.floor(F.col("pos") / F.lit(1 << 20)).cast("long"))
     )
     order = [F.col("pos").asc()]
-    points = running_max(points, ["product_id"], order, "_d_here", "_bucket", "d_start")
-    points = running_max(points, ["product_id"], order, "_s_here", "_bucket", "s_start")
+    points = running_maxes(points, ["product_id"], order, {"d_start": "_d_here", "s_start": "_s_here"}, "_bucket")
     shares = (
         points.select("product_id", "pos", "d_start", "s_start")
         .join(demand, ["product_id", "d_start"])
