@@ -82,3 +82,16 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(required_date)" in plan or "IsNotNull(required_date)" in plan
     plan = physical_plan(jobs.estimate_production_time(spark, str(data_dir / "sf0.001")))
     assert "ReadSchema: struct<product_id:bigint,production_capacity:int>" in plan
+    plan = physical_plan(jobs.customer_order_summary(spark, str(data_dir / "sf0.001")))
+    customer_scan = [line for line in plan.splitlines() if "ReadSchema: struct<customer_id:bigint,customer_type" in line]
+    assert customer_scan and all("email" not in line and "registered_at" not in line for line in customer_scan)
+    plan = physical_plan(jobs.monthly_sales_stats(spark, str(data_dir / "sf0.001")))
+    assert "ReadSchema: struct<order_id:bigint,order_date:timestamp_ntz,status:string>" in plan
+
+
+def test_lines_are_summed_per_order_without_another_shuffle(spark, data_dir):
+    plan = physical_plan(jobs.order_totals(spark, str(data_dir / "sf0.001")))
+    shuffles = [line for line in plan.splitlines() if line.strip().startswith("Arguments: hashpartitioning")]
+    # One shuffle per table, made by the de-duplication; the per-order sum and the join reuse them.
+    assert len(shuffles) == 2
+    assert all("hashpartitioning(order_id" in line and "REPARTITION_BY_COL" in line for line in shuffles)
