@@ -58,7 +58,10 @@ class TextEncoder:
         return ids
 
 
-text_encoder = lru_cache(maxsize=1)(TextEncoder)
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for each worker process."""
+    return TextEncoder(definition)
 
 
 def compress(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
