@@ -50,7 +50,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Every document as often as it drew, in random order; ``copy_no`` counts a document's copies from 1.
 
     ``rates`` has one (source, rate) row per source; documents of other sources, and of
-    sources with a null or non-positive rate, are left out.  Rows with one doc_id and text
+    sources with a null or non-positive rate, are left out.  Rows that share a doc_id
     draw the same number.  All columns of ``docs`` are kept (a ``copy_no`` is replaced).
     """
     draws = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1)).cast("int")
@@ -61,16 +61,16 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     docs = docs.drop("copy_no")
 
     def drawn(i: Column) -> Column:
-        u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), i, "doc_id", F.length("text")), 11) / F.lit(float(1 << 53))
+        u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), i, "doc_id"), 11) / F.lit(float(1 << 53))
         return F.size(F.filter("_sums", lambda s: s <= u))
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, i: n + drawn(i))
     place = F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", "copy_no")
     return (
         docs.join(F.broadcast(table) if few else table, docs["source"].eqNullSafe(table["_source"]))
-        .withColumn("_copies", copies)
-        .filter(F.col("_copies") > 0)
-        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy_no"))
+        .select(*[docs[c] for c in docs.columns], F.posexplode(F.array_repeat(F.lit(1), copies)).alias("_at", "_one"))
+        .withColumn("copy_no", F.col("_at") + 1)
+        .drop("_at", "_one")
         .withColumn("_place", place)
         .repartition("_place")
         .sortWithinPartitions("_place")
