@@ -35,3 +35,8 @@ def div_round_half_up(num: Column, den: Column, scale: int, dtype: str) -> Colum
     q = floor_div(an * factor * 2 + ad, ad * 2)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return (signed.cast("decimal(38,0)") / F.lit(10**scale).cast("decimal(38,0)")).cast(dtype)
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one plant-local time column to another, the same in any session time zone."""
+    return F.expr(f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")

@@ -1,18 +1,21 @@
 """The tables, reports and business functions exposed to SQL users.
 
-``register_tables`` names the distinct rows of every table, ``register_reports``
-the five standard reports, and ``register_functions`` creates SQL functions
-whose bodies are subqueries over those views.  Spark decorrelates such
+``register_tables`` names the distinct rows of every table and the business
+figures per product, customer and order, ``register_reports`` the five standard
+reports, and ``register_functions`` creates SQL functions that look figures up in
+those views.  Spark decorrelates such
 subqueries into joins, so calling a function on every row of a table runs as
 one join, not one lookup per row.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions.workdays import work_days_up_to
-from shopfloor.operators import reports
+from shopfloor.operators import metrics, reports
 from shopfloor.sources.schema import RAW_TABLES
 from shopfloor.sources.tables import Tables
 
@@ -29,10 +32,7 @@ FUNCTION_DEFINITIONS = (
     """
     CREATE OR REPLACE TEMPORARY FUNCTION production_cost(pid BIGINT) RETURNS DECIMAL(10,2)
     COMMENT 'Material cost of one unit, rounded to cents; 0.00 without a usable bill of materials'
-    RETURN (
-      SELECT CAST(coalesce(round(sum(c.component_price * pc.parts_counter), 2), 0) AS DECIMAL(10,2))
-      FROM product_composition pc JOIN components c ON pc.component_id = c.component_id
-      WHERE pc.product_id = pid)
+    RETURN coalesce((SELECT max(f.production_cost) FROM production_costs f WHERE f.product_id = pid), 0)
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION production_time(pid BIGINT, quantity INT) RETURNS DECIMAL(10,1)
@@ -49,10 +49,7 @@ FUNCTION_DEFINITIONS = (
     """
     CREATE OR REPLACE TEMPORARY FUNCTION customer_value(cid BIGINT) RETURNS DECIMAL(18,2)
     COMMENT 'Net revenue of the customer''s completed orders; 0.00 when none'
-    RETURN (
-      SELECT CAST(coalesce(round(sum(d.quantity * d.unit_price * (1 - coalesce(d.discount, 0))), 2), 0) AS DECIMAL(18,2))
-      FROM sales_orders o JOIN order_details d ON o.order_id = d.order_id
-      WHERE o.customer_id = cid AND o.status = 'Completed')
+    RETURN coalesce((SELECT max(f.customer_value) FROM customer_values f WHERE f.customer_id = cid), 0)
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION work_days_up_to(on_day DATE) RETURNS BIGINT
@@ -80,25 +77,14 @@ FUNCTION_DEFINITIONS = (
                    days_remaining INT, status STRING, message STRING)
     COMMENT 'Progress of every order line of one customer, as of today'
     RETURN
-      SELECT o.order_id, p.product_name, o.order_date, o.required_date,
-             CASE WHEN o.status IN ('Cancelled', 'Completed') THEN NULL
-                  ELSE datediff(CAST(o.required_date AS DATE), current_date()) END,
-             o.status,
-             CASE o.status WHEN 'Pending' THEN 'Oczekiwanie na potwierdzenie'
-                           WHEN 'In Progres' THEN 'W trakcie produkcji'
-                           WHEN 'Completed' THEN 'Zrealizowane - wysłano'
-                           WHEN 'Cancelled' THEN 'zamówienie anulowane'
-                           ELSE 'Status nieznany' END
-      FROM sales_orders o
-      JOIN order_details d ON o.order_id = d.order_id
-      JOIN products p ON d.product_id = p.product_id
-      WHERE o.customer_id = cid
+      SELECT f.order_id, f.product_name, f.order_date, f.required_date, f.days_remaining, f.status, f.message
+      FROM order_progress_lines f WHERE f.customer_id = cid
     """,
 )
 
 
 def register_tables(db: Tables) -> None:
-    """Temp views of the distinct rows of every table, and two calendar lookups.
+    """Temp views of the distinct rows of every table, the business figures, and two calendar lookups.
 
     ``work_day_rank`` numbers the work days in order and ``calendar_positions``
     holds, for every date of the calendar's span, the number of work days up
@@ -107,6 +93,9 @@ def register_tables(db: Tables) -> None:
     """
     for name in RAW_TABLES:
         db.distinct(name).createOrReplaceTempView(name)
+    metrics.production_cost(db).createOrReplaceTempView("production_costs")
+    metrics.customer_value(db).createOrReplaceTempView("customer_values")
+    metrics.order_progress(db, as_of=dt.datetime.now()).createOrReplaceTempView("order_progress_lines")
     work_days_up_to(db.distinct("production_calendar")).createOrReplaceTempView("calendar_positions")
     db.spark.sql(
         "CREATE OR REPLACE TEMPORARY VIEW work_day_rank AS "

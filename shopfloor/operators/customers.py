@@ -4,11 +4,7 @@ Two registrations are linked when they share a normalised e-mail, the digits
 of a tax id, or a phone number; groups are the connected components of
 those links.  Each shared value links its holders to the smallest customer
 id holding it (a star, not every pair), so a value shared by a third of all
-customers still yields one edge per customer.  Components are then found by
-propagating the smallest id along edges with pointer jumping (each node also
-takes its label's label), checkpointing the label table every round; the
-number of rounds grows with the logarithm of the longest chain, not with
-the data.
+customers still yields one edge per customer.
 """
 
 from __future__ import annotations
@@ -18,11 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.session import shared_dir
+from shopfloor.functions.components import smallest_in_component
 from shopfloor.sources.tables import Tables
 
-MAX_ROUNDS = 200
-
 
 def link_keys(customers: DataFrame) -> DataFrame:
     """(customer_id, key) for every linking value a registration holds."""
@@ -38,44 +32,19 @@ def link_keys(customers: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), keys).distinct()
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label): the smallest node id of each node's connected component.
-
-    ``nodes`` has ``node``; ``edges`` has (src, dst).
-    """
-    shared_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        step = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        )
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def merge_duplicate_customers(db: Tables) -> DataFrame:
     """(customer_id, group_id, group_size): group_id is the smallest customer id of the linked group."""
     customers = db.distinct("customer_feed", "customer_id", "email", "nip", "phone")
     keys = link_keys(customers)
     anchors = keys.groupBy("key").agg(F.min("customer_id").alias("anchor"))
     edges = keys.join(anchors, "key").select(F.col("customer_id").alias("src"), F.col("anchor").alias("dst"))
-    nodes = customers.select(F.col("customer_id").alias("node")).distinct()
-    labels = connected_groups(nodes, edges)
+    linked = smallest_in_component(edges)
+    labels = (
+        customers.select(F.col("customer_id").alias("node"))
+        .distinct()
+        .join(linked, "node", "left")
+        .select("node", F.coalesce("low", "node").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("group_id"), "group_size"

@@ -17,6 +17,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.arith import seconds_between
 from shopfloor.functions.money import line_value_nodiscount_null
 from shopfloor.operators.reports import distinct_lines
 from shopfloor.session import shared_dir
@@ -152,7 +153,7 @@ def payment_delay_training_set(db: Tables) -> DataFrame:
     """Order features with ``delay_days`` (order to first 'Paid' event) and the customer's other-order mean delay."""
     features = order_features(db).withColumn(
         "delay_days",
-        (F.timestamp_diff("MINUTE", F.col("order_date"), F.col("paid_at")) / F.lit(1440.0)).cast("double"),
+        seconds_between("order_date", "paid_at") / 86_400,
     )
     return _leave_one_out(features, "delay_days", "customer_mean_delay")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.arith import seconds_between
 from shopfloor.functions.money import cents_or_zero, line_value_nodiscount_null
 from shopfloor.operators.changes import current_payment_state
 from shopfloor.operators.reports import distinct_lines
@@ -70,7 +71,7 @@ def payment_delay_stats(db: Tables) -> DataFrame:
         .agg(F.min("changed_at").alias("paid_at"))
     )
     orders = db.distinct("sales_orders", "order_id", "order_date").filter(F.col("order_date").isNotNull())
-    hours = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("paid_at")).cast("double") / F.lit(3.6e9)
+    hours = seconds_between("order_date", "paid_at") / 3600
     return (
         orders.join(first_paid, "order_id")
         .withColumn("delay", hours)

@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from shopfloor.functions.scan import running_sums
 from shopfloor.session import shared_dir
 
-MAX_ROUNDS = 10_000
 log = logging.getLogger(__name__)
 
 
@@ -63,10 +62,11 @@ def decide_in_order(
         "set_key", F.when(F.col("blocked"), F.lit("R")).otherwise(F.lit("U")).alias("state")
     ).checkpoint()
     order_cols = [F.col(c).asc() for c in order]
-    for rounds in range(MAX_ROUNDS):
-        if status.filter(F.col("state") == "U").isEmpty():
-            log.info("set order decided in %d rounds", rounds)
-            break
+    rounds, before = 0, None
+    while left := status.filter(F.col("state") == "U").count():
+        if left == before:
+            raise RuntimeError(f"no set was decided in round {rounds}; {left} are left")
+        rounds, before = rounds + 1, left
         rows = demand.join(status, "set_key")
         accepted_step = F.when(F.col("state") == "A", F.col("_step")).otherwise(F.lit(0))
         undecided = F.col("state") == "U"
@@ -100,6 +100,7 @@ def decide_in_order(
             .otherwise(F.lit("U"))
         )
         status = status.join(decision, "set_key", "left").select("set_key", new_state.alias("state")).checkpoint()
+    log.info("set order decided in %d rounds", rounds)
     return status.select("set_key", (F.col("state") == "A").alias("accepted"))
 
 

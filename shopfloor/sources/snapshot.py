@@ -14,6 +14,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def only_missing(error: AnalysisException) -> None:
+    """Raise ``error`` again unless it says that a path does not exist."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class Snapshots:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,7 +78,8 @@ class Snapshots:
     def latest_version(self) -> str | None:
         try:
             row = self.manifests().agg(F.max("version").alias("v")).first()
-        except Exception:
+        except AnalysisException as error:
+            only_missing(error)
             return None
         return row["v"] if row else None
 
@@ -79,14 +87,16 @@ class Snapshots:
         """Whether ``version`` was published (its manifest exists)."""
         try:
             return self.spark.read.json(f"{self.root}/_manifest/v={version}").limit(1).count() > 0
-        except Exception:
+        except AnalysisException as error:
+            only_missing(error)
             return False
 
     def read_all(self, name: str, schema: str | None = None) -> DataFrame | None:
         """Union of a table over every published version (for tables that versions append to)."""
         try:
             paths = [r["path"] for r in self.manifests().filter(F.col("table_name") == name).select("path").collect()]
-        except Exception:
+        except AnalysisException as error:
+            only_missing(error)
             paths = []
         if not paths:
             return self.spark.createDataFrame([], schema) if schema else None

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.sources.schema import SCHEMAS
 from shopfloor.sources.snapshot import Snapshots
@@ -43,32 +42,13 @@ def table_stream(
     return reader.parquet(path)
 
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-REDELIVERY_HORIZON = "30 days"
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeated deliveries of the same ``key``, however late they come.
 
-
-def as_instant(column: str) -> Column:
-    """A plant-local timestamp read as if it were UTC, for watermarks (which need an instant)."""
-    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {EPOCH_NTZ}, {column}))")
-
-
-def drop_redeliveries(stream: DataFrame, key: str, arrival: str = "received_at",
-                      horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop repeated deliveries of the same ``key`` with de-duplication state bounded in time.
-
-    A repeated delivery is an exact copy, so it carries the original arrival
-    time.  The watermark trails the latest arrival by ``horizon``; a row
-    arriving with an older arrival time can only be a copy of a row already
-    seen, and the state for keys older than that is dropped.  Late events
-    (changed long before they arrive) are not affected, since the watermark
-    follows arrival, not change time.
+    State holds the keys seen so far and nothing else.  There is no watermark, because it
+    would also drop rows that arrive late for the first time.
     """
-    return (
-        stream.withColumn("_arrival", as_instant(arrival))
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrival")
-    )
+    return stream.dropDuplicates([key])
 
 
 def run_until_caught_up(

@@ -3,8 +3,8 @@
 Both jobs keep exact per-order aggregates in Spark's streaming state (a
 minimum or maximum over event keys and a count), so events may arrive late
 and in any order: the state always equals the aggregate over every distinct
-event seen so far.  Repeated deliveries are dropped with state bounded by a watermark on arrival
-time; no watermark applies to change time, because late events must count.
+event seen so far.  Repeated deliveries are dropped by event id; no watermark applies,
+because late events must count.
 """
 
 from __future__ import annotations

@@ -107,12 +107,10 @@ def stream_order_intake(
     max_files_per_trigger: int | None = None,
     lateness: str = "31 days",
 ) -> DataFrame:
-    """Hourly new orders and distinct ordering customers, counting orders entered up to ``lateness`` late.
+    """Hourly new orders and distinct ordering customers, however late an order is entered.
 
-    The watermark trails the latest order date by ``lateness``; orders older
-    than that are late beyond the promise and state for their hours is
-    dropped.  Hours whose end is behind the watermark are final and are
-    also written to the ``finished_hours`` table.
+    Hours that ended ``lateness`` before the latest one are taken as finished and are also
+    written to the ``finished_hours`` table; a later order still corrects them.
     """
     tables = BatchPublisher(spark, f"{out}/tables")
     tables.initialise(
@@ -150,28 +148,15 @@ def stream_order_intake(
             note=f"orders of batch {batch_id}",
         )
 
-    # Watermarks need an instant; the plant-local time is read as if it were UTC, so
-    # one-hour windows stay aligned to whole wall-clock hours whatever the session zone.
-    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-    event_time = F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, order_date))")
-
-    def local(instant: str) -> F.Column:
-        return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {epoch})")
-
+    # Windows over the plant-local time itself, so hours are whole in any session zone; no
+    # watermark, so that orders older than the lateness still count.
     per_hour = (
         table_stream(spark, root, "sales_orders", source, max_files_per_trigger)
         .filter(F.col("order_date").isNotNull())
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["order_id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "customer_id")
+        .dropDuplicates(["order_id", "order_date"])
+        .groupBy(F.window("order_date", "1 hour").alias("w"), "customer_id")
         .agg(F.count(F.lit(1)).alias("orders"))
-        .select(
-            local("w.start").alias("window_start"),
-            local("w.end").alias("window_end"),
-            "customer_id",
-            "orders",
-        )
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "customer_id", "orders")
     )
     run_until_caught_up(per_hour, apply, f"{out}/checkpoint", output_mode="update")
     return snapshots.read("hourly_orders")

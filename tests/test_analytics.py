@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
+from shopfloor.functions.components import smallest_in_component
 from shopfloor.operators import models
 from shopfloor.plans import jobs
 from shopfloor.sources.tables import Tables
@@ -132,3 +133,11 @@ def test_open_orders_are_scored(spark, data_dir):
     assert risk.filter("cancel_probability < 0 OR cancel_probability > 1").isEmpty()
     delays = jobs.payment_delay_model(spark, root)
     assert delays.filter("predicted_days < 0").isEmpty()
+
+
+def test_a_long_chain_is_one_group(spark):
+    """2-3-...-500-1: the smallest id stands at the far end."""
+    nodes = [*range(2, 501), 1]
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    found = smallest_in_component(edges).collect()
+    assert len(found) == 500 and {r.low for r in found} == {1}

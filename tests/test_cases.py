@@ -1,8 +1,9 @@
 """Hand-derived cases on a small catalogue and a few orders built by the test.
 
-The rows are made up for the test: three categories, seven components, five
-products with two bills of materials, three customers and four orders, and a
-two-week calendar with a holiday and weekends off.
+The rows are made up for the test, each for a case of its own: stock at and below the
+reorder level, none and never counted; capacity 0 and beyond a batch; a component on two
+lines of one bill of materials; half parts that end in half a cent; ties between limiting
+components; a need below zero; a product without category and one without materials.
 """
 
 import datetime as dt
@@ -20,30 +21,29 @@ T = dt.datetime
 DAY = dt.date
 
 CATALOGUE = {
-    "categories": [(1, "Desks", None), (2, "Chairs", None), (3, "Accessories", None)],
+    "categories": [(1, "Seating", None), (2, "Storage", None)],
     "components": [
-        (1, "Desk top", 0, D("250.00"), 100),
-        (2, "Leg", 0, D("45.00"), 400),
-        (3, "Wheel set", 0, D("20.00"), 200),
-        (4, "Seat", 0, D("150.00"), 50),
-        (5, "Armrest", 0, D("30.00"), 100),
-        (6, "Screw set", 0, D("5.00"), 1000),
-        (7, "Electric frame", 0, D("600.00"), 30),
+        (11, "Slat", 0, D("3.15"), 65),
+        (12, "Hinge", 0, D("0.45"), None),
+        (13, "Felt pad", 0, D("1.01"), 20),
+        (14, "Rope", 0, D("2.30"), 20),
     ],
     "products": [
-        (1, "Gaming desk", 1, D("1200.00"), 10, 5, False),
-        (2, "Executive chair", 2, D("850.00"), 5, 8, False),
-        (3, "Standing desk", 1, D("1800.00"), 2, 3, False),
-        (4, "Monitor arm", 3, D("150.00"), 50, 20, False),
-        (5, "Junior chair", 2, D("450.00"), 15, 10, False),
+        (1, "Folding stool", 1, D("79.90"), 10, 7, False),
+        (2, "Coat rack", 2, D("64.00"), 9, 0, False),
+        (3, "Crate", 2, D("15.50"), 0, 100, False),
+        (4, "Step ladder", 1, D("120.00"), None, 40, False),
+        (5, "Bird house", None, D("22.00"), 3, 6, True),
     ],
     "product_composition": [
-        (1, 1, 1, D("1.00")),
-        (2, 1, 2, D("4.00")),
-        (3, 1, 6, D("1.00")),
-        (4, 2, 4, D("1.00")),
-        (5, 2, 3, D("1.00")),
-        (6, 2, 6, D("2.00")),
+        (21, 1, 11, D("6.00")),
+        (22, 1, 13, D("0.50")),
+        (23, 1, 13, D("1.50")),
+        (24, 2, 12, D("3.00")),
+        (25, 2, 11, D("1.50")),
+        (26, 3, 13, D("2.00")),
+        (27, 3, 14, D("2.00")),
+        (28, 5, 14, D("-1.00")),
     ],
 }
 
@@ -62,10 +62,10 @@ ORDERS = {
         (4, 2, T(2024, 2, 5), T(2024, 2, 12), "Pending"),
     ],
     "order_details": [
-        (1, 1, 2, D("1200.00"), D("0.10")),
-        (1, 2, 1, D("850.00"), None),
-        (2, 4, 3, D("150.00"), D("0.00")),
-        (3, 1, 1, D("1200.00"), D("0.05")),
+        (1, 1, 4, D("79.90"), D("0.25")),
+        (1, 3, 2, D("15.50"), None),
+        (2, 4, 1, D("120.00"), D("0.00")),
+        (3, 1, 3, D("79.90"), D("0.10")),
     ],
 }
 
@@ -98,59 +98,53 @@ def by_key(df, key):
 def test_inventory_status_whole_and_fractional_days(shop):
     whole = by_key(reports.inventory_status(shop), "product_id")
     fractional = by_key(reports.inventory_status(shop, fractional=True), "product_id")
-    assert [whole[p].stock_status for p in range(1, 6)] == [
-        "Available",
-        "Low Stock - Reorder",
-        "Low Stock - Reorder",
-        "Available",
-        "Available",
-    ]
-    assert [whole[p].days_to_produce_batch for p in range(1, 6)] == [D("10.0"), D("6.0"), D("16.0"), D("2.0"), D("5.0")]
-    assert [fractional[p].days_to_produce_batch for p in range(1, 6)] == [
-        D("10.0"),
-        D("6.3"),
-        D("16.7"),
-        D("2.5"),
-        D("5.0"),
-    ]
+    assert {p: (r.stock_status, r.days_to_produce_batch) for p, r in whole.items()} == {
+        1: ("Available", D("7.0")),
+        2: ("Low Stock - Reorder", None),
+        3: ("Out of Stock", D("0.0")),
+        4: ("Available", D("1.0")),
+    }
+    assert {p: r.days_to_produce_batch for p, r in fractional.items()} == {1: D("7.1"), 2: None, 3: D("0.5"), 4: D("1.3")}
 
 
 def test_costs_and_buildable_quantity(shop):
     costs = by_key(reports.product_production_costs(shop), "product_id")
-    assert set(costs) == {1, 2}
-    assert (costs[1].total_material_cost, costs[1].estimated_margin) == (D("435"), D("765"))
-    assert (costs[2].total_material_cost, costs[2].estimated_margin) == (D("180"), D("670"))
+    assert {p: (r.total_material_cost, r.estimated_margin) for p, r in costs.items()} == {
+        1: (D("20.92"), D("58.98")),
+        2: (D("6.075"), D("57.925")),
+        3: (D("6.62"), D("8.88")),
+    }
     unit = by_key(metrics.production_cost(shop), "product_id")
-    assert [unit[p].production_cost for p in range(1, 6)] == [D("435.00"), D("180.00"), D("0.00"), D("0.00"), D("0.00")]
+    assert [unit[p].production_cost for p in range(1, 6)] == [D("20.92"), D("6.08"), D("6.62"), D("0.00"), D("-2.30")]
     build = by_key(planning.buildable_quantity(shop), "product_id")
     assert [(build[p].max_buildable, build[p].limiting_component_id) for p in range(1, 6)] == [
-        (100, 1),
-        (50, 4),
-        (None, None),
+        (10, 11),
+        (0, 12),
+        (10, 13),
         (None, None),
         (None, None),
     ]
 
 
-def test_production_time_for_ten_units(spark, shop):
+def test_production_time_for_nine_units(spark, shop):
     requests = spark.createDataFrame(
-        [(p, p, 10) for p in range(1, 6)] + [(6, 99, 10), (7, 1, None)], "plan_id long, product_id long, batch_size int"
+        [(p, p, 9) for p in range(1, 6)] + [(6, 99, 9), (7, 1, None)], "plan_id long, product_id long, batch_size int"
     )
     got = {r.plan_id: r.estimated_time for r in metrics.estimate_production_time(shop, requests).collect()}
-    assert got == {1: D("2.0"), 2: D("1.3"), 3: D("3.3"), 4: D("0.5"), 5: D("1.0"), 6: D("0.0"), 7: None}
+    assert got == {1: D("1.3"), 2: D("0.0"), 3: D("0.1"), 4: D("0.2"), 5: D("1.5"), 6: D("0.0"), 7: None}
 
 
 def test_sales_report_values(shop):
     values = sorted((r.total_row_value for r in reports.full_sales_report(shop).collect()), key=lambda v: (v is None, v))
-    assert values == [D("450.0000"), D("1140.0000"), D("2160.0000"), None]
+    assert values == [D("120.0000"), D("215.7300"), D("239.7000"), None]
 
 
 def test_customer_summary_counts_lines_or_orders(shop):
     lines = by_key(reports.customer_order_summary(shop), "customer_id")
     orders = by_key(reports.customer_order_summary(shop, distinct_orders=True), "customer_id")
-    assert (lines[1].order_count, lines[1].total_spent, lines[1].avg_discount_pct) == (3, D("2610.00"), D("5.00"))
+    assert (lines[1].order_count, lines[1].total_spent, lines[1].avg_discount_pct) == (3, D("359.70"), D("12.50"))
     assert orders[1].order_count == 2
-    assert (lines[2].order_count, lines[2].total_spent, lines[2].avg_discount_pct) == (2, D("1140.00"), D("5.00"))
+    assert (lines[2].order_count, lines[2].total_spent, lines[2].avg_discount_pct) == (2, D("215.73"), D("10.00"))
     assert (lines[3].order_count, lines[3].total_spent, lines[3].avg_discount_pct) == (0, D("0.00"), None)
     assert lines[3].customer_name is None
     assert lines[1].customer_name == "Firma A" and lines[2].customer_name == "Jan Nowak"
@@ -160,13 +154,13 @@ def test_monthly_sales_and_customer_value(shop):
     months = {(r.sales_year, r.sales_month): r for r in reports.monthly_sales_stats(shop).collect()}
     assert (months[(2024, 1)].total_orders, months[(2024, 1)].total_products_sold, months[(2024, 1)].total_revenue) == (
         1,
-        3,
-        D("2160.00"),
+        6,
+        D("239.70"),
     )
-    assert (months[(2024, 2)].total_orders, months[(2024, 2)].total_revenue) == (1, D("1140.00"))
+    assert (months[(2024, 2)].total_orders, months[(2024, 2)].total_revenue) == (1, D("215.73"))
     assert months[(2024, 1)].month_name == "January"
     value = by_key(metrics.customer_value(shop), "customer_id")
-    assert [value[c].customer_value for c in (1, 2, 3)] == [D("3010.00"), D("0.00"), D("0.00")]
+    assert [value[c].customer_value for c in (1, 2, 3)] == [D("270.70"), D("0.00"), D("0.00")]
 
 
 def test_order_progress_for_one_customer(spark, shop):
@@ -211,15 +205,15 @@ def _changes(spark, rows):
 
 
 def test_shortages_per_batch_and_cumulative(spark, shop):
-    starts = _changes(spark, [(1, 60, "Planned", "In Production"), (1, 60, "Planned", "In Production")])
+    starts = _changes(spark, [(1, 6, "Planned", "In Production"), (1, 6, "Planned", "In Production")])
     assert changes.component_shortages(shop, starts).isEmpty()
     cumulative = {r.component_id: r.shortfall for r in changes.component_shortages_cumulative(shop, starts).collect()}
-    assert cumulative == {1: D("-20.00"), 2: D("-80.00")}
+    assert cumulative == {11: D("-7.00"), 13: D("-4.00")}
 
 
 @pytest.mark.parametrize(
     "batch,after",
-    [(10, {1: 90, 2: 360, 6: 990}), (100, {1: 0, 2: 0, 6: 900}), (101, None)],
+    [(5, {11: 35, 13: 10}), (10, {11: 5, 13: 0}), (11, None)],
 )
 def test_start_production_consumes_or_rejects(spark, shop, batch, after):
     starts = _changes(spark, [(1, batch, "Planned", "In Production")])
@@ -231,7 +225,7 @@ def test_start_production_consumes_or_rejects(spark, shop, batch, after):
     else:
         assert accepted
         assert {c: result[c].units_after for c in after} == after
-        assert result[4].units_after == 50
+        assert result[14].units_after == 20
 
 
 def test_null_old_status_completes_but_does_not_start(spark, shop):
@@ -239,12 +233,12 @@ def test_null_old_status_completes_but_does_not_start(spark, shop):
     got = {r.transition for r in changes.status_transitions(feed).collect()}
     assert got == {"complete"}
     after = by_key(changes.add_completed_output(shop, feed.filter(changes.is_completion()), True), "product_id")
-    assert after[2].units_after == 15
+    assert after[2].units_after == 19
 
 
 def test_order_lines_lower_stock_without_floor(shop):
     after = by_key(changes.reduce_product_stock(shop, shop.distinct("order_details")), "product_id")
-    assert {p: after[p].units_after for p in (1, 2, 4)} == {1: 7, 2: 4, 4: 47}
+    assert {p: after[p].units_after for p in (1, 3, 4)} == {1: 3, 3: -2, 4: None}
 
 
 def test_paid_updates_advance_orders(spark, shop):

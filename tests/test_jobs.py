@@ -33,7 +33,7 @@ def test_ingest_counts_and_is_repeatable(spark, data_dir):
 def test_ingest_rejects_a_file_with_another_schema(spark, data_dir):
     root = tempfile.mkdtemp(prefix="run-bad-")
     for name in RAW_TABLES:
-        shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", f"{root}/{name}.parquet")
+        shutil.copyfile(data_dir / "sf0.001" / f"{name}.parquet", f"{root}/{name}.parquet")
     products = pq.read_table(f"{root}/products.parquet")
     pq.write_table(products.set_column(0, "product_id", products["product_id"].cast(pa.string())), f"{root}/products.parquet")
     out = tempfile.mkdtemp(prefix="run-out-")
