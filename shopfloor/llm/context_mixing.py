@@ -70,21 +70,28 @@ def word_counts(docs: DataFrame, training: Column, markers: np.ndarray) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learn = batch.column(1).to_numpy(zero_copy_only=False)
+            ends = np.zeros(MARKERS + 1, np.int64)
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), pa.array([], pa.binary()), np.zeros(0, np.int64))]
             for words in split_words(batch.column(0)):
                 kind, own = _classes(words, markers), learn[words.first : words.last]
                 of_word = np.repeat(kind, words.counts()).astype(np.uint64)
                 _, first, place = np.unique(mix(words.hashes + of_word), return_index=True, return_inverse=True)
                 times = np.bincount(place, np.repeat(own, words.counts()), len(first)).astype(np.int64)
-                ends = np.bincount(kind, own, MARKERS + 1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([np.arange(MARKERS + 1), of_word[first].view(np.int64)])),
-                        pa.array(np.concatenate([np.full(MARKERS + 1, END), words.hashes[first].view(np.int64)])),
-                        pa.concat_arrays([pa.array([b""] * (MARKERS + 1)), cut_out(fold_case(words.data), words.starts[first], words.ends[first])]),
-                        pa.array(np.concatenate([ends, times])),
-                    ],
-                    ["class", "hash", "word", "n"],
-                )
+                spelled = cut_out(fold_case(words.data), words.starts[first], words.ends[first])
+                found.append((of_word[first], words.hashes[first], spelled, times))
+                ends += np.bincount(kind, own, MARKERS + 1).astype(np.int64)
+            kinds, hashes, times = (np.concatenate([x[i] for x in found]) for i in (0, 1, 3))
+            _, first, place = np.unique(mix(hashes + kinds), return_index=True, return_inverse=True)
+            spelled = pa.concat_arrays([x[2] for x in found]).take(pa.array(first))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([np.arange(MARKERS + 1), kinds[first].view(np.int64)])),
+                    pa.array(np.concatenate([np.full(MARKERS + 1, END), hashes[first].view(np.int64)])),
+                    pa.concat_arrays([pa.array([b""] * (MARKERS + 1)), spelled]),
+                    pa.array(np.concatenate([ends, np.bincount(place, times, len(first)).astype(np.int64)])),
+                ],
+                ["class", "hash", "word", "n"],
+            )
 
     counted = docs.select("text", training.alias("learn")).mapInArrow(count, "class long, hash long, word binary, n long")
     by_class = counted.repartition("hash").groupBy("class", "hash", "word").agg(F.sum("n").alias("n"))

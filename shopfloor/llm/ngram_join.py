@@ -104,7 +104,7 @@ def _groups(leading: DataFrame) -> tuple[DataFrame, DataFrame]:
     meet; a shingle that no other document leads with matters to nobody.
     """
     shared = leading.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    leading = leading.join(shared, "shingle")
+    leading = leading.join(shared, "shingle").checkpoint()
     hub = F.max(F.struct("docs", "shingle"))
     members = leading.groupBy("doc_id").agg(hub.alias("hub")).select(
         "doc_id",

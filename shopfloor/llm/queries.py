@@ -88,12 +88,24 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count, digest of the token ids and digest of the bytes they decode to, for every text."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(documents(spark, root).select("doc_id", "text"), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = byte_bpe.codec(ranks)
+        digits = {i: str(i) for i in codec.tokens}
+        for batch in batches:
+            sizes, sums, decoded = [], [], []
+            for text in batch.column(1):
+                ids = codec.encode(text.as_py() or "")
+                sizes.append(len(ids))
+                sums.append(hashlib.sha256(",".join(map(digits.__getitem__, ids)).encode()).hexdigest())
+                decoded.append(hashlib.sha256(codec.decode(ids)).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.string()), pa.array(decoded, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return documents(spark, root).select("doc_id", "text").mapInArrow(
+        apply, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.suffix_array import suffix_ranks
-from shopfloor.llm.words import hash_windows, mix, text_buffer
+from shopfloor.llm.words import hash_windows, mix, small_batches, text_buffer
 from shopfloor.session import shared_dir
 
 LENGTH, INNER = 200, 32
@@ -65,7 +65,7 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
     """A bit table in which every anchor that occurs more than once has its bit set."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             found = [np.zeros(0, np.uint64), *(h for _, text in _each_text(batch.column(0)) for h, _, _ in stretches(text))]
             anchors, times = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(times)], ["anchor", "times"])
@@ -124,7 +124,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     table = repeated_anchors(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             at, rows = [[], [], [], []], batch.column(0)
             for i, text in _each_text(batch.column(1)):
                 for anchors, first, last in stretches(text):
