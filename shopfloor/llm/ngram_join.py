@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by an exact join on the Jaccard similarity of word n-grams.
 
-Two texts whose shingle sets are at least ``threshold`` similar share one of the first few
+Two texts whose shingle sets are at least ``threshold`` similar share several of the first
 shingles of either set, whatever fixed order shingles are taken in; rare ones go first
 here, so that a passage found all over the corpus hardly ever decides what is compared.
 
@@ -30,6 +30,9 @@ from shopfloor.session import shared_dir
 FREQUENT = 1 << 20
 #: Occurrences within one batch of documents that make a shingle worth counting.
 SEEN = 4
+#: Leading shingles that similar sets have in common: taking so many more than the first
+#: that must be shared keeps chance meetings from being compared.
+SHARED = 6
 #: Members of one group; the members of a larger one are dealt out over several.
 GROUP = 256
 
@@ -81,7 +84,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(found)
                 counts.append(n)
                 digests.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if n else None)
-                first = n - least_overlap(n, percent) + 1 if n else 0
+                first = n - least_overlap(n, percent) + SHARED if n else 0
                 if len(sorted_hashes) and n:
                     at = np.minimum(np.searchsorted(sorted_hashes, found), len(sorted_hashes) - 1)
                     rank = np.where(sorted_hashes[at] == found, ranks[at], 0)
@@ -97,22 +100,33 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, leading array<long>")
 
 
-def _groups(leading: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members (group, part, doc_id) and queries (group, part, doc_id) from rows (doc_id, shingle).
+def _groups(leading: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Members (group, part, doc_id) and queries (group, part, doc_id) from rows (doc_id, n_shingles, shingle).
 
     A document's group is its leading shingle with the most documents, so that near copies
-    meet; a shingle that no other document leads with matters to nobody.
+    meet; a shingle that no other document leads with matters to nobody.  A document is a
+    query to a group if enough of its leading shingles are also those of other members.
     """
     shared = leading.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
     leading = leading.join(shared, "shingle").checkpoint()
     hub = F.max(F.struct("docs", "shingle"))
-    members = leading.groupBy("doc_id").agg(hub.alias("hub")).select(
+    members = leading.groupBy("doc_id").agg(F.max(F.struct("docs", "shingle")).alias("hub")).select(
         "doc_id",
         F.col("hub.shingle").alias("group"),
         F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("hub.docs") / GROUP)).cast("int").alias("part"),
     )
-    matrix = leading.join(members, "doc_id").select("shingle", "group", "part").distinct()
-    queries = leading.select("shingle", "doc_id").join(matrix, "shingle").select("group", "part", "doc_id").distinct()
+    owned = leading.join(members, "doc_id")
+    matrix = owned.groupBy("shingle", "group", "part").agg(F.count(F.lit(1)).alias("owners"))
+    asked = owned.select("shingle", "doc_id", "n_shingles", F.struct("group", "part").alias("own"))
+    of_others = (F.col("owners") > 1) | (F.col("own") != F.struct("group", "part"))
+    queries = (
+        asked.join(matrix, "shingle")
+        .filter(of_others)
+        .groupBy("group", "part", "doc_id")
+        .agg(F.count(F.lit(1)).alias("found"), F.max("n_shingles").alias("n"))
+        .filter(F.col("found") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)))
+        .select("group", "part", "doc_id")
+    )
     return members, queries
 
 
@@ -154,18 +168,19 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = signed.filter("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     leading = (
         signed.join(classes, (signed["digest"] == classes["digest"]) & (signed["doc_id"] == classes["first_id"]))
-        .select("doc_id", F.explode("leading").alias("shingle"))
+        .select("doc_id", "n_shingles", F.explode("leading").alias("shingle"))
         .distinct()
     )
-    members, queries = _groups(leading)
+    members, queries = _groups(leading, percent)
+    queries = queries.checkpoint()
+    opened = members.join(queries.select("group", "part").distinct(), ["group", "part"], "left_semi")
     visits = (
-        queries.join(members.withColumn("member", F.lit(True)), ["group", "part", "doc_id"], "left")
-        .select("group", "part", "doc_id", F.coalesce("member", F.lit(False)).alias("member"))
+        queries.withColumn("member", F.lit(False))
+        .unionByName(opened.withColumn("member", F.lit(True)))
+        .groupBy("group", "part", "doc_id")
+        .agg(F.max("member").alias("member"))
         .checkpoint()
     )
-    # a query that would find only itself is no query
-    crowded = visits.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group", "part")
-    visits = visits.join(crowded, ["group", "part"])
     wanted = visits.select("doc_id").distinct()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
