@@ -31,8 +31,9 @@ FREQUENT = 1 << 20
 #: Occurrences within one batch of documents that make a shingle worth counting.
 SEEN = 4
 #: Leading shingles that similar sets have in common: taking so many more than the first
-#: that must be shared keeps chance meetings from being compared.
-SHARED = 6
+#: that must be shared keeps chance meetings from being compared.  At least so many, and
+#: one for every so many shingles of the set.
+SHARED, SHARE = 6, 25
 #: Members of one group; the members of a larger one are dealt out over several.
 GROUP = 256
 
@@ -84,7 +85,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(found)
                 counts.append(n)
                 digests.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if n else None)
-                first = n - least_overlap(n, percent) + SHARED if n else 0
+                first = n - least_overlap(n, percent) + max(SHARED, n // SHARE) if n else 0
                 if len(sorted_hashes) and n:
                     at = np.minimum(np.searchsorted(sorted_hashes, found), len(sorted_hashes) - 1)
                     rank = np.where(sorted_hashes[at] == found, ranks[at], 0)
@@ -119,12 +120,13 @@ def _groups(leading: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     matrix = owned.groupBy("shingle", "group", "part").agg(F.count(F.lit(1)).alias("owners"))
     asked = owned.select("shingle", "doc_id", "n_shingles", F.struct("group", "part").alias("own"))
     of_others = (F.col("owners") > 1) | (F.col("own") != F.struct("group", "part"))
+    overlap = F.ceil(F.col("n") * percent / 100)  # also the size of the smallest set that can be similar
     queries = (
         asked.join(matrix, "shingle")
         .filter(of_others)
         .groupBy("group", "part", "doc_id")
         .agg(F.count(F.lit(1)).alias("found"), F.max("n_shingles").alias("n"))
-        .filter(F.col("found") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)))
+        .filter(F.col("found") >= F.least(overlap, F.greatest(F.lit(SHARED), F.floor(overlap / SHARE))))
         .select("group", "part", "doc_id")
     )
     return members, queries
