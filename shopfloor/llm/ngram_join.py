@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.components import smallest_in_component
+from shopfloor.llm.bit_table import bit_of, bit_table, may_hold
 from shopfloor.llm.words import mix, shingles, split_words
 from shopfloor.session import shared_dir
 
@@ -36,6 +37,7 @@ SEEN = 4
 SHARED, SHARE = 6, 25
 #: Members of one group; the members of a larger one are dealt out over several.
 GROUP = 256
+VISIT = ["group", "part", "doc_id", "member"]
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -101,6 +103,25 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, leading array<long>")
 
 
+def _shared_leading(signed: DataFrame) -> DataFrame:
+    """One row per distinct set, with the document of smallest id, without most leading shingles that occur once."""
+    bits = signed.select(F.explode("leading").alias("shingle")).select(bit_of(F.col("shingle")).alias("bit"))
+    repeated = bit_table(bits.groupBy("bit").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("leading")
+            values = lists.flatten()
+            kept = may_hold(repeated, values.to_numpy())
+            ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))]
+            shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], shared], batch.schema.names)
+
+    thinned = signed.select("doc_id", "n_shingles", "digest", "leading").mapInArrow(thin, signed.schema)
+    first = F.min_by(F.struct("doc_id", "n_shingles", "leading"), "doc_id").alias("first")
+    return thinned.groupBy("digest").agg(first).select("first.*")
+
+
 def _groups(leading: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Members (group, part, doc_id) and queries (group, part, doc_id) from rows (doc_id, n_shingles, shingle).
 
@@ -167,12 +188,9 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     shared_dir(docs.sparkSession)
     signed = signatures(docs, size, percent).checkpoint()
-    classes = signed.filter("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    leading = (
-        signed.join(classes, (signed["digest"] == classes["digest"]) & (signed["doc_id"] == classes["first_id"]))
-        .select("doc_id", "n_shingles", F.explode("leading").alias("shingle"))
-        .distinct()
-    )
+    filled = signed.filter("digest is not null and doc_id is not null")
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    leading = _shared_leading(filled).select("doc_id", "n_shingles", F.explode("leading").alias("shingle"))
     members, queries = _groups(leading, percent)
     queries = queries.checkpoint()
     opened = members.join(queries.select("group", "part").distinct(), ["group", "part"], "left_semi")
@@ -183,14 +201,22 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .agg(F.max("member").alias("member"))
         .checkpoint()
     )
-    wanted = visits.select("doc_id").distinct()
+    asked_for = bit_table(visits.select(bit_of(F.xxhash64("doc_id")).alias("bit")).distinct())
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(asked_for, batch.column("key").to_numpy())))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [s.tobytes() for s in _shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "set"])
+            ids = batch.column("doc_id").to_numpy()
+            fresh = np.append(True, ids[1:] != ids[:-1])[: len(ids)]  # the visits of a document follow each other
+            packed = pa.array([s.tobytes() for s in _shingle_sets(batch.column("text").filter(pa.array(fresh)), size)], pa.binary())
+            sets = packed.take(pa.array(np.cumsum(fresh) - 1))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in VISIT), sets], [*VISIT, "set"])
 
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(gather, "doc_id long, set binary")
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(pick, docs.select("doc_id", "text").schema)
+    sets = texts.join(visits, "doc_id").mapInArrow(gather, "group long, part int, doc_id long, member boolean, set binary")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
@@ -198,7 +224,7 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         links = _link(found, ids, table["member"].to_numpy()[first], percent)
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
-    links = visits.join(sets, "doc_id").groupBy("group", "part").applyInArrow(compare, "src long, dst long")
+    links = sets.groupBy("group", "part").applyInArrow(compare, "src long, dst long")
     lowest = smallest_in_component(links)
     return (
         signed.select("doc_id", "n_shingles", "digest")

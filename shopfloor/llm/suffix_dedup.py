@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.bit_table import bit_of, bit_table, may_hold
 from shopfloor.llm.suffix_array import suffix_ranks
 from shopfloor.llm.words import hash_windows, mix, small_batches, text_buffer
 from shopfloor.session import shared_dir
 
 LENGTH, INNER = 200, 32
-#: Bits of the table of repeated anchors.
-BITS_LOG2 = 27
 #: Bytes of text that one task sorts at a time, on average.
 SORTED_BYTES = 1 << 19
 #: Text is scanned in blocks of this many bytes, which overlap by LENGTH - 1.
@@ -76,12 +75,8 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
         .groupBy("anchor")
         .agg(F.sum("times").alias("times"))
         .filter("times > 1")
-        .select(F.expr(f"shiftrightunsigned(anchor, {64 - BITS_LOG2})").alias("bit"))
     )
-    table = np.zeros((1 << BITS_LOG2) // 64, np.int64)
-    words = repeated.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
+    return bit_table(repeated.select(bit_of(F.col("anchor")).alias("bit")))
 
 
 def _repeated_starts(texts: list[bytes], copies: np.ndarray) -> list[np.ndarray]:
@@ -128,8 +123,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             at, rows = [[], [], [], []], batch.column(0)
             for i, text in _each_text(batch.column(1)):
                 for anchors, first, last in stretches(text):
-                    bit = (anchors >> np.uint64(64 - BITS_LOG2)).astype(np.int64)
-                    for j in np.flatnonzero((table[bit >> 6] >> (bit & 63)) & 1):
+                    for j in np.flatnonzero(may_hold(table, anchors)):
                         piece = text[first[j] : last[j] + LENGTH].tobytes()
                         for column, value in zip(at, (i, int(first[j]), int(anchors[j] >> np.uint64(1)), piece)):
                             column.append(value)
