@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.money import line_value_nodiscount_null
@@ -163,3 +164,44 @@ def demand_forecast(db: Tables) -> DataFrame:
             F.greatest(F.lit(0.0), F.col("a") + F.col("b") * (F.lit(n) + F.col("k"))).alias("forecast_units"),
         )
     )
+
+
+def bought_together(db: Tables, companions: int = 5) -> DataFrame:
+    """For each product, the products whose orders overlap most with its own (Jaccard similarity).
+
+    Orders with the same products count as one basket with a weight, so frequent baskets
+    are only unfolded into pairs once.
+    """
+    baskets = (
+        db["order_details"]
+        .select("order_id", "product_id")
+        .filter("product_id is not null")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        .groupBy("products")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    sold = baskets.select(F.explode("products").alias("product_id"), "orders").groupBy("product_id").agg(F.sum("orders").alias("sold"))
+    pairs = (
+        baskets.filter(F.size("products") > 1)
+        .select("products", "orders", F.explode("products").alias("product_id"))
+        .select("product_id", "orders", F.explode("products").alias("companion_id"))
+        .filter("product_id < companion_id")
+        .groupBy("product_id", "companion_id")
+        .agg(F.sum("orders").alias("orders_together"))
+        .join(sold, "product_id")
+        .join(sold.select(F.col("product_id").alias("companion_id"), F.col("sold").alias("companion_sold")), "companion_id")
+        .withColumn("either", F.col("sold") + F.col("companion_sold") - F.col("orders_together"))
+    )
+    way = F.struct(F.col("product_id").alias("a"), F.col("companion_id").alias("b"))
+    back = F.struct(F.col("companion_id").alias("a"), F.col("product_id").alias("b"))
+    both = pairs.select(F.explode(F.array(way, back)).alias("pair"), "orders_together", "either")
+    # 19 decimal places keep different fractions apart up to three billion orders
+    share = F.col("orders_together").cast("decimal(19,0)") / F.col("either").cast("decimal(18,0)")
+    best = Window.partitionBy("product_id").orderBy(F.desc("share"), F.desc("orders_together"), "companion_id")
+    return (
+        both.select(F.col("pair.a").alias("product_id"), F.col("pair.b").alias("companion_id"), "orders_together", "either", share.alias("share"))
+        .withColumn("rank", F.row_number().over(best))
+        .filter(F.col("rank") <= companions)
+        .select("product_id", "rank", "companion_id", "orders_together", (F.col("orders_together") / F.col("either")).alias("similarity"))
+    )

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.arith import div_round_half_up
+from shopfloor.functions.arith import div_round_half_up, seconds_between
 from shopfloor.functions.money import TOTAL, cents, cents_or_zero, gross_value, line_value_nodiscount_null
 from shopfloor.functions.workdays import add_work_days
+from shopfloor.operators.changes import is_completion
 from shopfloor.operators.reports import completed_order_values, distinct_lines, material_cost_per_product
 from shopfloor.sources.tables import Tables
 
@@ -191,3 +192,54 @@ def batch_cost(db: Tables) -> DataFrame:
     return plans.join(unit, "product_id", "left").select(
         "plan_id", "product_id", "status", cents(cost, TOTAL).alias("actual_production_cost")
     )
+
+
+def record_batch_costs(db: Tables) -> DataFrame:
+    """Actual cost of every complete batch: the stored cost, else batch size times unit material cost.
+
+    Batches that the change feed completes count as well as those already marked.
+    """
+    completed = db.distinct("plan_changes", "plan_id", "old_status", "new_status").filter(is_completion())
+    plans = db["production_plan"].select("plan_id", "product_id", "batch_size", "status", "actual_production_cost")
+    complete = (F.col("status") == F.lit("Completed")) | F.col("_completed").isNotNull()
+    stored = F.col("actual_production_cost").cast(TOTAL)
+    computed = cents(F.col("batch_size") * F.coalesce(F.col("production_cost"), F.lit(0)), TOTAL)
+    return (
+        plans.join(completed.select("plan_id", F.lit(True).alias("_completed")).distinct(), "plan_id", "left")
+        .filter(complete)
+        .join(production_cost(db), "product_id", "left")
+        .select(
+            "plan_id",
+            "product_id",
+            F.coalesce(stored, computed).alias("actual_production_cost"),
+            (stored.isNull() & computed.isNotNull()).alias("newly_recorded"),
+        )
+    )
+
+
+def schedule_adherence(db: Tables) -> DataFrame:
+    """Batches due, finished and on time per product and month, with mean delay and lead time."""
+    runs = (
+        db.distinct("batch_runs", "plan_id", "started_at", "finished_at")
+        .filter("plan_id is not null")
+        .groupBy("plan_id")
+        .agg(
+            F.min("started_at").alias("start"),
+            F.max("finished_at").alias("finish"),
+            F.max(F.col("finished_at").isNull()).alias("running"),
+        )
+        .filter(~F.col("running"))
+    )
+    plans = db["production_plan"].select("plan_id", "product_id", "out_date").filter("product_id is not null and out_date is not null")
+    delay = F.datediff(F.to_date("finish"), "out_date")
+    return (
+        plans.join(runs, "plan_id", "left")
+        .groupBy("product_id", F.year("out_date").alias("due_year"), F.month("out_date").alias("due_month"))
+        .agg(
+            F.count(F.lit(1)).alias("batches"),
+            F.count("finish").alias("finished"),
+            F.count(F.when(delay <= 0, 1)).alias("on_time"),
+            F.avg(delay).alias("avg_delay_days"),
+            F.avg(F.when(F.col("start") <= F.col("finish"), seconds_between("start", "finish") / 3600)).alias("avg_lead_hours"),
+        )
+    )

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.arith import seconds_between
-from shopfloor.functions.money import cents_or_zero, line_value_nodiscount_null
+from shopfloor.functions.money import TOTAL, cents_or_zero, line_value_nodiscount_null
 from shopfloor.operators.changes import current_payment_state
+from shopfloor.operators.metrics import order_totals
 from shopfloor.operators.reports import distinct_lines
 from shopfloor.sources.tables import Tables
 
 DEFAULT_PAYMENT_STATUS = "Unpaid"
+FIRST_MONTH, LAST_MONTH = dt.date(2023, 1, 1), dt.date(2025, 12, 1)
 
 
 def order_payment_state(db: Tables) -> DataFrame:
@@ -82,3 +86,67 @@ def payment_delay_stats(db: Tables) -> DataFrame:
             F.max("delay").alias("max_delay_hours"),
         )
     )
+
+
+def settle_orders(db: Tables) -> DataFrame:
+    """Money received for every order against what it costs; a cancelled order costs nothing."""
+    received = (
+        db.distinct("payment_receipts", "order_id", "amount").groupBy("order_id").agg(F.sum("amount").alias("received"))
+    )
+    due = F.when(F.col("status") == F.lit("Cancelled"), F.lit(0).cast(TOTAL)).otherwise(F.col("total_amount"))
+    settlement = (
+        F.when(F.col("balance") == 0, F.lit("settled"))
+        .when(F.col("balance") < 0, F.lit("overpaid"))
+        .when(F.col("received_amount") > 0, F.lit("partly paid"))
+        .otherwise(F.lit("unpaid"))
+    )
+    return (
+        order_payment_status(db)
+        .join(received, "order_id", "left")
+        .withColumn("received_amount", cents_or_zero(F.col("received")))
+        .withColumn("balance", (due - F.col("received_amount")).cast(TOTAL))
+        .select("order_id", "payment_status", "total_amount", "received_amount", "balance", settlement.alias("settlement"))
+    )
+
+
+def unmatched_receipts(db: Tables) -> DataFrame:
+    """Receipts that name no known order."""
+    return db.distinct("payment_receipts").join(db["sales_orders"].select("order_id"), "order_id", "left_anti")
+
+
+def receivables_ageing(db: Tables, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH) -> DataFrame:
+    """Open debts at each month end, by age of the order.
+
+    Receipts are summed per order and month first, so an order carries at most one sum for
+    each month, and its debts at all month ends come from that one row.
+    """
+    booked = F.greatest(F.last_day("booked_on"), F.last_day(F.lit(first)))
+    received = (
+        db.distinct("payment_receipts", "order_id", "amount", "booked_on")
+        .filter("order_id is not null and amount is not null and booked_on is not null")
+        .groupBy("order_id", booked.alias("month_end"))
+        .agg(F.sum("amount").cast(TOTAL).alias("amount"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("month_end", "amount")).alias("received"))
+    )
+    orders = db.distinct("sales_orders", "order_id", "order_date", "status").filter(
+        (F.col("status").isNull() | (F.col("status") != F.lit("Cancelled"))) & (F.to_date("order_date") <= F.last_day(F.lit(last)))
+    )
+    start = F.greatest(F.trunc("order_date", "month"), F.lit(first))
+    month_ends = F.transform(F.sequence(start, F.lit(last), F.expr("interval 1 month")), F.last_day)
+    paid = F.aggregate(
+        F.filter("received", lambda r: r["month_end"] <= F.col("month_end")),
+        F.lit(0).cast(TOTAL),
+        lambda total, r: (total + r["amount"]).cast(TOTAL),
+    )
+    age = F.datediff("month_end", F.to_date("order_date"))
+    band = F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("over 90")
+    return (
+        orders.join(order_totals(db).filter("total_amount is not null").select("order_id", "total_amount"), "order_id")
+        .join(received, "order_id", "left")
+        .select("order_date", "total_amount", "received", F.explode(month_ends).alias("month_end"))
+        .withColumn("debt", F.col("total_amount") - F.coalesce(paid, F.lit(0).cast(TOTAL)))
+        .filter("debt > 0")
+        .groupBy("month_end", band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("debt").cast(TOTAL).alias("outstanding"))
+    )

@@ -39,7 +39,7 @@ OPEN_PLAN_STATUSES = ("Planned", "In Production")
 BULK_DISCOUNT_TIERS = ((20, "0.05"), (50, "0.10"), (200, "0.15"))
 
 
-def _serving_order() -> list[Column]:
+def serving_order() -> list[Column]:
     return [
         F.col("order_date").asc_nulls_last(),
         F.col("order_id").asc(),
@@ -70,7 +70,7 @@ def allocate_orders(db: Tables) -> DataFrame:
         "product_id", F.greatest(F.coalesce(F.col("units_in_stock"), F.lit(0)), F.lit(0)).alias("_stock")
     )
     lines = pending_lines(db).withColumn("_bucket", hour_bucket(F.col("order_date")))
-    scanned = running_sum(lines, ["product_id"], _serving_order(), "quantity", "_bucket", "_earlier", inclusive=False)
+    scanned = running_sum(lines, ["product_id"], serving_order(), "quantity", "_bucket", "_earlier", inclusive=False)
     with_stock = scanned.join(stock, "product_id", "left").withColumn("_stock", F.coalesce("_stock", F.lit(0)))
     from_stock = F.least(F.col("quantity"), F.greatest(F.lit(0), F.col("_stock") - F.col("_earlier")))
     return with_stock.select(
@@ -182,7 +182,7 @@ def reserve_production(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFram
     demand = running_sum(
         demand.withColumn("_bucket", hour_bucket(F.col("order_date"))),
         ["product_id"],
-        _serving_order(),
+        serving_order(),
         "to_produce",
         "_bucket",
         "d_end",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import catalog
-from shopfloor.operators import analytics, changes, customers, metrics, models, payments, planning, quality, reports
+from shopfloor.operators import analytics, changes, customers, intake, metrics, models, payments, planning, purchasing, quality, reports
 from shopfloor.plans import production
 from shopfloor.session import run_dir
 from shopfloor.sources import calendar, generate, ingest
@@ -275,6 +275,17 @@ def payment_delay_stats(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_delay_stats(_db(spark, root))
 
 
+def settle_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Settle every order, and write the receipts that name no known order to a table of their own."""
+    db = _db(spark, root)
+    Snapshots(spark, out or _out(spark, "settle_orders")).publish({"unmatched_receipts": payments.unmatched_receipts(db)})
+    return payments.settle_orders(db)
+
+
+def receivables_ageing(spark: SparkSession, root: str) -> DataFrame:
+    return payments.receivables_ageing(_db(spark, root))
+
+
 # Integrity rules
 
 
@@ -425,9 +436,71 @@ def realised_margin(spark: SparkSession, root: str) -> DataFrame:
     return planning.realised_margin(_db(spark, root))
 
 
+def schedule_adherence(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.schedule_adherence(_db(spark, root))
+
+
+def record_batch_costs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cost every complete batch and write production_plan with these costs and the batches marked 'Completed'."""
+    db = _db(spark, root)
+    snapshots = Snapshots(spark, out or _out(spark, "record_batch_costs"))
+    version = new_version()
+    written = snapshots.stage("batch_costs", metrics.record_batch_costs(db), version)
+    plans = db["production_plan"]
+    costs = written.select("plan_id", F.col("actual_production_cost").alias("_cost"), F.lit("Completed").alias("_status"))
+    updated = (
+        plans.join(costs, "plan_id", "left")
+        .withColumn("actual_production_cost", F.coalesce("_cost", "actual_production_cost"))
+        .withColumn("status", F.coalesce("_status", "status"))
+    )
+    snapshots.stage("production_plan", updated.select(plans.columns), version)
+    snapshots.commit(version, ["batch_costs", "production_plan"], note="batch costs recorded")
+    return written
+
+
+def take_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take in the pending orders and publish every table that this changes together."""
+    db = _db(spark, root)
+    snapshots = Snapshots(spark, out or _out(spark, "take_orders"))
+    version = new_version()
+    lines = snapshots.stage("order_intake", intake.take_orders(db), version)
+    stock = changes.reduce_product_stock(db, lines).select("product_id", "units_after")
+    tables = {
+        "order_details": intake.priced_lines(db),
+        "products": db["products"].join(stock, "product_id").withColumn("units_in_stock", F.col("units_after")).drop("units_after"),
+        "production_plan": db["production_plan"].unionByName(intake.new_batches(db, lines)),
+        "production_orders": db["production_orders"].unionByName(intake.new_reservations(db, lines)),
+        "unknown_product_lines": intake.unknown_product_lines(db),
+    }
+    snapshots.stage_all(tables, version)
+    snapshots.commit(version, ["order_intake", *tables], note="orders taken")
+    return lines
+
+
+def promise_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Ready date of every pending order, from the same lines, reservations and new batches as ``take_orders``."""
+    db = _db(spark, root)
+    path = _out(spark, "promise_order_dates")
+    intake.take_orders(db).write.parquet(path)
+    lines = spark.read.parquet(path)
+    return intake.promise_order_dates(db, lines, intake.new_batches(db, lines), intake.new_reservations(db, lines))
+
+
+def supplier_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return purchasing.supplier_lead_times(_db(spark, root))
+
+
+def plan_component_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return purchasing.plan_component_purchases(_db(spark, root))
+
+
 # Analytics and models
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.bought_together(_db(spark, root))
+
+
 def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_customers_monthly(_db(spark, root))
 

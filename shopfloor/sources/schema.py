@@ -169,6 +169,30 @@ KEYS: dict[str, tuple[str, ...]] = {
     "plan_changes": ("change_id",),
 }
 
+# Tables of later systems (bank, shop floor, purchasing); the integrity rules don't cover them.
+FEED_SCHEMAS: dict[str, StructType] = {
+    "payment_receipts": _struct(("receipt_id", LONG), ("order_id", LONG), ("amount", DecimalType(12, 2)), ("booked_on", DATE)),
+    "batch_runs": _struct(
+        ("run_id", LONG),
+        ("plan_id", LONG),
+        ("started_at", TS),
+        ("finished_at", TS),
+        ("good_units", INT),
+        ("scrapped_units", INT),
+    ),
+    "purchase_orders": _struct(
+        ("purchase_order_id", LONG),
+        ("supplier_id", LONG),
+        ("component_id", LONG),
+        ("quantity", INT),
+        ("unit_price", MONEY),
+        ("ordered_at", TS),
+        ("promised_date", DATE),
+        ("status", STR),
+    ),
+    "component_deliveries": _struct(("delivery_id", LONG), ("purchase_order_id", LONG), ("quantity", INT), ("delivered_at", TS)),
+}
+
 # A key column whose rows are promised to be exact copies when the key repeats.
 # Such tables are deduplicated on that key, which also clusters them for joins.
 COPY_KEYS: dict[str, str] = {
@@ -182,6 +206,10 @@ COPY_KEYS: dict[str, str] = {
     "payment_feed": "payment_event_id",
     "production_plan": "plan_id",
     "plan_changes": "change_id",
+    "payment_receipts": "receipt_id",
+    "batch_runs": "run_id",
+    "purchase_orders": "purchase_order_id",
+    "component_deliveries": "delivery_id",
 }
 
 # Columns the schema declares NOT NULL, beyond the key columns.

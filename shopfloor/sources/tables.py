@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.sources.schema import COPY_KEYS, DERIVED_SCHEMAS, SCHEMAS
+from shopfloor.sources.schema import COPY_KEYS, DERIVED_SCHEMAS, FEED_SCHEMAS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,7 +36,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            schema = SCHEMAS.get(name) or DERIVED_SCHEMAS.get(name)
+            schema = SCHEMAS.get(name) or FEED_SCHEMAS.get(name) or DERIVED_SCHEMAS.get(name)
             if schema is None:
                 raise KeyError(f"unknown table {name!r}")
             self._frames[name] = self.spark.read.schema(schema).parquet(table_path(self.root, name))

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from shopfloor.sources.schema import SCHEMAS
+from shopfloor.sources.schema import FEED_SCHEMAS, SCHEMAS
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, *FEED_SCHEMAS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
