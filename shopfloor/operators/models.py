@@ -3,32 +3,35 @@
 Features are built with DataFrame aggregations (per order, per customer) and
 the models are Spark ML estimators, whose training aggregates gradients
 across partitions.  Customer features use leave-one-out figures (the
-customer's other orders only), so an order's own outcome never leaks into
-its features.
+customer's other orders only), and payments received later than the order
+tell its outcome, so neither leaks into its features.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.arith import seconds_between
 from shopfloor.functions.money import line_value_nodiscount_null
+from shopfloor.operators.metrics import REPORT_DATE
 from shopfloor.operators.reports import distinct_lines
 from shopfloor.session import shared_dir
 from shopfloor.sources.tables import Tables
 
-SEED = 7
 OPEN_ORDER_STATUSES = ("Pending", "In Production")
 
 
 def order_features(db: Tables) -> DataFrame:
-    """Per distinct order: value, lines, units, mean discount, lead time, month, customer type and payment facts."""
+    """Per distinct order: value, lines, units, mean discount, lead time, month, customer type and time of first payment."""
     usable = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
     lines = distinct_lines(db).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -36,10 +39,8 @@ def order_features(db: Tables) -> DataFrame:
         F.sum(F.when(usable, line_value_nodiscount_null())).cast("double").alias("value"),
         F.avg(F.coalesce(F.col("discount"), F.lit(0))).cast("double").alias("mean_discount"),
     )
-    events = db.distinct("payment_feed").groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("payment_events"),
-        F.min(F.when(F.col("payment_status") == "Paid", F.col("changed_at"))).alias("paid_at"),
-        F.max(F.struct("changed_at", "payment_event_id", "payment_method")).alias("_latest"),
+    events = (
+        db["payment_feed"].filter(F.col("payment_status") == "Paid").groupBy("order_id").agg(F.min("changed_at").alias("paid_at"))
     )
     customers = db.distinct("customer_feed", "customer_id", "customer_type")
     orders = db.distinct("sales_orders")
@@ -61,11 +62,8 @@ def order_features(db: Tables) -> DataFrame:
             F.coalesce(lead, F.lit(0)).cast("double").alias("lead_days"),
             F.coalesce(F.month("order_date"), F.lit(0)).cast("double").alias("month"),
             (F.col("customer_type") == "Company").cast("double").alias("is_company"),
-            F.coalesce("payment_events", F.lit(0)).cast("double").alias("payment_events"),
-            F.col("paid_at").isNotNull().cast("double").alias("is_paid"),
-            (F.col("_latest.payment_method") == "Cash on delivery").cast("double").alias("cash_on_delivery"),
         )
-        .fillna(0.0, ["is_company", "cash_on_delivery"])
+        .fillna(0.0, ["is_company"])
     )
 
 
@@ -95,9 +93,6 @@ CANCEL_FEATURES = [
     "lead_days",
     "month",
     "is_company",
-    "payment_events",
-    "is_paid",
-    "cash_on_delivery",
     "customer_cancel_rate",
 ]
 
@@ -135,6 +130,8 @@ def cancellation_risk(db: Tables) -> DataFrame:
     )
 
 
+#: Days; payments booked before or with the order count as this long.
+SHORTEST_DELAY = 1 / 24
 DELAY_FEATURES = [
     "lines",
     "units",
@@ -143,38 +140,50 @@ DELAY_FEATURES = [
     "lead_days",
     "month",
     "is_company",
-    "payment_events",
-    "cash_on_delivery",
     "customer_mean_delay",
 ]
 
 
-def payment_delay_training_set(db: Tables) -> DataFrame:
-    """Order features with ``delay_days`` (order to first 'Paid' event) and the customer's other-order mean delay."""
-    features = order_features(db).withColumn(
-        "delay_days",
-        seconds_between("order_date", "paid_at") / 86_400,
+def payment_delay_training_set(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Order features with ``days`` and ``paid`` of every dated order that is paid or still to be paid.
+
+    ``days`` runs from the order to its first 'Paid' event; for an unpaid order it is the age
+    reached so far, so that late payers count as late and not as missing.
+    """
+    features = order_features(db).filter(
+        F.col("order_date").isNotNull()
+        & (F.col("paid_at").isNotNull() | F.col("status").isNull() | (F.col("status") != "Cancelled"))
     )
-    return _leave_one_out(features, "delay_days", "customer_mean_delay")
+    features = (
+        features.withColumn("_until", F.coalesce("paid_at", F.lit(as_of).cast("timestamp_ntz")))
+        .withColumn("days", F.greatest(seconds_between("order_date", "_until") / 86_400, F.lit(SHORTEST_DELAY)))
+        .withColumn("paid", F.col("paid_at").isNotNull().cast("double"))
+        .withColumn("_delay", F.when(F.col("paid_at").isNotNull(), F.col("days")))
+    )
+    return _leave_one_out(features, "_delay", "customer_mean_delay").drop("_until", "_delay")
 
 
 def payment_delay_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features", handleInvalid="keep"),
-            RandomForestRegressor(featuresCol="features", labelCol="delay_days", numTrees=40, maxDepth=6, seed=SEED),
+            AFTSurvivalRegression(featuresCol="features", labelCol="days", censorCol="paid", maxIter=60),
         ]
     )
 
 
-def payment_delay_model(db: Tables) -> DataFrame:
-    """Predicted days until payment for every unpaid, not cancelled order, learned from paid orders."""
+def payment_delay_model(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Predicted days from order to payment for every unpaid, not cancelled order.
+
+    The figure is the median of the fitted Weibull distribution among orders that were still
+    unpaid at this order's age, so it is never below that age.
+    """
     shared_dir(db.spark)
-    data = payment_delay_training_set(db).checkpoint()
-    model = payment_delay_pipeline().fit(data.filter(F.col("delay_days").isNotNull()))
-    unpaid = data.filter(
-        F.col("paid_at").isNull() & F.col("order_date").isNotNull() & (F.col("status").isNull() | (F.col("status") != "Cancelled"))
-    )
-    return model.transform(unpaid).select(
-        "order_id", "customer_id", "status", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days")
+    data = payment_delay_training_set(db, as_of).checkpoint()
+    model = payment_delay_pipeline().fit(data)
+    shape = 1 / model.stages[-1].scale
+    waited = F.pow(F.col("days") / F.col("prediction"), F.lit(shape))
+    total = F.col("prediction") * F.pow(waited + math.log(2), F.lit(1 / shape))
+    return model.transform(data.filter("paid = 0")).select(
+        "order_id", "customer_id", "status", F.col("days").alias("age_days"), F.greatest("days", total).alias("predicted_days")
     )

@@ -5,7 +5,6 @@ from collections import defaultdict
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
 from shopfloor.functions.components import smallest_in_component
@@ -104,35 +103,37 @@ def test_customer_groups_match_union_find(spark, data_dir, scale):
     assert got == _union_find_groups(root)
 
 
-def test_cancellation_model_beats_chance_on_held_out_orders(spark, data_dir):
-    db = Tables(spark, str(data_dir / "sf0.01"))
-    data = models.cancellation_training_set(db).filter(F.col("label").isNotNull())
-    train, test = data.randomSplit([0.8, 0.2], seed=11)
-    model = models.cancellation_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
-    assert auc >= 0.5
-
-
-def test_payment_delay_model_beats_the_mean_on_held_out_orders(spark, data_dir):
-    db = Tables(spark, str(data_dir / "sf0.01"))
-    data = models.payment_delay_training_set(db).filter(F.col("delay_days").isNotNull())
-    train, test = data.randomSplit([0.8, 0.2], seed=11)
-    model = models.payment_delay_pipeline().fit(train)
-    mean = train.agg(F.avg("delay_days")).first()[0]
-    evaluator = RegressionEvaluator(labelCol="delay_days", predictionCol="prediction", metricName="rmse")
-    model_rmse = evaluator.evaluate(model.transform(test))
-    baseline_rmse = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
-    assert model_rmse <= baseline_rmse * 1.02
-
-
-def test_open_orders_are_scored(spark, data_dir):
+def test_cancellation_risk_is_near_the_real_rate(spark, data_dir):
+    """Open orders look like closed ones at the time of ordering, so their mean risk is that of closed ones."""
     root = str(data_dir / "sf0.01")
+    closed = models.cancellation_training_set(Tables(spark, root)).agg(F.avg("label")).first()[0]
     risk = jobs.cancellation_risk(spark, root)
-    statuses = {r.status for r in risk.select("status").distinct().collect()}
-    assert statuses <= {"Pending", "In Production"}
+    assert {r.status for r in risk.select("status").distinct().collect()} <= {"Pending", "In Production"}
     assert risk.filter("cancel_probability < 0 OR cancel_probability > 1").isEmpty()
-    delays = jobs.payment_delay_model(spark, root)
-    assert delays.filter("predicted_days < 0").isEmpty()
+    assert abs(risk.agg(F.avg("cancel_probability")).first()[0] - closed) < 0.02
+
+
+def test_predicted_payment_is_never_in_the_past(spark, data_dir):
+    delays = jobs.payment_delay_model(spark, str(data_dir / "sf0.01"))
+    assert not delays.isEmpty()
+    assert delays.filter("predicted_days is null or isnan(predicted_days) or predicted_days < age_days").isEmpty()
+
+
+def test_payment_delay_model_tells_slow_payers(spark):
+    """Made-up orders: companies pay after about 40 days, others after about 4; a seventh is still unpaid."""
+    rows = []
+    for i in range(600):
+        company, days = float(i % 2), (40.0 if i % 2 else 4.0) * (0.6 + (i * 7 % 11) / 12)
+        rows.append((i, company, days / 2 if i % 7 < 1 else days, 0.0 if i % 7 < 1 else 1.0))
+    data = spark.createDataFrame(rows, "order_id long, is_company double, days double, paid double")
+    for name in models.DELAY_FEATURES:
+        if name != "is_company":
+            data = data.withColumn(name, F.lit(0.0))
+    train, test = data.filter("order_id % 5 > 0"), data.filter("order_id % 5 = 0 and paid = 1")
+    scored = models.payment_delay_pipeline().fit(train).transform(test)
+    mean = train.agg(F.avg("days")).first()[0]
+    error = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("days"))), F.avg(F.abs(F.col("days") - mean))).first()
+    assert error[0] < error[1] / 2
 
 
 def test_a_long_chain_is_one_group(spark):
