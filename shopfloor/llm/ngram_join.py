@@ -1,16 +1,18 @@
 """Groups of near-duplicate documents by an exact join on the Jaccard similarity of word n-grams.
 
-Two texts whose shingle sets are at least ``threshold`` similar share several of the first
-shingles of either set, whatever fixed order shingles are taken in; rare ones go first
-here, so that a passage found all over the corpus hardly ever decides what is compared.
+Similar sets differ in few shingles.  Dealt by their hashes into more parts than shingles
+can differ, such sets have some part entirely in common, so each filled part makes one
+mark, and only documents that share marks need a closer look.  A mark stands for several
+shingles from all over the text: unlike single shingles or passages, it hardly ever
+occurs in two documents by chance, however large the corpus is.
 
 Documents with equal sets form one class with one representative.  Representatives that
-share a leading shingle are partitioned into groups of similar documents.  A token-group
-matrix, one row for each leading shingle and group it occurs in, sends each document as a
-query to the groups that it may have a partner in.  There it is first held against the
-union of all the group's shingles, which bounds its overlap with any member; only a group
-that passes is opened, and its members compared exactly.  What leaves a group is at most
-one link for each query and set of members already linked, never all pairs.
+share a mark are partitioned into groups of similar documents.  A token-group matrix, one
+row for each mark and group it occurs in, sends each document as a query to the groups
+that it may have a partner in.  There it is first held against the union of all the
+group's shingles, which bounds its overlap with any member; only a group that passes is
+opened, and its members compared exactly.  What leaves a group is at most one link for
+each query and set of members already linked, never all pairs.
 """
 
 from __future__ import annotations
@@ -23,18 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.components import smallest_in_component
-from shopfloor.llm.bit_table import bit_of, bit_table, may_hold
+from shopfloor.llm.bit_table import BITS_LOG2, bit_of, bit_table, may_hold
 from shopfloor.llm.words import mix, shingles, split_words
 from shopfloor.session import shared_dir
 
-#: Shingles known to be frequent; they only settle the order, so the bound costs no links.
-FREQUENT = 1 << 20
-#: Occurrences within one batch of documents that make a shingle worth counting.
-SEEN = 4
-#: Leading shingles that similar sets have in common: taking so many more than the first
-#: that must be shared keeps chance meetings from being compared.  At least so many, and
-#: one for every so many shingles of the set.
-SHARED, SHARE = 6, 25
+#: First set size of each band.  Sets are dealt into as many parts as the largest of their band
+#: needs; those that may have a partner in a higher band are dealt for that one too.
+BANDS = [1]
+while BANDS[-1] < 1 << 31:
+    BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 5 // 4))
+#: Ways of dealing that are tried until a set fills enough parts.
+DEALS = 4
 #: Members of one group; the members of a larger one are dealt out over several.
 GROUP = 256
 VISIT = ["group", "part", "doc_id", "member"]
@@ -46,108 +47,101 @@ def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield shingles(words.hashes[words.bounds[i] : words.bounds[i + 1]], size)
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of the most frequent shingles, from the least to the most frequent."""
+def marks(found: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the filled parts of a set, and how many of them any set that is ``percent`` similar shares.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.zeros(0, np.uint64), *_shingle_sets(batch.column(0), size)]
-            found, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times >= SEEN
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
-
-    rows = (
-        docs.select("text")
-        .mapInArrow(count, "shingle long, times long")
-        .groupBy("shingle")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "shingle")
-        .limit(FREQUENT)
-        .toArrow()
-    )
-    order = np.lexsort((rows["shingle"].to_numpy(), rows["times"].to_numpy()))
-    return rows["shingle"].to_numpy()[order].view(np.uint64)
-
-
-def least_overlap(n: int, percent: int) -> int:
-    """Shingles that a set of n must share with any set that is ``percent`` similar."""
-    return -(-n * percent // 100)
+    ``found`` has the set's sorted distinct hashes.  Equal sets are not looked for.  If two
+    similar sets share no filled part, the parts that they share are all empty, so both
+    fill too few and both are dealt anew; the last time, empty parts make marks as well.
+    """
+    out, least = [np.zeros(0, np.uint64)], len(found)
+    first, last = np.searchsorted(BANDS, [len(found), len(found) * 100 // percent], "right") if len(found) else (0, -1)
+    for band in range(first, last + 1):
+        differ = 2 * (BANDS[band] - 1) * (100 - percent) // (100 + percent)
+        if not differ:
+            continue
+        parts = differ + 1 + differ // 10
+        for deal in range(DEALS):
+            hashes = np.sort(mix(found + np.uint64(deal))) if deal else found
+            part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            salt = np.uint64((band * DEALS + deal) << 32)
+            out.append(mix(np.add.reduceat(hashes, starts) ^ mix(part[starts] + salt)))
+            if len(starts) > differ:
+                break
+        else:
+            out.append(mix(mix(np.setdiff1d(np.arange(parts, dtype=np.uint64), part) + salt)))
+        least = min(least, 1 if deal else len(starts) - differ)
+    return np.concatenate(out), least
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, leading): the set's size, a 128-bit digest and its leading shingles."""
-    frequent = frequent_shingles(docs, size)
-    by_hash = np.argsort(frequent)
-    sorted_hashes, ranks = frequent[by_hash], by_hash.astype(np.int64) + 1
+    """(doc_id, n_shingles, digest, least, marks): the set's size, a 128-bit digest, and its ``marks``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, leading = [], [], []
+            counts, digests, least, marked = [], [], [], [np.zeros(0, np.uint64)]
             for found in _shingle_sets(batch.column(1), size):
-                n = len(found)
-                counts.append(n)
-                digests.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if n else None)
-                first = n - least_overlap(n, percent) + max(SHARED, n // SHARE) if n else 0
-                if len(sorted_hashes) and n:
-                    at = np.minimum(np.searchsorted(sorted_hashes, found), len(sorted_hashes) - 1)
-                    rank = np.where(sorted_hashes[at] == found, ranks[at], 0)
-                    found = found[np.argsort(rank, kind="stable")]
-                leading.append(found[:first].view(np.int64))
-            ends = np.cumsum([0, *map(len, leading)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(leading) if leading else np.zeros(0, np.int64)))
+                counts.append(len(found))
+                digests.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if len(found) else None)
+                own, shared = marks(found, percent)
+                marked.append(own)
+                least.append(shared)
+            ends = np.cumsum([*map(len, marked)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marked).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), lists],
-                ["doc_id", "n_shingles", "digest", "leading"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(least, pa.int32()), lists],
+                ["doc_id", "n_shingles", "digest", "least", "marks"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, leading array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, least int, marks array<long>")
 
 
-def _shared_leading(signed: DataFrame) -> DataFrame:
-    """One row per distinct set, with the document of smallest id, without most leading shingles that occur once."""
-    bits = signed.select(F.explode("leading").alias("shingle")).select(bit_of(F.col("shingle")).alias("bit"))
-    repeated = bit_table(bits.groupBy("bit").agg(F.count(F.lit(1)).alias("times")).filter("times > 1"))
+def _shared_marks(signed: DataFrame) -> DataFrame:
+    """(doc_id, least, mark) of the document with the smallest id of each distinct set, without most marks that occur once."""
+    halves = signed.select(F.explode("marks").alias("mark")).select(F.shiftright("mark", 32).cast("int").alias("half"))
+    repeated = halves.groupBy("half").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    table = bit_table(repeated.select(F.shiftrightunsigned("half", 32 - BITS_LOG2).alias("bit")))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("leading")
+            lists = batch.column("marks")
             values = lists.flatten()
-            kept = may_hold(repeated, values.to_numpy())
+            kept = may_hold(table, values.to_numpy())
             ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))]
             shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], shared], batch.schema.names)
 
-    thinned = signed.select("doc_id", "n_shingles", "digest", "leading").mapInArrow(thin, signed.schema)
-    first = F.min_by(F.struct("doc_id", "n_shingles", "leading"), "doc_id").alias("first")
-    return thinned.groupBy("digest").agg(first).select("first.*")
+    columns = signed.select("doc_id", "digest", "least", "marks")
+    thinned = columns.mapInArrow(thin, columns.schema).filter(F.size("marks") >= F.col("least"))
+    first = F.min_by(F.struct("doc_id", "least", "marks"), "doc_id").alias("first")
+    return thinned.groupBy("digest").agg(first).select("first.doc_id", "first.least", F.explode("first.marks").alias("mark"))
 
 
-def _groups(leading: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Members (group, part, doc_id) and queries (group, part, doc_id) from rows (doc_id, n_shingles, shingle).
+def _groups(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (group, part, doc_id) and queries (group, part, doc_id) from rows (doc_id, least, mark).
 
-    A document's group is its leading shingle with the most documents, so that near copies
-    meet; a shingle that no other document leads with matters to nobody.  A document is a
-    query to a group if enough of its leading shingles are also those of other members.
+    A document's group is its mark with the most documents, so that near copies meet; a
+    mark that no other document has matters to nobody.  A document is a query to a group
+    if other members have enough of its marks.
     """
-    shared = leading.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    leading = leading.join(shared, "shingle").checkpoint()
-    hub = F.max(F.struct("docs", "shingle"))
-    members = leading.groupBy("doc_id").agg(F.max(F.struct("docs", "shingle")).alias("hub")).select(
+    shared = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
+    marked = marked.join(shared, "mark").checkpoint()
+    members = marked.groupBy("doc_id").agg(F.max(F.struct("docs", "mark")).alias("hub")).select(
         "doc_id",
-        F.col("hub.shingle").alias("group"),
+        F.col("hub.mark").alias("group"),
         F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("hub.docs") / GROUP)).cast("int").alias("part"),
     )
-    owned = leading.join(members, "doc_id")
-    matrix = owned.groupBy("shingle", "group", "part").agg(F.count(F.lit(1)).alias("owners"))
-    asked = owned.select("shingle", "doc_id", "n_shingles", F.struct("group", "part").alias("own"))
+    owned = marked.join(members, "doc_id")
+    matrix = owned.groupBy("mark", "group", "part").agg(F.count(F.lit(1)).alias("owners"))
+    asked = owned.select("mark", "doc_id", "least", F.struct("group", "part").alias("own"))
     of_others = (F.col("owners") > 1) | (F.col("own") != F.struct("group", "part"))
-    overlap = F.ceil(F.col("n") * percent / 100)  # also the size of the smallest set that can be similar
     queries = (
-        asked.join(matrix, "shingle")
+        asked.join(matrix, "mark")
         .filter(of_others)
         .groupBy("group", "part", "doc_id")
-        .agg(F.count(F.lit(1)).alias("found"), F.max("n_shingles").alias("n"))
-        .filter(F.col("found") >= F.least(overlap, F.greatest(F.lit(SHARED), F.floor(overlap / SHARE))))
+        .agg(F.count(F.lit(1)).alias("found"), F.max("least").alias("least"))
+        .filter("found >= least")
         .select("group", "part", "doc_id")
     )
     return members, queries
@@ -190,8 +184,7 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = signatures(docs, size, percent).checkpoint()
     filled = signed.filter("digest is not null and doc_id is not null")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    leading = _shared_leading(filled).select("doc_id", "n_shingles", F.explode("leading").alias("shingle"))
-    members, queries = _groups(leading, percent)
+    members, queries = _groups(_shared_marks(filled))
     queries = queries.checkpoint()
     opened = members.join(queries.select("group", "part").distinct(), ["group", "part"], "left_semi")
     visits = (

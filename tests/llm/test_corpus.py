@@ -116,6 +116,21 @@ def test_similar_classes_match_all_pairs(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_enough_marks(percent):
+    pick = np.random.default_rng(percent)
+    for size in [*range(2, 40), *range(40, 1500, 23)]:
+        pool = pick.integers(0, 1 << 64, 2 * size, dtype=np.uint64)
+        spare = size * (100 - percent) // (100 + percent)  # replacing so many keeps the sets similar
+        for gone, added in ((spare, spare), (size * (100 - percent) // 100, 0)):
+            one, other = np.unique(pool[:size]), np.unique(pool[gone : size + added])
+            both = len(np.intersect1d(one, other))
+            assert 100 * both >= percent * (len(one) + len(other) - both)
+            if both < max(len(one), len(other)):
+                (a, least_a), (b, least_b) = ngram_join.marks(one, percent), ngram_join.marks(other, percent)
+                assert len(np.intersect1d(a, b)) >= max(least_a, least_b) > 0
+
+
 def test_near_copies_go_and_odd_rows_stay(docs, empty):
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns
