@@ -1,17 +1,15 @@
-"""Language-model scores by logistic context mixing.
-
-Words are spelled bit by bit.  For each bit several predictors, each a table of counts
-hashed by another context (the last one to five bytes of the word, with or without the
-document's class), give a probability; the mixer adds their log-odds with weights that a
-gate selects, learned online by gradient steps, and a last table corrects the mixture by
-how often such predictions came true.  A word seen in training is also predicted by its own
-counts, in its class and overall; the share of words still new at the end of training
-settles how much of the probability goes to spelling.
-
-A document's class is the marker word (one of the corpus's most frequent words) that it
-uses most.  Naming the class costs log2(classes + 1) bits, so that scores remain log-probabilities
-of the whole text.  Everything is learned from counts over all training texts; each
-distinct word of a class is scored once, however often it occurs.
+"""Language-model scores by logistic context mixing over running text.
+
+A text is read as its words in order and one end.  Each is written as a few bytes: a frequent word
+as a code of one to three bytes, any other as a mark and its letters.  These bytes are
+predicted bit by bit.  Several predictors, each a table of counts hashed by another context
+(nothing but the bytes before it in the word, the word before, the two words before, ...),
+give log-odds; a mixer adds them with weights learned online by gradient steps, and a last
+table corrects the mixture by how often such predictions came true.
+
+Tables, weights and corrections are learned from every word of every training text.  While the
+weights are learned, each bit is predicted from the counts of all others, without itself, so that
+contexts seen once don't look certain.
 """
 
 from __future__ import annotations
@@ -24,176 +22,243 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.words import Words, cut_out, fold_case, mix, split_words, text_buffer
+from shopfloor.llm.words import Words, fold_case, mix, split_words
 from shopfloor.session import shared_dir
 
-MARKERS = 15
-#: Slots of a predictor's table, and words whose scores travel to every task; the others are joined.
-SLOTS_LOG2, FREQUENT = 18, 1 << 19
-#: (bytes of history, whether the class counts) for each predictor.
-CONTEXTS = ((1, True), (2, True), (3, True), (3, False), (5, False))
-GATES, STEPS, RATE = 4, 33, 0.02
-#: Words of training counts that one class's counts are smoothed with.
-SMOOTHING = 1000.0
-#: Hash and spelling of the end of a text, a token of its own.
+#: Slots of a predictor's table, and words whose counts travel to every task; the others are joined.
+SLOTS_LOG2, FREQUENT = 22, 1 << 19
+#: Words with a code of one byte, and of one or two; others have three.  The end of a text is the first.
+SHORT, MEDIUM = 127, 127 + 112 * 256
+#: Words that occur less often in training are spelled, which teaches how new words are spelled.
+LEAST = 3
+#: Words that hint at a text's language and subject: the latest of them is a context.
+HINTS = 100
+#: Letters of history that each predictor sees inside a word that is spelled.
+LETTERS = (3, 5, 2, 4, 1)
+#: Bytes that are predicted between two steps of the weights, and the length of these steps.
+BLOCK, RATE = 1 << 14, 0.3
+#: Weights are chosen by the kind of byte (first of a word, rest of a code, letter) and the bit.
+KINDS, STEPS = 3, 33
+#: Log-odds in tables are whole multiples of 1 / SCALE.
+SCALE = 10
+#: Counts that travel as one row when tables are added up.
+CHUNK = 1 << 11
+#: Hash of the end of a text, a token of its own.
 END = 0
 
 
-def marker_words(training: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words."""
+def word_counts(docs: DataFrame, training: Column) -> DataFrame:
+    """(hash, total): training occurrences of each word of all texts, and of their ends; 0 for unseen words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            learn = batch.column(1).to_numpy(zero_copy_only=False)
+            found = [(np.array([END], np.uint64), np.array([learn.sum()], np.int64))]
             for words in split_words(batch.column(0)):
-                found, times = np.unique(words.hashes, return_counts=True)
-                top = np.argsort(-times, kind="stable")[: 8 * MARKERS]
-                yield pa.RecordBatch.from_arrays([pa.array(found[top].view(np.int64)), pa.array(times[top])], ["hash", "times"])
+                own = np.repeat(learn[words.first : words.last], words.counts())
+                distinct, place = np.unique(words.hashes, return_inverse=True)
+                found.append((distinct, np.bincount(place, own, len(distinct)).astype(np.int64)))
+            hashes, times = (np.concatenate(x) for x in zip(*found))
+            distinct, place = np.unique(hashes, return_inverse=True)
+            times = np.bincount(place, times, len(distinct)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], ["hash", "n"])
 
-    top = training.select("text").mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-    return np.sort(np.array([r.hash for r in top.orderBy(F.desc("times"), "hash").limit(MARKERS).collect()], np.int64).view(np.uint64))
+    learn = F.coalesce(training, F.lit(False)).alias("learn")
+    return docs.select("text", learn).mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("total"))
 
 
-def _classes(words: Words, markers: np.ndarray) -> np.ndarray:
-    """Each document's class: 1 + the place of its most used marker, or 0 without any."""
-    n = words.last - words.first
-    if not len(markers) or not len(words.hashes):
-        return np.zeros(n, np.int64)
-    at = np.minimum(np.searchsorted(markers, words.hashes), len(markers) - 1)
-    hit = markers[at] == words.hashes
-    uses = np.bincount(words.docs()[hit] * len(markers) + at[hit], minlength=n * len(markers)).reshape(n, -1)
-    return np.where(uses.max(1) > 0, uses.argmax(1) + 1, 0)
+@dataclass(frozen=True)
+class Codes:
+    """Sorted hashes of the words that have a code, and their ranks by frequency."""
 
+    hashes: np.ndarray
+    ranks: np.ndarray
 
-def word_counts(docs: DataFrame, training: Column, markers: np.ndarray) -> DataFrame:
-    """(class, hash, word, n, total): training occurrences of each word in its class and overall; also unseen words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            learn = batch.column(1).to_numpy(zero_copy_only=False)
-            ends = np.zeros(MARKERS + 1, np.int64)
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), pa.array([], pa.binary()), np.zeros(0, np.int64))]
-            for words in split_words(batch.column(0)):
-                kind, own = _classes(words, markers), learn[words.first : words.last]
-                of_word = np.repeat(kind, words.counts()).astype(np.uint64)
-                _, first, place = np.unique(mix(words.hashes + of_word), return_index=True, return_inverse=True)
-                times = np.bincount(place, np.repeat(own, words.counts()), len(first)).astype(np.int64)
-                spelled = cut_out(fold_case(words.data), words.starts[first], words.ends[first])
-                found.append((of_word[first], words.hashes[first], spelled, times))
-                ends += np.bincount(kind, own, MARKERS + 1).astype(np.int64)
-            kinds, hashes, times = (np.concatenate([x[i] for x in found]) for i in (0, 1, 3))
-            _, first, place = np.unique(mix(hashes + kinds), return_index=True, return_inverse=True)
-            spelled = pa.concat_arrays([x[2] for x in found]).take(pa.array(first))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([np.arange(MARKERS + 1), kinds[first].view(np.int64)])),
-                    pa.array(np.concatenate([np.full(MARKERS + 1, END), hashes[first].view(np.int64)])),
-                    pa.concat_arrays([pa.array([b""] * (MARKERS + 1)), spelled]),
-                    pa.array(np.concatenate([ends, np.bincount(place, times, len(first)).astype(np.int64)])),
-                ],
-                ["class", "hash", "word", "n"],
-            )
-
-    counted = docs.select("text", training.alias("learn")).mapInArrow(count, "class long, hash long, word binary, n long")
-    by_class = counted.repartition("hash").groupBy("class", "hash", "word").agg(F.sum("n").alias("n"))
-    totals = by_class.groupBy("hash").agg(F.sum("n").alias("total"))
-    return by_class.join(totals, "hash").select("class", "hash", "word", "n", "total")
+def choose_codes(hashes: np.ndarray) -> Codes:
+    """Codes for the end of a text and the first of ``hashes``, which come by falling frequency."""
+    coded = np.append(np.uint64(END), hashes[hashes != END])
+    order = np.argsort(coded)
+    return Codes(coded[order], order)
+
+
+@dataclass(frozen=True)
+class Symbols:
+    """The bytes that stand for the words of some texts: value, text and kind of each, and a context hash by predictor."""
+
+    data: np.ndarray
+    docs: np.ndarray
+    kinds: np.ndarray
+    contexts: np.ndarray
+
+    def blocks(self) -> Iterator[tuple[int, np.ndarray]]:
+        """(kind, places) of all bytes, a block at a time."""
+        for kind in range(KINDS):
+            places = np.flatnonzero(self.kinds == kind)
+            for i in range(0, len(places), BLOCK):
+                yield kind, places[i : i + BLOCK]
+
+
+def _contexts(hashes: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+    """What precedes each word, by predictor; nothing reaches back over the end of a text, whose hash is 0."""
+    none = np.zeros(1, np.uint64)
+    last = np.append(none, hashes[:-1])
+    second = np.where(last == END, none, np.append(none, last[:-1]))
+    hints = (ranks >= 0) & (ranks <= HINTS)
+    latest = np.append(none, hashes)[np.maximum.accumulate(np.where(hints, np.arange(len(hashes)) + 1, 0))]
+    latest = np.where(last == END, none, np.append(np.zeros(2, np.uint64), latest)[: len(hashes)])
+    return [np.zeros(len(hashes), np.uint64), last, mix(last + np.uint64(1)) + second, latest, second]
+
+
+def to_symbols(words: Words, codes: Codes) -> Symbols:
+    counts = words.counts() + 1
+    n = int(counts.sum())
+    word = np.ones(n, bool)
+    word[np.cumsum(counts) - 1] = False
+    hashes, starts, letters = np.full(n, END, np.uint64), np.zeros(n, np.int64), np.zeros(n, np.int64)
+    hashes[word], starts[word], letters[word] = words.hashes, words.starts, words.ends - words.starts
+    at = np.minimum(np.searchsorted(codes.hashes, hashes), len(codes.hashes) - 1)
+    ranks = np.where(codes.hashes[at] == hashes, codes.ranks[at], -1)
+    spelled, medium, long = ranks < 0, (ranks >= SHORT) & (ranks < MEDIUM), ranks >= MEDIUM
+    sizes = np.where(spelled, letters + 2, 1 + medium + 2 * long)
+    first = np.cumsum(sizes) - sizes
+    data = np.full(int(sizes.sum()), 32, np.uint8)  # a space ends a spelled word
+    data[first] = np.where(long, 240 + ((ranks - MEDIUM) >> 16), np.where(medium, 128 + ((ranks - SHORT) >> 8), ranks + 1))
+    data[first[medium] + 1] = (ranks[medium] - SHORT) & 255
+    data[first[long] + 1], data[first[long] + 2] = (ranks[long] - MEDIUM) >> 8 & 255, (ranks[long] - MEDIUM) & 255
+    letters = letters[spelled]
+    inside = np.arange(letters.sum()) - np.repeat(np.cumsum(letters) - letters, letters)
+    data[np.repeat(first[spelled] + 1, letters) + inside] = fold_case(words.data[np.repeat(starts[spelled], letters) + inside])
+
+    owner = np.repeat(np.arange(n), sizes)
+    place = np.arange(len(data)) - first[owner]
+    kinds = np.where(place == 0, 0, np.where(spelled[owner], 2, 1)).astype(np.uint8)
+    past = np.ndarray(len(data), "<u8", np.append(np.zeros(8, np.uint8), data).tobytes(), strides=(1,))
+    contexts = np.empty((len(LETTERS), len(data)), np.uint64)
+    for k, (reach, before) in enumerate(zip(LETTERS, _contexts(hashes, ranks))):
+        seen = np.where(kinds == 2, np.minimum(place, reach), np.minimum(place, 2)).astype(np.uint64)
+        history = np.where(place > 0, past >> ((np.uint64(8) - seen) * np.uint64(8) & np.uint64(63)), np.uint64(0))
+        before = before[owner]
+        if k != 3:
+            before[kinds == 2] = 0  # letters follow from letters, and from the hint
+        contexts[k] = mix(before + mix(history * np.uint64(KINDS) + kinds))
+    return Symbols(data, np.repeat(np.repeat(np.arange(len(counts)), counts), sizes), kinds, contexts)
+
+
+def _bits(symbols: Symbols, places: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(bit number, slots by predictor, bits) for the 8 bits of some bytes; four bits share a line of 16 slots."""
+    data, contexts = symbols.data[places].astype(np.int64), symbols.contexts[:, places]
+    table = np.arange(len(LETTERS))[:, None] << SLOTS_LOG2
+    for half, value in enumerate((data >> 4, data & 15)):
+        if half:
+            contexts = (contexts ^ (data >> 4).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        lines = ((contexts >> np.uint64(68 - SLOTS_LOG2)).astype(np.int64) << 4) + table
+        node = np.ones(len(data), np.int64)
+        for i in range(4):
+            bits = (value >> (3 - i)) & 1
+            yield 4 * half + i, lines + node, bits
+            node = 2 * node + bits
+
+
+def _step(mixed: np.ndarray) -> np.ndarray:
+    return np.rint((mixed + 12) * ((STEPS - 1) / 24)).astype(np.int64)
 
 
 @dataclass(frozen=True)
-class Speller:
-    """Log-odds by predictor and slot, mixing weights by gate, and the final correction by gate and step."""
+class Model:
+    """Log-odds by predictor and slot, mixing weights by kind and bit, and the final correction by kind, bit and step."""
 
     odds: np.ndarray
     weights: np.ndarray
     correction: np.ndarray
 
 
-def _slots(words: pa.Array, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: (slots by predictor, bits, gates, owner words), over all bytes and word ends."""
-    data, offsets = text_buffer(words)
-    sizes = np.diff(offsets) + 1
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    at = np.arange(len(owner)) - starts[owner]
-    flat = np.full(len(owner), 32, np.uint8)
-    flat[at < sizes[owner] - 1] = data
-    history, hashes = np.zeros(len(flat), np.uint64), {}
-    for back in range(1, max(k for k, _ in CONTEXTS) + 1):
-        past = np.zeros(len(flat), np.uint64)
-        past[back:] = flat[:-back]
-        history = mix(history * np.uint64(257) + np.where(at >= back, past, np.uint64(0)) + np.uint64(1))
-        hashes[back] = history
-    kind = kinds[owner].astype(np.uint64) + np.uint64(1)
-    keys = [mix(hashes[k] + np.uint64(i) + (kind << np.uint64(8) if by else np.uint64(0))) for i, (k, by) in enumerate(CONTEXTS)]
-    gates, node = np.minimum(at, GATES - 1), np.ones(len(flat), np.uint64)
-    for bit in range(7, -1, -1):
-        bits = (flat >> np.uint8(bit)) & np.uint8(1)
-        yield np.stack([(mix(k + node) >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64) for k in keys]), bits, gates, owner
-        node = node * np.uint64(2) + bits
-
-
-def _mixed(odds: np.ndarray, weights: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    return np.clip(np.einsum("kn,nk->n", odds, weights[gates]), -12, 12)
-
+def _odds(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(SCALE * np.log((ones + 0.4) / (zeros + 0.4))), -127, 127).astype(np.int8)
 
-def _step(mixed: np.ndarray) -> np.ndarray:
-    return np.rint((mixed + 12) * ((STEPS - 1) / 24)).astype(np.int64)
 
+def _tables(texts: DataFrame, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of each slot, and (slot, bit) log-odds without one occurrence of that bit."""
+    slots = len(LETTERS) << SLOTS_LOG2
 
-def learn_speller(counts: DataFrame) -> Speller:
-    """Learns to spell from every distinct training word of every class, each counted once."""
-    words = counts.filter("n > 0").select("word", "class")
-    size = 1 << SLOTS_LOG2
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(2 * slots, np.int32)
+        for batch in batches:
+            for words in split_words(batch.column(0)):
+                symbols = to_symbols(words, codes)
+                for _, places in symbols.blocks():
+                    for _, at, bits in _bits(symbols, places):
+                        np.add.at(seen, (2 * at + bits).ravel(), np.int32(1))  # a plain 1 takes a slow path
+        chunks = seen.reshape(-1, CHUNK)
+        used = np.flatnonzero(chunks.any(1))
+        for i in range(0, len(used), 1 << 10):
+            part = used[i : i + (1 << 10)]
+            planes = chunks[part].view(np.uint8).reshape(len(part), CHUNK, 4).transpose(0, 2, 1)  # high bytes, mostly 0, pack well together
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([x.tobytes() for x in planes], pa.binary())], ["chunk", "seen"])
 
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(CONTEXTS), 2, size), np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for slots, bits, _, _ in _slots(batch.column(0), batch.column(1).to_numpy()):
-                for k in range(len(CONTEXTS)):
-                    for b in (0, 1):
-                        seen[k, b] += np.bincount(slots[k][bits == b], minlength=size)
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen.ravel()[at])], ["slot", "n"])
-
-    summed = words.mapInArrow(tables, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(len(CONTEXTS) * 2 * size)
-    seen[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    seen = seen.reshape(len(CONTEXTS), 2, size) + 0.4
-    odds = np.log(seen[:, 1] / seen[:, 0]).astype(np.float32)
+            for chunk, seen in zip(batch.column(0).to_pylist(), batch.column(1)):
+                seen = np.frombuffer(seen.as_buffer(), np.uint8).reshape(4, CHUNK).T.copy().view(np.int32).ravel()
+                sums[chunk] = sums[chunk] + seen if chunk in sums else seen.astype(np.int64)
+        for chunk, seen in sums.items():
+            zeros, ones = seen[::2], seen[1::2]
+            others = np.stack([_odds(ones, np.maximum(zeros - 1, 0)), _odds(np.maximum(ones - 1, 0), zeros)], 1)
+            row = [[chunk], [_odds(ones, zeros).tobytes()], [others.tobytes()]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["chunk", "odds", "others"])
+
+    summed = texts.mapInArrow(count, "chunk long, seen binary").repartition("chunk")
+    odds, others = np.zeros(slots, np.int8), np.zeros(2 * slots, np.int8)
+    for row in summed.mapInArrow(add_up, "chunk long, odds binary, others binary").toLocalIterator():
+        odds[row.chunk * CHUNK // 2 :][: CHUNK // 2] = np.frombuffer(row.odds, np.int8)
+        others[row.chunk * CHUNK :][:CHUNK] = np.frombuffer(row.others, np.int8)
+    return odds, others
+
+
+def learn(training: DataFrame, codes: Codes) -> Model:
+    """Learns from the running text of all rows; each core reads one share, so that few tables are added up."""
+    texts = training.select("text").coalesce(training.sparkSession.sparkContext.defaultParallelism)
+    odds, others = _tables(texts, codes)
 
     def mixer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, hits, rows = np.full((GATES, len(CONTEXTS)), 1.0 / len(CONTEXTS)), np.zeros((GATES, STEPS, 2)), 0
+        weights = np.full((KINDS, 8, len(LETTERS)), 0.3, np.float32)
+        hits = np.zeros((KINDS, 8, 2 * STEPS))
         for batch in batches:
-            rows += batch.num_rows
-            for slots, bits, gates, _ in _slots(batch.column(0), batch.column(1).to_numpy()):
-                given = np.take_along_axis(odds, slots, 1)
-                mixed = _mixed(given, weights, gates)
-                np.add.at(hits, (gates, _step(mixed), bits), 1)
-                error = bits - 1 / (1 + np.exp(-mixed))
-                for g in range(GATES):
-                    if (own := gates == g).any():
-                        weights[g] += RATE * 10 * (given[:, own] @ error[own]) / own.sum()
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array([float(rows)]), pa.array([weights.tobytes()]), pa.array([hits.tobytes()])], ["n", "weights", "hits"])
-
-    n, weights, hits = 0.0, np.zeros((GATES, len(CONTEXTS))), np.zeros((GATES, STEPS, 2))
-    for row in words.mapInArrow(mixer, "n double, weights binary, hits binary").toLocalIterator():
-        n += row.n
-        weights += row.n * np.frombuffer(row.weights).reshape(weights.shape)
-        hits += np.frombuffer(row.hits).reshape(hits.shape)
+            for words in split_words(batch.column(0)):
+                symbols = to_symbols(words, codes)
+                for kind, places in symbols.blocks():
+                    for i, at, bits in _bits(symbols, places):
+                        given = others.take(2 * at + bits).astype(np.float32) / np.float32(SCALE)
+                        mixed = np.clip(weights[kind, i] @ given, -12, 12)
+                        hits[kind, i] += np.bincount(2 * _step(mixed) + bits, minlength=2 * STEPS)
+                        error = bits.astype(np.float32) - 1 / (1 + np.exp(-mixed))
+                        weights[kind, i] += RATE * (given @ error) / max(len(places), BLOCK // 16)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([hits.tobytes()])], ["weights", "hits"])
+
+    weights, hits = np.full((KINDS, 8, len(LETTERS)), 0.3e-6), np.zeros((KINDS, 8, STEPS, 2))
+    for row in texts.mapInArrow(mixer, "weights binary, hits binary").toLocalIterator():
+        own = np.frombuffer(row.hits).reshape(hits.shape)
+        weights += np.frombuffer(row.weights, np.float32).reshape(weights.shape) * own.sum((2, 3))[..., None]
+        hits += own
+    weights /= hits.sum((2, 3))[..., None] + 1e-6
     centre = 1 / (1 + np.exp(-np.linspace(-12, 12, STEPS)))
-    true = (hits[:, :, 1] + 20 * centre) / (hits.sum(2) + 20)
-    return Speller(odds, weights / max(n, 1.0), np.log(true / (1 - true)))
+    true = (hits[..., 1] + 20 * centre) / (hits.sum(3) + 20)
+    return Model(odds, (weights / SCALE).astype(np.float32), np.log(true / (1 - true)).astype(np.float32))
 
 
-def spell(words: pa.Array, kinds: np.ndarray, model: Speller) -> np.ndarray:
-    """log10 probability of each word's bytes and its end."""
-    total = np.zeros(len(words))
-    for slots, bits, gates, owner in _slots(words, kinds):
-        mixed = _mixed(np.take_along_axis(model.odds, slots, 1), model.weights, gates)
-        odds = (mixed + model.correction[gates, _step(mixed)]) / 2
-        total -= np.bincount(owner, np.log1p(np.exp(np.where(bits == 1, -odds, odds))), len(words))
-    return total / np.log(10)
+def log_probabilities(words: Words, codes: Codes, model: Model) -> np.ndarray:
+    """log10 probability of each text."""
+    symbols = to_symbols(words, codes)
+    chance = np.empty(len(symbols.data))
+    for kind, places in symbols.blocks():
+        product = np.ones(len(places))
+        for i, at, bits in _bits(symbols, places):
+            mixed = np.clip(model.weights[kind, i] @ model.odds.take(at).astype(np.float32), -12, 12)
+            odds = (mixed + model.correction[kind, i].take(_step(mixed))) / 2
+            product /= 1 + np.exp(np.where(bits == 1, -odds, odds))
+        chance[places] = product
+    return np.bincount(symbols.docs, np.log10(chance), words.last - words.first)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -205,40 +270,26 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts as empty.  Without training texts the model knows no word and spells all.
     """
     shared_dir(docs.sparkSession)
-    markers = marker_words(docs.filter(training))
-    counts = word_counts(docs, training, markers).checkpoint()
-    sums = {r["class"]: r.n for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect()}
-    n = sum(sums.values())
-    once = counts.agg(F.sum((F.col("total") == 1).cast("long")), F.sum(F.when(F.col("total") > 0, F.col("n") / F.col("total")))).first()
-    distinct, new = round(once[1] or 0), ((once[0] or 0) + 1) / (n + 2)
-    in_class = np.array([sums.get(k, 0) for k in range(MARKERS + 1)], float)
-    model = learn_speller(counts)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds, own, total = (batch.column(c).to_numpy() for c in ("class", "n", "total"))
-            known = (own + SMOOTHING * total / max(n, 1)) / (in_class[kinds] + SMOOTHING)
-            score = np.log10((1 - new) * known + new * 10.0 ** np.maximum(spelled := spell(batch.column("word"), kinds, model), -300))
-            score = np.where(total > 0, score, np.log10(new) + spelled)
-            base = np.log10((total + 0.5) / (n + 0.5 * (distinct + 1)))
-            key = mix(batch.column("hash").to_numpy().view(np.uint64) + kinds.astype(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, total, score, base)], ["key", "total", "score", "base"])
-
-    rated = counts.mapInArrow(rate, "key long, total long, score double, base double").checkpoint()
-    top = rated.orderBy(F.desc("total"), "key").limit(FREQUENT).toArrow()
-    order = np.argsort(top["key"].to_numpy())
-    keys, known, score, base = (top[c].to_numpy()[order] for c in ("key", "total", "score", "base"))
-    known = known > 0
+    counts = word_counts(docs, training).checkpoint()
+    n, distinct = (x or 0 for x in counts.agg(F.sum("total"), F.sum((F.col("total") > 0).cast("long"))).first())
+    top = counts.orderBy(F.desc("total"), "hash").limit(FREQUENT).toArrow()
+    keys, totals = top["hash"].to_numpy(), top["total"].to_numpy()
+    codes = choose_codes(keys[totals >= LEAST].view(np.uint64))
+    order = np.argsort(keys)
+    keys, totals = keys[order], totals[order]
+    model = learn(docs.filter(training), codes)
+    rare = np.log10(n + 0.5 * (distinct + 1))
+    base = np.log10(totals + 0.5) - rare
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column("text")):
-                size, kinds = words.last - words.first, _classes(words, markers).astype(np.uint64)
-                found = mix(np.concatenate([words.hashes + np.repeat(kinds, words.counts()), kinds + np.uint64(END)])).view(np.int64)
+                size = words.last - words.first
+                found = np.concatenate([words.hashes, np.full(size, END, np.uint64)]).view(np.int64)
                 owner = np.concatenate([words.docs(), np.arange(size)])
                 at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
                 hit = keys[at] == found
-                sums = [np.bincount(owner[hit], x[at[hit]], size) for x in (known, score, base)]
+                sums = [np.bincount(owner[hit], x[at[hit]], size) for x in (totals > 0, base)]
                 rest = np.flatnonzero(~hit)
                 rest = rest[np.argsort(owner[rest], kind="stable")]
                 ends = np.searchsorted(owner[rest], np.arange(size + 1)).astype(np.int32)
@@ -247,8 +298,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                         batch.column("doc_id").slice(words.first, size),
                         pa.array(words.counts() + 1),
                         pa.array(sums[0].astype(np.int64)),
-                        pa.array(sums[1] - np.log10(MARKERS + 1)),
-                        pa.array(sums[2]),
+                        pa.array(log_probabilities(words, codes, model)),
+                        pa.array(sums[1]),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(found[rest])),
                     ],
                     ["doc_id", "n_tokens", "known", "score", "base", "rest"],
@@ -259,10 +310,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
     parts = summed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rest = (
-        parts.select("row", F.explode("rest").alias("key"))
-        .join(rated, "key")
+        parts.select("row", F.explode("rest").alias("hash"))
+        .join(counts, "hash")
         .groupBy("row")
-        .agg(F.sum((F.col("total") > 0).cast("long")).alias("more_known"), F.sum("score").alias("more"), F.sum("base").alias("more_base"))
+        .agg(F.sum((F.col("total") > 0).cast("long")).alias("more_known"), F.sum(F.log10(F.col("total") + 0.5) - float(rare)).alias("more_base"))
     )
     return parts.join(rest, "row", "left").select(
         "doc_id",
@@ -270,5 +321,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+        "score",
     )

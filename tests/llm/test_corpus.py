@@ -267,6 +267,24 @@ def test_language_model_baseline_and_gain(spark, docs, empty):
     assert context_mixing.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_follows_the_order_of_words(spark):
+    """The texts are made up: each word settles which three may follow it."""
+    names = sentence(11, 400).split()[:90]
+
+    def chain(seed):
+        pick, at, out = random.Random(seed), seed % 90, []
+        for _ in range(60):
+            at = (at * 7 + pick.randrange(3)) % 90
+            out.append(names[at])
+        return out
+
+    rows = [(i, " ".join(chain(i))) for i in range(600)]
+    rows += [(i + 1000, " ".join(random.Random(i).sample(chain(i), 60))) for i in range(500, 600)]
+    scores = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 500).collect()
+    score, base = {r.doc_id: r.score for r in scores}, {r.doc_id: r.base_score for r in scores}
+    assert all(score[i] > score[i + 1000] + 10 and base[i] == pytest.approx(base[i + 1000]) for i in range(500, 600))
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     """The insults are invented words; the label says whether a text has one."""
     rows = []
