@@ -13,6 +13,11 @@ that it may have a partner in.  There it is first held against the union of all
 group's shingles, which bounds its overlap with any member; only a group that passes is
 opened, and its members compared exactly.  What leaves a group is at most one link for
 each query and set of members already linked, never all pairs.
+
+A large group is dealt out over several parts.  All its members are first compared with those of
+one part, which links most near copies; after that, a document only visits parts with
+members that it is not yet linked to.  The queries of a part are dealt into blocks, each with
+a copy of the part's members, so that no task grows with the size of a group.
 """
 
 from __future__ import annotations
@@ -38,7 +43,9 @@ while BANDS[-1] < 1 << 31:
 DEALS = 4
 #: Members of one group; the members of a larger one are dealt out over several.
 GROUP = 256
-VISIT = ["group", "part", "doc_id", "member"]
+#: Queries that are held against one copy of a part's members, on average.
+QUERIES = 1024
+VISIT = ["group", "part", "block", "doc_id", "member"]
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -118,33 +125,52 @@ def _shared_marks(signed: DataFrame) -> DataFrame:
     return thinned.groupBy("digest").agg(first).select("first.doc_id", "first.least", F.explode("first.marks").alias("mark"))
 
 
-def _groups(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members (group, part, doc_id) and queries (group, part, doc_id) from rows (doc_id, least, mark).
+def _members(marked: DataFrame) -> DataFrame:
+    """(doc_id, group, part) from rows (doc_id, mark, docs).
 
-    A document's group is its mark with the most documents, so that near copies meet; a
-    mark that no other document has matters to nobody.  A document is a query to a group
-    if other members have enough of its marks.
+    A document's group is its mark with the most documents, so that near copies meet.
     """
-    shared = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    marked = marked.join(shared, "mark").checkpoint()
-    members = marked.groupBy("doc_id").agg(F.max(F.struct("docs", "mark")).alias("hub")).select(
+    return marked.groupBy("doc_id").agg(F.max(F.struct("docs", "mark")).alias("hub")).select(
         "doc_id",
         F.col("hub.mark").alias("group"),
         F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("hub.docs") / GROUP)).cast("int").alias("part"),
     )
+
+
+def _queries(marked: DataFrame, members: DataFrame, linked: DataFrame | None) -> DataFrame:
+    """(group, part, doc_id): the parts in which enough of a document's marks belong to members not linked to it.
+
+    ``linked`` has (node, low) of documents known to be connected.  Documents with a common
+    mark that are already linked are passed over together, not pair by pair.
+    """
     owned = marked.join(members, "doc_id")
-    matrix = owned.groupBy("mark", "group", "part").agg(F.count(F.lit(1)).alias("owners"))
-    asked = owned.select("mark", "doc_id", "least", F.struct("group", "part").alias("own"))
-    of_others = (F.col("owners") > 1) | (F.col("own") != F.struct("group", "part"))
-    queries = (
-        asked.join(matrix, "mark")
-        .filter(of_others)
-        .groupBy("group", "part", "doc_id")
+    if linked is None:
+        owned = owned.withColumn("label", F.col("doc_id"))
+    else:
+        owned = owned.join(linked, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("low", "doc_id"))
+    matrix = owned.groupBy("mark", "group", "part").agg(F.min("label").alias("least_label"), F.max("label").alias("most_label"))
+    asked = owned.select("mark", "doc_id", "least", "label", "docs")
+    of_others = (F.col("least_label") != F.col("label")) | (F.col("most_label") != F.col("label"))
+    found = asked.filter(F.col("docs") <= GROUP).join(matrix, "mark").filter(of_others).select("group", "part", "doc_id", "least")
+    common = asked.filter(F.col("docs") > GROUP)
+    open_parts = common.select("mark", "label").distinct().join(matrix, "mark").filter(of_others).select("mark", "label", "group", "part")
+    found = found.unionByName(common.join(open_parts, ["mark", "label"]).select("group", "part", "doc_id", "least"))
+    return (
+        found.groupBy("group", "part", "doc_id")
         .agg(F.count(F.lit(1)).alias("found"), F.max("least").alias("least"))
         .filter("found >= least")
         .select("group", "part", "doc_id")
     )
-    return members, queries
+
+
+def _visits(queries: DataFrame, members: DataFrame) -> DataFrame:
+    """(group, part, block, doc_id, member): each query in one block of its part, and the part's members in all of them."""
+    blocks = queries.groupBy("group", "part").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id", "part"), F.col("blocks")).cast("int").alias("block")
+    asked = queries.join(blocks, ["group", "part"]).select("group", "part", block, "doc_id", F.lit(False).alias("member"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    copied = members.join(blocks, ["group", "part"]).select("group", "part", every, "doc_id", F.lit(True).alias("member"))
+    return asked.unionByName(copied).groupBy("group", "part", "block", "doc_id").agg(F.max("member").alias("member"))
 
 
 def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -172,28 +198,9 @@ def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent:
     return links
 
 
-def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): n_shingles and component_id.
-
-    Documents are linked when 100 * shared shingles >= ``percent`` * shingles of either;
-    component_id is the smallest doc_id that links lead to.  A text of fewer than ``size``
-    words has one shingle of all its words; one without words, or null, has none and stays
-    alone.  Rows without a doc_id get a null component_id.  Sets hold 64-bit hashes.
-    """
-    shared_dir(docs.sparkSession)
-    signed = signatures(docs, size, percent).checkpoint()
-    filled = signed.filter("digest is not null and doc_id is not null")
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    members, queries = _groups(_shared_marks(filled))
-    queries = queries.checkpoint()
-    opened = members.join(queries.select("group", "part").distinct(), ["group", "part"], "left_semi")
-    visits = (
-        queries.withColumn("member", F.lit(False))
-        .unionByName(opened.withColumn("member", F.lit(True)))
-        .groupBy("group", "part", "doc_id")
-        .agg(F.max("member").alias("member"))
-        .checkpoint()
-    )
+def _links(docs: DataFrame, visits: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst): links between the queries and members that meet in a block."""
+    visits = visits.checkpoint()
     asked_for = bit_table(visits.select(bit_of(F.xxhash64("doc_id")).alias("bit")).distinct())
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +216,7 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in VISIT), sets], [*VISIT, "set"])
 
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(pick, docs.select("doc_id", "text").schema)
-    sets = texts.join(visits, "doc_id").mapInArrow(gather, "group long, part int, doc_id long, member boolean, set binary")
+    sets = texts.join(visits, "doc_id").mapInArrow(gather, "group long, part int, block int, doc_id long, member boolean, set binary")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
@@ -217,7 +224,33 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         links = _link(found, ids, table["member"].to_numpy()[first], percent)
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
-    links = sets.groupBy("group", "part").applyInArrow(compare, "src long, dst long")
+    return sets.groupBy("group", "part", "block").applyInArrow(compare, "src long, dst long")
+
+
+def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): n_shingles and component_id.
+
+    Documents are linked when 100 * shared shingles >= ``percent`` * shingles of either;
+    component_id is the smallest doc_id that links lead to.  A text of fewer than ``size``
+    words has one shingle of all its words; one without words, or null, has none and stays
+    alone.  Rows without a doc_id get a null component_id.  Sets hold 64-bit hashes.
+    """
+    shared_dir(docs.sparkSession)
+    signed = signatures(docs, size, percent).checkpoint()
+    filled = signed.filter("digest is not null and doc_id is not null")
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    marked = _shared_marks(filled)
+    shared = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")  # others matter to nobody
+    marked = marked.join(shared, "mark").checkpoint()
+    members = _members(marked).checkpoint()
+    large = members.groupBy("group").agg(F.min("part").alias("first"), F.max("part").alias("last")).filter("first < last")
+    first_links = linked = None
+    if not large.isEmpty():
+        first = members.join(large, "group").select("group", F.col("first").alias("part"), "doc_id")
+        first_links = _links(docs, _visits(first, members), size, percent).checkpoint()
+        linked = smallest_in_component(first_links)
+    links = _links(docs, _visits(_queries(marked, members, linked).checkpoint(), members), size, percent)
+    links = links.unionByName(first_links) if first_links else links
     lowest = smallest_in_component(links)
     return (
         signed.select("doc_id", "n_shingles", "digest")

@@ -116,6 +116,21 @@ def test_similar_classes_match_all_pairs(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("size,percent", [(3, 90), (2, 50)])
+def test_similar_classes_of_large_groups(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(ngram_join, "GROUP", 3)
+    monkeypatch.setattr(ngram_join, "QUERIES", 5)
+    test_similar_classes_match_all_pairs(spark, size, percent)
+
+
+def test_no_block_grows_with_its_group(spark):
+    n = 20 * ngram_join.QUERIES
+    queries = spark.range(n).select(F.lit(1).cast("long").alias("group"), F.lit(0).alias("part"), F.col("id").alias("doc_id"))
+    blocks = ngram_join._visits(queries, queries.filter("doc_id < 100")).groupBy("group", "part", "block")
+    sizes = blocks.agg(F.count("*").alias("n"), F.sum(F.col("member").cast("int")).alias("members")).collect()
+    assert len(sizes) == 20 and all(r.members == 100 and r.n < 1.5 * ngram_join.QUERIES for r in sizes)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_similar_sets_share_enough_marks(percent):
     pick = np.random.default_rng(percent)
