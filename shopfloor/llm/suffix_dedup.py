@@ -9,6 +9,10 @@ Anchors that occur once cannot belong to a repeated passage, and a bit table of
 tells most of them before any text is shuffled.  Equal stretches are then combined
 wherever they are read, so a text with thousands of copies counts as one.  Each task sorts the
 suffixes of its distinct stretches with the difference-cover algorithm and compares neighbours.
+
+A line or phrase that very many texts share, each with other text around it, gives one anchor
+more distinct stretches than a task can sort.  The passages of such an anchor are dealt
+out once more, each by the hash of all its bytes, and counted.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from shopfloor.session import shared_dir
 LENGTH, INNER = 200, 32
 #: Bytes of text that one task sorts at a time, on average.
 SORTED_BYTES = 1 << 19
+#: Bytes of distinct stretches from which an anchor's passages are dealt out one by one.
+CROWDED_BYTES = 8 * SORTED_BYTES
 #: Text is scanned in blocks of this many bytes, which overlap by LENGTH - 1.
 BLOCK = 1 << 20
 
@@ -108,6 +114,38 @@ def _runs(starts: np.ndarray) -> list[int]:
     return np.stack([np.append(starts[0], starts[cut + 1]), np.append(starts[cut], starts[-1])], 1).ravel().tolist()
 
 
+def _split_crowded(distinct: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Rows (anchor, digest, piece, copies) to sort, and (anchor, passage, digest, start, copies) for each passage of crowded anchors."""
+    sizes = distinct.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
+    table = bit_table(sizes.filter(F.col("bytes") > CROWDED_BYTES).select(bit_of(F.col("anchor")).alias("bit")))
+    if not table.any():
+        return distinct, None
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~may_hold(table, batch.column("anchor").to_numpy())))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(may_hold(table, batch.column("anchor").to_numpy())))
+            for i in range(0, batch.num_rows, 1 << 10):
+                part = batch.slice(i, 1 << 10)
+                pieces = part.column("piece").to_pylist()
+                sizes = np.array([len(x) for x in pieces])
+                counts, begins = sizes - LENGTH + 1, np.cumsum(sizes) - sizes
+                owner = np.repeat(np.arange(len(pieces)), counts)
+                start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                passages = hash_windows(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)[begins[owner] + start]
+                anchor, digest, copies = (part.column(c).take(pa.array(owner)) for c in ("anchor", "digest", "copies"))
+                yield pa.RecordBatch.from_arrays(
+                    [anchor, pa.array(passages.view(np.int64)), digest, pa.array(start, pa.int32()), copies],
+                    ["anchor", "passage", "digest", "start", "copies"],
+                )
+
+    passages = distinct.mapInArrow(spread, "anchor long, passage long, digest binary, start int, copies long")
+    return distinct.mapInArrow(keep, distinct.schema), passages
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(row, runs): for rows with repeated passages, (first start, last start) of each run of them.
 
@@ -136,17 +174,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("digest", F.unhex(F.substring(F.sha2("piece", 256), 1, 32)))
     distinct = pieces.groupBy("anchor", "digest", "piece").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     total = distinct.agg(F.sum(F.length("piece"))).first()[0] or 0
+    sorted_here, passages = _split_crowded(distinct)
 
     def compare(group: pa.Table) -> pa.Table:
         found = _repeated_starts(group["piece"].to_pylist(), group["copies"].to_numpy())
         return pa.table({"digest": group["digest"], "runs": pa.array([_runs(x) for x in found], pa.list_(pa.int32()))})
 
     runs = (
-        distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(total // SORTED_BYTES + 1)))
+        sorted_here.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(total // SORTED_BYTES + 1)))
         .groupBy("task")
         .applyInArrow(compare, "digest binary, runs array<int>")
         .filter(F.size("runs") > 0)
     )
+    if passages:
+        again = passages.groupBy("anchor", "passage").agg(F.sum("copies").alias("times")).filter("times > 1").select("anchor", "passage")
+        starts = passages.join(again, ["anchor", "passage"]).groupBy("digest").agg(F.collect_list(F.array("start", "start")).alias("runs"))
+        runs = runs.unionByName(starts.select("digest", F.flatten("runs").alias("runs")))
     moved = F.transform("runs", lambda x: x + F.col("first"))
     return (
         pieces.select("row", "first", "digest")

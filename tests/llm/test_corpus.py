@@ -180,6 +180,16 @@ def test_repeated_passages_are_removed(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_passages_of_crowded_anchors(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWDED_BYTES", 600)
+    test_repeated_passages_are_removed(docs, empty)
+    rows = [(i % 3, bytes([i]), bytes([i]) * 300, 1) for i in range(7)]  # anchor 0 has 900 bytes, the others 600
+    rows = [((a + 1) << 40, *r) for a, *r in rows]
+    kept, passages = suffix_dedup._split_crowded(spark.createDataFrame(rows, "anchor long, digest binary, piece binary, copies long"))
+    assert sorted(r.anchor >> 40 for r in kept.collect()) == [2, 2, 3, 3]
+    assert passages.count() == 3 * (300 - suffix_dedup.LENGTH + 1)
+
+
 def test_fingerprints_follow_edits(docs, empty):
     a, b = LONG.encode(), sentence(9, 120).encode()
     near = syncmers.likeness(syncmers.fingerprint(a), syncmers.fingerprint(a[:-60] + b[:60]))
