@@ -310,6 +310,14 @@ def test_language_model_follows_the_order_of_words(spark):
     assert all(score[i] > score[i + 1000] + 10 and base[i] == pytest.approx(base[i + 1000]) for i in range(500, 600))
 
 
+def test_word_that_is_rare_everywhere_counts_in_full(spark):
+    """Each text is made up of 150 words of its own, twice each, and one that all texts share."""
+    rows = [(i, " ".join([f"w{i}x{j}" for j in range(150)] * 2 + ["common"])) for i in range(6)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6, "doc_id")
+    counts = context_mixing.word_counts(table, F.lit(True)).filter(F.col("hash") != context_mixing.END)
+    assert sorted(r.total for r in counts.collect()) == [2] * 900 + [6]
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     """The insults are invented words; the label says whether a text has one."""
     rows = []
