@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, ngram_join, source_mixing, suffix_dedup, syncmers, token_counts, token_store, toxicity
+from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, hilbert_clusters, ngram_join, source_mixing, suffix_dedup, syncmers, token_counts, token_store, toxicity
 from shopfloor.llm.neighbours import beside_successors
 from shopfloor.session import run_dir
 
@@ -168,3 +168,10 @@ def token_store_round_trip(spark: SparkSession, root: str) -> DataFrame:
             )
 
     return token_store.read_tokens(spark, path).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector of 64 components, after five rounds of moving the centroids."""
+    found = hilbert_clusters.cluster(spark.read.parquet(f"{root}/embeddings.parquet"), dims=64, k=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
