@@ -6,18 +6,9 @@ mark, and only documents that share marks need a closer look.  A mark stands for
 shingles from all over the text: unlike single shingles or passages, it hardly ever
 occurs in two documents by chance, however large the corpus is.
 
-Documents with equal sets form one class with one representative.  Representatives that
-share a mark are partitioned into groups of similar documents.  A token-group matrix, one
-row for each mark and group it occurs in, sends each document as a query to the groups
-that it may have a partner in.  There it is first held against the union of all the
-group's shingles, which bounds its overlap with any member; only a group that passes is
-opened, and its members compared exactly.  What leaves a group is at most one link for
-each query and set of members already linked, never all pairs.
-
-A large group is dealt out over several parts.  All its members are first compared with those of
-one part, which links most near copies; after that, a document only visits parts with
-members that it is not yet linked to.  The queries of a part are dealt into blocks, each with
-a copy of the part's members, so that no task grows with the size of a group.
+``partners`` then finds the links: it partitions documents that share marks into groups, sends
+each document to the groups that it may have a partner in, and opens only those whose union
+of shingles has enough of the document's own.
 """
 
 from __future__ import annotations
@@ -27,11 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shopfloor.functions.components import smallest_in_component
-from shopfloor.llm.bit_table import BITS_LOG2, bit_of, bit_table, may_hold
-from shopfloor.llm.words import mix, shingles, split_words
+from shopfloor.llm.partners import classes, shingle_sets
+from shopfloor.llm.words import mix
 from shopfloor.session import shared_dir
 
 #: First set size of each band.  Sets are dealt into as many parts as the largest of their band
@@ -41,17 +30,6 @@ while BANDS[-1] < 1 << 31:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 5 // 4))
 #: Ways of dealing that are tried until a set fills enough parts.
 DEALS = 4
-#: Members of one group; the members of a larger one are dealt out over several.
-GROUP = 256
-#: Queries that are held against one copy of a part's members, on average.
-QUERIES = 1024
-VISIT = ["group", "part", "block", "doc_id", "member"]
-
-
-def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    for words in split_words(column):
-        for i in range(words.last - words.first):
-            yield shingles(words.hashes[words.bounds[i] : words.bounds[i + 1]], size)
 
 
 def marks(found: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -88,7 +66,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, least, marked = [], [], [], [np.zeros(0, np.uint64)]
-            for found in _shingle_sets(batch.column(1), size):
+            for found in shingle_sets(batch.column(1), size):
                 counts.append(len(found))
                 digests.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if len(found) else None)
                 own, shared = marks(found, percent)
@@ -104,129 +82,6 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, least int, marks array<long>")
 
 
-def _shared_marks(signed: DataFrame) -> DataFrame:
-    """(doc_id, least, mark) of the document with the smallest id of each distinct set, without most marks that occur once."""
-    halves = signed.select(F.explode("marks").alias("mark")).select(F.shiftright("mark", 32).cast("int").alias("half"))
-    repeated = halves.groupBy("half").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    table = bit_table(repeated.select(F.shiftrightunsigned("half", 32 - BITS_LOG2).alias("bit")))
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("marks")
-            values = lists.flatten()
-            kept = may_hold(table, values.to_numpy())
-            ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))]
-            shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], shared], batch.schema.names)
-
-    columns = signed.select("doc_id", "digest", "least", "marks")
-    thinned = columns.mapInArrow(thin, columns.schema).filter(F.size("marks") >= F.col("least"))
-    first = F.min_by(F.struct("doc_id", "least", "marks"), "doc_id").alias("first")
-    return thinned.groupBy("digest").agg(first).select("first.doc_id", "first.least", F.explode("first.marks").alias("mark"))
-
-
-def _members(marked: DataFrame) -> DataFrame:
-    """(doc_id, group, part) from rows (doc_id, mark, docs).
-
-    A document's group is its mark with the most documents, so that near copies meet.
-    """
-    return marked.groupBy("doc_id").agg(F.max(F.struct("docs", "mark")).alias("hub")).select(
-        "doc_id",
-        F.col("hub.mark").alias("group"),
-        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("hub.docs") / GROUP)).cast("int").alias("part"),
-    )
-
-
-def _queries(marked: DataFrame, members: DataFrame, linked: DataFrame | None) -> DataFrame:
-    """(group, part, doc_id): the parts in which enough of a document's marks belong to members not linked to it.
-
-    ``linked`` has (node, low) of documents known to be connected.  Documents with a common
-    mark that are already linked are passed over together, not pair by pair.
-    """
-    owned = marked.join(members, "doc_id")
-    if linked is None:
-        owned = owned.withColumn("label", F.col("doc_id"))
-    else:
-        owned = owned.join(linked, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("low", "doc_id"))
-    matrix = owned.groupBy("mark", "group", "part").agg(F.min("label").alias("least_label"), F.max("label").alias("most_label"))
-    asked = owned.select("mark", "doc_id", "least", "label", "docs")
-    of_others = (F.col("least_label") != F.col("label")) | (F.col("most_label") != F.col("label"))
-    found = asked.filter(F.col("docs") <= GROUP).join(matrix, "mark").filter(of_others).select("group", "part", "doc_id", "least")
-    common = asked.filter(F.col("docs") > GROUP)
-    open_parts = common.select("mark", "label").distinct().join(matrix, "mark").filter(of_others).select("mark", "label", "group", "part")
-    found = found.unionByName(common.join(open_parts, ["mark", "label"]).select("group", "part", "doc_id", "least"))
-    return (
-        found.groupBy("group", "part", "doc_id")
-        .agg(F.count(F.lit(1)).alias("found"), F.max("least").alias("least"))
-        .filter("found >= least")
-        .select("group", "part", "doc_id")
-    )
-
-
-def _visits(queries: DataFrame, members: DataFrame) -> DataFrame:
-    """(group, part, block, doc_id, member): each query in one block of its part, and the part's members in all of them."""
-    blocks = queries.groupBy("group", "part").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id", "part"), F.col("blocks")).cast("int").alias("block")
-    asked = queries.join(blocks, ["group", "part"]).select("group", "part", block, "doc_id", F.lit(False).alias("member"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    copied = members.join(blocks, ["group", "part"]).select("group", "part", every, "doc_id", F.lit(True).alias("member"))
-    return asked.unionByName(copied).groupBy("group", "part", "block", "doc_id").agg(F.max("member").alias("member"))
-
-
-def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between the queries and members of one group, one for each two linked sets that meet."""
-    sizes = np.array([len(s) for s in sets])
-    inside = np.flatnonzero(member)
-    union, place = np.unique(np.concatenate([sets[i] for i in inside]), return_inverse=True)
-    owner = np.repeat(np.arange(len(inside)), sizes[inside])
-    order = np.argsort(place, kind="stable")
-    owners, starts = owner[order], np.searchsorted(place[order], np.arange(len(union) + 1))
-    label = np.arange(len(ids))
-    links = []
-    for q, own in enumerate(sets):
-        at = np.searchsorted(union, own)
-        at[at == len(union)] = 0
-        at = at[union[at] == own]
-        if 100 * len(at) < percent * sizes[q]:
-            continue  # not even all members together hold enough of it
-        spans = [owners[starts[i] : starts[i + 1]] for i in at]
-        both = np.bincount(np.concatenate(spans), minlength=len(inside))
-        for m in inside[100 * both >= percent * (sizes[q] + sizes[inside] - both)]:
-            if label[m] != label[q]:
-                links.append((int(ids[q]), int(ids[m])))
-                label[label == label[m]] = label[q]
-    return links
-
-
-def _links(docs: DataFrame, visits: DataFrame, size: int, percent: int) -> DataFrame:
-    """(src, dst): links between the queries and members that meet in a block."""
-    visits = visits.checkpoint()
-    asked_for = bit_table(visits.select(bit_of(F.xxhash64("doc_id")).alias("bit")).distinct())
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(asked_for, batch.column("key").to_numpy())))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            fresh = np.append(True, ids[1:] != ids[:-1])[: len(ids)]  # the visits of a document follow each other
-            packed = pa.array([s.tobytes() for s in _shingle_sets(batch.column("text").filter(pa.array(fresh)), size)], pa.binary())
-            sets = packed.take(pa.array(np.cumsum(fresh) - 1))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in VISIT), sets], [*VISIT, "set"])
-
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(pick, docs.select("doc_id", "text").schema)
-    sets = texts.join(visits, "doc_id").mapInArrow(gather, "group long, part int, block int, doc_id long, member boolean, set binary")
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
-        found = [np.frombuffer(table["set"][int(i)].as_py(), np.uint64) for i in first]
-        links = _link(found, ids, table["member"].to_numpy()[first], percent)
-        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
-
-    return sets.groupBy("group", "part", "block").applyInArrow(compare, "src long, dst long")
-
-
 def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_shingles and component_id.
 
@@ -236,28 +91,7 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     alone.  Rows without a doc_id get a null component_id.  Sets hold 64-bit hashes.
     """
     shared_dir(docs.sparkSession)
-    signed = signatures(docs, size, percent).checkpoint()
-    filled = signed.filter("digest is not null and doc_id is not null")
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    marked = _shared_marks(filled)
-    shared = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")  # others matter to nobody
-    marked = marked.join(shared, "mark").checkpoint()
-    members = _members(marked).checkpoint()
-    large = members.groupBy("group").agg(F.min("part").alias("first"), F.max("part").alias("last")).filter("first < last")
-    first_links = linked = None
-    if not large.isEmpty():
-        first = members.join(large, "group").select("group", F.col("first").alias("part"), "doc_id")
-        first_links = _links(docs, _visits(first, members), size, percent).checkpoint()
-        linked = smallest_in_component(first_links)
-    links = _links(docs, _visits(_queries(marked, members, linked).checkpoint(), members), size, percent)
-    links = links.unionByName(first_links) if first_links else links
-    lowest = smallest_in_component(links)
-    return (
-        signed.select("doc_id", "n_shingles", "digest")
-        .join(classes, "digest", "left")
-        .join(lowest, F.col("first_id") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("low", "first_id", "doc_id").alias("component_id"))
-    )
+    return classes(docs, signatures(docs, size, percent).checkpoint(), size, percent)
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -13,7 +13,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, hilbert_clusters, ngram_join, source_mixing, suffix_dedup, syncmers, token_counts, token_store, toxicity
+from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, hilbert_clusters, minhash, ngram_join, source_mixing
+from shopfloor.llm import suffix_dedup, syncmers, token_counts, token_store, toxicity
 from shopfloor.llm.neighbours import beside_successors
 from shopfloor.session import run_dir
 
@@ -175,3 +176,9 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     found = hilbert_clusters.cluster(spark.read.parquet(f"{root}/embeddings.parquet"), dims=64, k=40, rounds=5)
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by two-word shingles that are at least 80 % the same; of each class the smallest id is kept."""
+    found = minhash.similar_classes(documents(spark, root), size=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, ngram_join, source_mixing, suffix_dedup, syncmers
+from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, minhash, ngram_join, partners, source_mixing, suffix_dedup, syncmers
 from shopfloor.llm import token_counts, token_store, toxicity
 from shopfloor.llm.neighbours import beside_successors
 from shopfloor.llm.suffix_array import suffix_ranks
@@ -93,8 +93,9 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.find_copies(empty).count() == exact_dedup.drop_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("operator", [ngram_join, minhash])
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (2, 50)])
-def test_similar_classes_match_all_pairs(spark, size, percent):
+def test_similar_classes_match_all_pairs(spark, operator, size, percent):
     base = sentence(7, 80).split()
     texts = [(0, None), (1, "a"), (2, "A"), (3, "b c")]
     for i in range(4, 40):
@@ -112,23 +113,24 @@ def test_similar_classes_match_all_pairs(spark, size, percent):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((label[a], label[b]))
             label = {i: low if x == high else x for i, x in label.items()}
-    got = ngram_join.similar_classes(spark.createDataFrame(texts, "doc_id long, text string"), size, percent).collect()
+    got = operator.similar_classes(spark.createDataFrame(texts, "doc_id long, text string"), size, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("operator", [ngram_join, minhash])
 @pytest.mark.parametrize("size,percent", [(3, 90), (2, 50)])
-def test_similar_classes_of_large_groups(spark, monkeypatch, size, percent):
-    monkeypatch.setattr(ngram_join, "GROUP", 3)
-    monkeypatch.setattr(ngram_join, "QUERIES", 5)
-    test_similar_classes_match_all_pairs(spark, size, percent)
+def test_similar_classes_of_large_groups(spark, monkeypatch, operator, size, percent):
+    monkeypatch.setattr(partners, "GROUP", 3)
+    monkeypatch.setattr(partners, "QUERIES", 5)
+    test_similar_classes_match_all_pairs(spark, operator, size, percent)
 
 
 def test_no_block_grows_with_its_group(spark):
-    n = 20 * ngram_join.QUERIES
+    n = 20 * partners.QUERIES
     queries = spark.range(n).select(F.lit(1).cast("long").alias("group"), F.lit(0).alias("part"), F.col("id").alias("doc_id"))
-    blocks = ngram_join._visits(queries, queries.filter("doc_id < 100")).groupBy("group", "part", "block")
+    blocks = partners._visits(queries, queries.filter("doc_id < 100")).groupBy("group", "part", "block")
     sizes = blocks.agg(F.count("*").alias("n"), F.sum(F.col("member").cast("int")).alias("members")).collect()
-    assert len(sizes) == 20 and all(r.members == 100 and r.n < 1.5 * ngram_join.QUERIES for r in sizes)
+    assert len(sizes) == 20 and all(r.members == 100 and r.n < 1.5 * partners.QUERIES for r in sizes)
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90])
@@ -146,6 +148,23 @@ def test_similar_sets_share_enough_marks(percent):
                 assert len(np.intersect1d(a, b)) >= max(least_a, least_b) > 0
 
 
+def test_minima_agree_as_often_as_sets_are_similar():
+    pick = np.random.default_rng(0)
+    pool = pick.integers(0, 1 << 64, 1000, dtype=np.uint64)
+    for both in (0, 500, 800, 1000):
+        one, other = pool[:both], pick.integers(0, 1 << 64, 1000 - both, dtype=np.uint64)
+        agree = (minhash.minima(pool) == minhash.minima(np.concatenate([one, other]))).mean()
+        assert abs(agree - both / (2000 - both)) < 0.15
+    assert (minhash.minima(pool[:0]) == (1 << 32) - 1).all()
+    assert [minhash.rows_in_band(p) for p in (50, 80, 90)] == [2, 6, 9]
+
+
+def test_minhash_of_odd_rows(docs, empty):
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.similar_classes(docs).collect()}
+    assert found[4] == (0, 4) and found[6] == (1, 6) and found[2] == found[1] == (116, 1) and found[3] == (117, 1)
+    assert minhash.similar_classes(empty).count() == 0
+
+
 def test_near_copies_go_and_odd_rows_stay(docs, empty):
     kept = ngram_join.drop_similar(docs)
     assert kept.columns == docs.columns
