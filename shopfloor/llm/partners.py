@@ -9,15 +9,16 @@ union of all the group's shingles, which bounds its overlap with any member; onl
 passes is opened, and its members compared exactly.  What leaves a group is at most one link for
 each query and set of members already linked, never all pairs.
 
-A large group is dealt out over several parts.  All its members are first compared with those of
-one part, which links most near copies; after that, a document only visits parts with
-members that it is not yet linked to.  The queries of a part are dealt into blocks, each with
+A large group is dealt out over several parts.  Each document is first compared with one part of its
+own group, which links most near copies, and scouts link groups with common marks; after that, a
+document only visits parts with members that it is not yet linked to.  The queries of a part are dealt into blocks, each with
 a copy of the part's members, so that no task grows with the size of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from shopfloor.llm.words import shingles, split_words
 
 #: Members of one group; the members of a larger one are dealt out over several.
 GROUP = 256
+#: Documents with one mark from which on scouts are sent before all of them look for partners.
+COMMON = 16
 #: Queries that are held against one copy of a part's members, on average.
 QUERIES = 1024
 VISIT = ["group", "part", "block", "doc_id", "member"]
@@ -74,24 +77,41 @@ def _members(marked: DataFrame) -> DataFrame:
     )
 
 
-def _queries(marked: DataFrame, members: DataFrame, linked: DataFrame | None) -> DataFrame:
-    """(group, part, doc_id): the parts in which enough of a document's marks belong to members not linked to it.
+def _owned(marked: DataFrame, members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``marked`` with the group, part and rank of each document; linked documents have one rank, that of more documents the higher.
 
-    ``linked`` has (node, low) of documents known to be connected.  Documents with a common
-    mark that are already linked are passed over together, not pair by pair.
+    ``linked`` has (node, low) of documents known to be connected.
     """
-    owned = marked.join(members, "doc_id")
-    if linked is None:
-        owned = owned.withColumn("label", F.col("doc_id"))
-    else:
-        owned = owned.join(linked, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("low", "doc_id"))
-    matrix = owned.groupBy("mark", "group", "part").agg(F.min("label").alias("least_label"), F.max("label").alias("most_label"))
-    asked = owned.select("mark", "doc_id", "least", "label", "docs")
-    of_others = (F.col("least_label") != F.col("label")) | (F.col("most_label") != F.col("label"))
-    found = asked.filter(F.col("docs") <= GROUP).join(matrix, "mark").filter(of_others).select("group", "part", "doc_id", "least")
+    sizes = linked.groupBy("low").agg(F.count(F.lit(1)).alias("docs"))
+    ranks = linked.join(sizes, "low").select("node", F.struct("docs", "low").alias("rank"))
+    alone = F.struct(F.lit(1).cast("long").alias("docs"), F.col("doc_id").alias("low"))
+    owned = marked.join(members, "doc_id").join(ranks, F.col("doc_id") == F.col("node"), "left")
+    return owned.withColumn("rank", F.coalesce("rank", alone)).drop("node")
+
+
+def _scouts(owned: DataFrame) -> DataFrame:
+    """(group, part, doc_id): for each common mark, one document of each rank visits the part of the highest.
+
+    What they find connects whole groups, so that their other members need not look for each other.
+    """
+    common = owned.filter(F.col("docs") > COMMON)
+    aims = common.groupBy("mark").agg(F.max("rank").alias("top"), F.max_by(F.struct("group", "part"), "rank").alias("aim"))
+    one = common.groupBy("mark", "rank").agg(F.min("doc_id").alias("doc_id"))
+    return one.join(aims, "mark").filter("rank < top").select("aim.group", "aim.part", "doc_id").distinct()
+
+
+def _queries(owned: DataFrame) -> DataFrame:
+    """(group, part, doc_id): the parts in which enough of a document's marks belong to members of a higher rank.
+
+    Of two documents that may be similar and aren't linked yet, just the one of lower rank thus visits the other.
+    Documents with a common mark that are linked already are passed over together, not pair by pair.
+    """
+    matrix = owned.groupBy("mark", "group", "part").agg(F.max("rank").alias("top"))
+    asked = owned.select("mark", "doc_id", "least", "rank", "docs")
+    found = asked.filter(F.col("docs") <= GROUP).join(matrix, "mark").filter("rank < top").select("group", "part", "doc_id", "least")
     common = asked.filter(F.col("docs") > GROUP)
-    open_parts = common.select("mark", "label").distinct().join(matrix, "mark").filter(of_others).select("mark", "label", "group", "part")
-    found = found.unionByName(common.join(open_parts, ["mark", "label"]).select("group", "part", "doc_id", "least"))
+    open_parts = common.select("mark", "rank").distinct().join(matrix, "mark").filter("rank < top").select("mark", "rank", "group", "part")
+    found = found.unionByName(common.join(open_parts, ["mark", "rank"]).select("group", "part", "doc_id", "least"))
     return (
         found.groupBy("group", "part", "doc_id")
         .agg(F.count(F.lit(1)).alias("found"), F.max("least").alias("least"))
@@ -178,16 +198,17 @@ def classes(
     shared = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")  # others matter to nobody
     marked = marked.join(shared, "mark").checkpoint()
     members = _members(marked).checkpoint()
-    large = members.groupBy("group").agg(F.min("part").alias("first"), F.max("part").alias("last")).filter("first < last")
-    first_links = linked = None
-    if not large.isEmpty():
-        first = members.join(large, "group").select("group", F.col("first").alias("part"), "doc_id")
-        first_links = _links(docs, promising(_visits(first, members)), size, percent).checkpoint()
-        linked = smallest_in_component(first_links)
-    visits = promising(_visits(_queries(marked, members, linked).checkpoint(), members))
-    links = _links(docs, visits, size, percent)
-    links = links.unionByName(first_links) if first_links else links
-    lowest = smallest_in_component(links)
+    found: list[DataFrame] = []
+
+    def look(queries: DataFrame) -> None:
+        found.append(_links(docs, promising(_visits(queries.checkpoint(), members)), size, percent).checkpoint())
+
+    first_part = members.groupBy("group").agg(F.min("part").alias("part"))
+    look(members.select("group", "doc_id").join(first_part, "group").select("group", "part", "doc_id"))
+    for ask in (_scouts, _queries):
+        linked = smallest_in_component(reduce(DataFrame.unionByName, found))
+        look(ask(_owned(marked, members, linked)))
+    lowest = smallest_in_component(reduce(DataFrame.unionByName, found))
     return (
         signed.select("doc_id", "n_shingles", "digest")
         .join(first_ids, "digest", "left")
