@@ -29,8 +29,8 @@ from shopfloor.functions.components import smallest_in_component
 from shopfloor.llm.bit_table import BITS_LOG2, bit_of, bit_table, may_hold
 from shopfloor.llm.words import shingles, split_words
 
-#: Members of one group; the members of a larger one are dealt out over several.
-GROUP = 256
+#: Shingles of the members of one part, on average; the members of a group with more are dealt out over several parts.
+PART = 1 << 19
 #: Documents with one mark from which on scouts are sent before all of them look for partners.
 COMMON = 16
 #: Queries that are held against one copy of a part's members, on average.
@@ -45,7 +45,7 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _shared_marks(signed: DataFrame) -> DataFrame:
-    """(doc_id, least, mark) of the document with the smallest id of each distinct set, without most marks that occur once."""
+    """(doc_id, n_shingles, least, mark) of the document with the smallest id of each distinct set, without most marks that occur once."""
     halves = signed.select(F.explode("marks").alias("mark")).select(F.shiftright("mark", 32).cast("int").alias("half"))
     repeated = halves.groupBy("half").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
     table = bit_table(repeated.select(F.shiftrightunsigned("half", 32 - BITS_LOG2).alias("bit")))
@@ -57,33 +57,39 @@ def _shared_marks(signed: DataFrame) -> DataFrame:
             kept = may_hold(table, values.to_numpy())
             ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))]
             shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], shared], batch.schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], shared], batch.schema.names)
 
-    columns = signed.select("doc_id", "digest", "least", "marks")
+    columns = signed.select("doc_id", "n_shingles", "digest", "least", "marks")
     thinned = columns.mapInArrow(thin, columns.schema).filter(F.size("marks") >= F.col("least"))
-    first = F.min_by(F.struct("doc_id", "least", "marks"), "doc_id").alias("first")
-    return thinned.groupBy("digest").agg(first).select("first.doc_id", "first.least", F.explode("first.marks").alias("mark"))
+    first = F.min_by(F.struct("doc_id", "n_shingles", "least", "marks"), "doc_id").alias("first")
+    return thinned.groupBy("digest").agg(first).select("first.doc_id", "first.n_shingles", "first.least", F.explode("first.marks").alias("mark"))
 
 
 def _members(marked: DataFrame) -> DataFrame:
-    """(doc_id, group, part) from rows (doc_id, mark, docs).
+    """(doc_id, group, part) from rows (doc_id, n_shingles, mark, docs).
 
     A document's group is its mark with the most documents, so that near copies meet.
     """
-    return marked.groupBy("doc_id").agg(F.max(F.struct("docs", "mark")).alias("hub")).select(
+    hub = F.max(F.struct("docs", "mark", "n_shingles")).alias("hub")
+    return marked.groupBy("doc_id").agg(hub).select(
         "doc_id",
         F.col("hub.mark").alias("group"),
-        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("hub.docs") / GROUP)).cast("int").alias("part"),
+        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("hub.docs") * F.col("hub.n_shingles") / PART)).cast("int").alias("part"),
     )
 
 
-def _owned(marked: DataFrame, members: DataFrame, linked: DataFrame) -> DataFrame:
-    """``marked`` with the group, part and rank of each document; linked documents have one rank, that of more documents the higher.
+def _owned(marked: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """``marked`` with the group, part and rank of each document.
 
-    ``linked`` has (node, low) of documents known to be connected.
+    Documents of one rank are connected by ``links`` (src, dst), which lead from a document to
+    one with a smaller id.  Most that are connected get one rank: following links twice is
+    enough for that, and the rest only means some visits too many.  More documents make a rank higher.
     """
-    sizes = linked.groupBy("low").agg(F.count(F.lit(1)).alias("docs"))
-    ranks = linked.join(sizes, "low").select("node", F.struct("docs", "low").alias("rank"))
+    lows = links.unionByName(links.select(F.col("dst").alias("src"), "dst")).groupBy("src").agg(F.min("dst").alias("low"))
+    further = lows.select(F.col("src").alias("low"), F.col("low").alias("lowest"))
+    labels = lows.join(further, "low").select(F.col("src").alias("node"), "lowest")
+    sizes = labels.groupBy("lowest").agg(F.count(F.lit(1)).alias("docs"))
+    ranks = labels.join(sizes, "lowest").select("node", F.struct("docs", F.col("lowest").alias("low")).alias("rank"))
     alone = F.struct(F.lit(1).cast("long").alias("docs"), F.col("doc_id").alias("low"))
     owned = marked.join(members, "doc_id").join(ranks, F.col("doc_id") == F.col("node"), "left")
     return owned.withColumn("rank", F.coalesce("rank", alone)).drop("node")
@@ -108,8 +114,8 @@ def _queries(owned: DataFrame) -> DataFrame:
     """
     matrix = owned.groupBy("mark", "group", "part").agg(F.max("rank").alias("top"))
     asked = owned.select("mark", "doc_id", "least", "rank", "docs")
-    found = asked.filter(F.col("docs") <= GROUP).join(matrix, "mark").filter("rank < top").select("group", "part", "doc_id", "least")
-    common = asked.filter(F.col("docs") > GROUP)
+    found = asked.filter(F.col("docs") <= COMMON).join(matrix, "mark").filter("rank < top").select("group", "part", "doc_id", "least")
+    common = asked.filter(F.col("docs") > COMMON)
     open_parts = common.select("mark", "rank").distinct().join(matrix, "mark").filter("rank < top").select("mark", "rank", "group", "part")
     found = found.unionByName(common.join(open_parts, ["mark", "rank"]).select("group", "part", "doc_id", "least"))
     return (
@@ -131,7 +137,7 @@ def _visits(queries: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between the queries and members of one group, one for each two linked sets that meet."""
+    """Links between the queries and members of one group: from each linked document to the smallest id it leads to."""
     sizes = np.array([len(s) for s in sets])
     inside = np.flatnonzero(member)
     union, place = np.unique(np.concatenate([sets[i] for i in inside]), return_inverse=True)
@@ -139,7 +145,6 @@ def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent:
     order = np.argsort(place, kind="stable")
     owners, starts = owner[order], np.searchsorted(place[order], np.arange(len(union) + 1))
     label = np.arange(len(ids))
-    links = []
     for q, own in enumerate(sets):
         at = np.searchsorted(union, own)
         at[at == len(union)] = 0
@@ -150,9 +155,9 @@ def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent:
         both = np.bincount(np.concatenate(spans), minlength=len(inside))
         for m in inside[100 * both >= percent * (sizes[q] + sizes[inside] - both)]:
             if label[m] != label[q]:
-                links.append((int(ids[q]), int(ids[m])))
-                label[label == label[m]] = label[q]
-    return links
+                low, high = sorted((label[m], label[q]))
+                label[label == high] = low
+    return [(int(ids[i]), int(ids[label[i]])) for i in np.flatnonzero(label != np.arange(len(ids)))]
 
 
 def _links(docs: DataFrame, visits: DataFrame, size: int, percent: int) -> DataFrame:
@@ -206,8 +211,7 @@ def classes(
     first_part = members.groupBy("group").agg(F.min("part").alias("part"))
     look(members.select("group", "doc_id").join(first_part, "group").select("group", "part", "doc_id"))
     for ask in (_scouts, _queries):
-        linked = smallest_in_component(reduce(DataFrame.unionByName, found))
-        look(ask(_owned(marked, members, linked)))
+        look(ask(_owned(marked, members, reduce(DataFrame.unionByName, found))))
     lowest = smallest_in_component(reduce(DataFrame.unionByName, found))
     return (
         signed.select("doc_id", "n_shingles", "digest")

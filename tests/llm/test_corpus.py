@@ -120,7 +120,8 @@ def test_similar_classes_match_all_pairs(spark, operator, size, percent):
 @pytest.mark.parametrize("operator", [ngram_join, minhash])
 @pytest.mark.parametrize("size,percent", [(3, 90), (2, 50)])
 def test_similar_classes_of_large_groups(spark, monkeypatch, operator, size, percent):
-    monkeypatch.setattr(partners, "GROUP", 3)
+    monkeypatch.setattr(partners, "PART", 200)
+    monkeypatch.setattr(partners, "COMMON", 3)
     monkeypatch.setattr(partners, "QUERIES", 5)
     test_similar_classes_match_all_pairs(spark, operator, size, percent)
 
