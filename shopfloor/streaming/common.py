@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.sources.schema import SCHEMAS
 from shopfloor.sources.snapshot import Snapshots
@@ -51,6 +52,13 @@ def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.dropDuplicates([key])
 
 
+def drop_repeated_rows(stream: DataFrame) -> DataFrame:
+    """Drop rows equal to an earlier one; state holds 16 bytes for each distinct row, not the row."""
+    filled = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in stream.columns]
+    marked = stream.withColumn("_digest", F.unhex(F.md5(F.concat_ws("|", *filled).cast("binary"))))
+    return marked.dropDuplicates(["_digest"]).drop("_digest")
+
+
 def run_until_caught_up(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

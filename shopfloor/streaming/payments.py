@@ -21,6 +21,7 @@ from shopfloor.streaming.common import (
     run_until_caught_up,
     table_stream,
 )
+from shopfloor.streaming.upserts import UpsertedTable
 
 PAYMENT_STATE = "order_id long, payment_status string, payment_method string, changed_at timestamp_ntz, events long"
 
@@ -37,28 +38,25 @@ def stream_payments(
     Per order the state holds its first event (by changed_at, then smaller
     event id) and its number of 'Paid' events; an order is paid when it has
     a 'Paid' event other than the first.  That flag never turns back, so each
-    micro-batch appends newly paid orders and rewrites the orders table.
+    micro-batch only writes the orders that it moves.
     Returns (order_id, status_before, status_after).
     """
     db = Tables(spark, root)
     orders = db.distinct("sales_orders")
     tables = BatchPublisher(spark, f"{out}/tables")
-    tables.initialise({"sales_orders": orders, "paid_orders": orders.select("order_id").limit(0)})
+    tables.initialise({"sales_orders": orders})
     snapshots = tables.snapshots
+    kept = UpsertedTable(snapshots, "sales_orders", ["order_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if tables.done(batch_id):
             return
         version = batch_version(batch_id)
         paid_updates = F.col("paid_events") - F.when(F.col("first.paid"), F.lit(1)).otherwise(F.lit(0))
-        newly_paid = snapshots.stage("paid_orders", batch.filter(paid_updates > 0).select("order_id"), version)
-        current = snapshots.read("sales_orders")
-        moved = newly_paid.distinct().withColumn("_paid", F.lit(True))
-        updated = current.join(moved, "order_id", "left").withColumn(
-            "status", F.when(F.col("_paid"), F.lit(IN_PRODUCTION)).otherwise(F.col("status"))
-        )
-        snapshots.stage("sales_orders", updated.drop("_paid"), version)
-        snapshots.commit(version, ["paid_orders", "sales_orders"], note=f"payments of batch {batch_id}")
+        waiting = kept.read().filter(~F.col("status").eqNullSafe(F.lit(IN_PRODUCTION)))
+        moved = waiting.join(batch.filter(paid_updates > 0).select("order_id"), "order_id", "left_semi")
+        names = kept.stage(moved.withColumn("status", F.lit(IN_PRODUCTION)), version)
+        snapshots.commit(version, names, note=f"payments of batch {batch_id}")
 
     is_paid = F.coalesce(F.col("payment_status") == F.lit(PAID), F.lit(False))
     state = (
@@ -70,12 +68,8 @@ def stream_payments(
         )
     )
     run_until_caught_up(state, apply, f"{out}/checkpoint", output_mode="update")
-    paid = snapshots.read_all("paid_orders", "order_id long").distinct().withColumn("_paid", F.lit(True))
-    return orders.join(paid, "order_id", "left").select(
-        "order_id",
-        F.col("status").alias("status_before"),
-        F.when(F.col("_paid"), F.lit(IN_PRODUCTION)).otherwise(F.col("status")).alias("status_after"),
-    )
+    after = kept.read().select("order_id", F.col("status").alias("status_after"))
+    return orders.join(after, "order_id").select("order_id", F.col("status").alias("status_before"), "status_after")
 
 
 def stream_payment_state(
@@ -92,16 +86,13 @@ def stream_payment_state(
     """
     tables = BatchPublisher(spark, f"{out}/tables")
     tables.initialise({"payments": spark.createDataFrame([], PAYMENT_STATE)})
-    snapshots = tables.snapshots
+    kept = UpsertedTable(tables.snapshots, "payments", ["order_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if tables.done(batch_id):
             return
         version = batch_version(batch_id)
-        changed = snapshots.stage("payment_updates", batch, version)
-        kept = snapshots.read("payments").join(changed.select("order_id"), "order_id", "left_anti")
-        snapshots.stage("payments", kept.unionByName(changed), version)
-        snapshots.commit(version, ["payment_updates", "payments"], note=f"payments of batch {batch_id}")
+        tables.snapshots.commit(version, kept.stage(batch, version), note=f"payments of batch {batch_id}")
 
     latest = F.max(F.struct("changed_at", "payment_event_id", "payment_status", "payment_method")).alias("cur")
     state = (
@@ -117,4 +108,4 @@ def stream_payment_state(
         )
     )
     run_until_caught_up(state, apply, f"{out}/checkpoint", output_mode="update")
-    return snapshots.read("payments")
+    return kept.read()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions.money import cents, line_value
 from shopfloor.operators.reports import not_cancelled
 from shopfloor.sources.tables import Tables
-from shopfloor.streaming.common import BatchPublisher, batch_version, run_until_caught_up, table_stream
+from shopfloor.streaming.common import BatchPublisher, batch_version, drop_repeated_rows, run_until_caught_up, table_stream
+from shopfloor.streaming.upserts import UpsertedTable
 
 ORDER_TOTALS = (
     "order_id long, sales_year int, sales_month int, month_name string, units long, "
@@ -28,10 +29,6 @@ HOUR_CUSTOMERS = "window_start timestamp_ntz, window_end timestamp_ntz, customer
 HOURLY = "window_start timestamp_ntz, window_end timestamp_ntz, orders long, customers long"
 
 
-def _upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    return current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-
 def stream_monthly_sales(
     spark: SparkSession,
     root: str,
@@ -43,7 +40,7 @@ def stream_monthly_sales(
 
     Lines are de-duplicated by the stream and matched to the distinct
     orders.  Streaming state keeps per-order sums; each micro-batch upserts
-    the orders it changed and rewrites only the months they fall in.
+    the orders it changed and the months they fall in.
     """
     db = Tables(spark, root)
     orders = db.distinct("sales_orders", "order_id", "order_date", "status").filter(not_cancelled())
@@ -56,14 +53,16 @@ def stream_monthly_sales(
     )
     snapshots = tables.snapshots
     month_keys = ["sales_year", "sales_month", "month_name"]
+    order_totals = UpsertedTable(snapshots, "order_totals", ["order_id"])
+    monthly_sales = UpsertedTable(snapshots, "monthly_sales", month_keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if tables.done(batch_id):
             return
         version = batch_version(batch_id)
-        changed = snapshots.stage("order_updates", batch, version)
-        totals = snapshots.stage("order_totals", _upsert(snapshots.read("order_totals"), changed, ["order_id"]), version)
-        touched = changed.select(*month_keys).distinct()
+        names = order_totals.stage(batch, version)
+        totals = order_totals.read(staged=version)
+        touched = snapshots.read_staged(order_totals.changes, version).select(*month_keys).distinct()
         months = (
             totals.join(touched, [totals[k].eqNullSafe(touched[k]) for k in month_keys], "left_semi")
             .groupBy(*month_keys)
@@ -73,15 +72,11 @@ def stream_monthly_sales(
                 F.when(F.sum("valued") > 0, cents(F.sum("revenue"))).alias("total_revenue"),
             )
         )
-        old = snapshots.read("monthly_sales")
-        kept = old.join(months.select(*month_keys), [old[k].eqNullSafe(months[k]) for k in month_keys], "left_anti")
-        snapshots.stage("monthly_sales", kept.unionByName(months), version)
-        snapshots.commit(version, ["order_updates", "order_totals", "monthly_sales"], note=f"lines of batch {batch_id}")
+        snapshots.commit(version, names + monthly_sales.stage(months, version), note=f"lines of batch {batch_id}")
 
     value = line_value()
     per_order = (
-        table_stream(spark, root, "order_details", source, max_files_per_trigger)
-        .dropDuplicates()
+        drop_repeated_rows(table_stream(spark, root, "order_details", source, max_files_per_trigger))
         .join(orders, "order_id")
         .groupBy(
             "order_id",
@@ -96,7 +91,7 @@ def stream_monthly_sales(
         )
     )
     run_until_caught_up(per_order, apply, f"{out}/checkpoint", output_mode="update")
-    return snapshots.read("monthly_sales")
+    return monthly_sales.read()
 
 
 def stream_order_intake(
@@ -110,43 +105,40 @@ def stream_order_intake(
     """Hourly new orders and distinct ordering customers, however late an order is entered.
 
     Hours that ended ``lateness`` before the latest one are taken as finished and are also
-    written to the ``finished_hours`` table; a later order still corrects them.
+    added to the ``finished_hours`` table; a later order still corrects them.
     """
     tables = BatchPublisher(spark, f"{out}/tables")
     tables.initialise(
         {
             "hour_customers": spark.createDataFrame([], HOUR_CUSTOMERS),
             "hourly_orders": spark.createDataFrame([], HOURLY),
+            "finished_hours": spark.createDataFrame([], HOURLY),
         }
     )
     snapshots = tables.snapshots
     hour_keys = ["window_start", "window_end"]
+    hour_customers = UpsertedTable(snapshots, "hour_customers", [*hour_keys, "customer_id"])
+    hourly_orders = UpsertedTable(snapshots, "hourly_orders", hour_keys)
+    finished_hours = UpsertedTable(snapshots, "finished_hours", hour_keys)
     lateness_expr = F.expr(f"INTERVAL {lateness}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if tables.done(batch_id):
             return
         version = batch_version(batch_id)
-        changed = snapshots.stage("hour_customer_updates", batch, version)
-        pairs = snapshots.read("hour_customers")
-        key = ["window_start", "window_end", "customer_id"]
-        merged = pairs.join(changed.select(*key), [pairs[k].eqNullSafe(changed[k]) for k in key], "left_anti")
-        pairs = snapshots.stage("hour_customers", merged.unionByName(changed), version)
-        touched = changed.select(*hour_keys).distinct()
+        names = hour_customers.stage(batch, version)
+        touched = snapshots.read_staged(hour_customers.changes, version).select(*hour_keys).distinct()
         hours = (
-            pairs.join(touched, hour_keys, "left_semi")
+            hour_customers.read(staged=version)
+            .join(touched, hour_keys, "left_semi")
             .groupBy(*hour_keys)
             .agg(F.sum("orders").cast("long").alias("orders"), F.count("customer_id").alias("customers"))
         )
-        hourly = snapshots.stage("hourly_orders", _upsert(snapshots.read("hourly_orders"), hours, hour_keys), version)
-        latest = hourly.agg(F.max("window_end")).first()[0]
-        finished = hourly.filter(F.col("window_end") <= F.lit(latest) - lateness_expr) if latest else hourly.limit(0)
-        snapshots.stage("finished_hours", finished, version)
-        snapshots.commit(
-            version,
-            ["hour_customer_updates", "hour_customers", "hourly_orders", "finished_hours"],
-            note=f"orders of batch {batch_id}",
-        )
+        names += hourly_orders.stage(hours, version)
+        hourly, finished = hourly_orders.read(staged=version), finished_hours.read()
+        ended = F.col("window_end") <= F.lit(hourly.agg(F.max("window_end")).first()[0]) - lateness_expr
+        names += finished_hours.stage(hourly.filter(ended).exceptAll(finished), version)
+        snapshots.commit(version, names, note=f"orders of batch {batch_id}")
 
     # Windows over the plant-local time itself, so hours are whole in any session zone; no
     # watermark, so that orders older than the lateness still count.
@@ -159,4 +151,4 @@ def stream_order_intake(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "customer_id", "orders")
     )
     run_until_caught_up(per_hour, apply, f"{out}/checkpoint", output_mode="update")
-    return snapshots.read("hourly_orders")
+    return hourly_orders.read()

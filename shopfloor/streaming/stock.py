@@ -12,9 +12,11 @@ from shopfloor.streaming.common import (
     BatchPublisher,
     batch_version,
     drop_redeliveries,
+    drop_repeated_rows,
     run_until_caught_up,
     table_stream,
 )
+from shopfloor.streaming.upserts import UpsertedTable
 
 
 def stream_order_lines(
@@ -28,31 +30,32 @@ def stream_order_lines(
 
     Repeated lines are dropped by the stream's own de-duplication state, so a
     line seen in an earlier micro-batch is not applied again.  Each batch
-    appends its (priced) lines and publishes the new products table in the
-    same snapshot version.
+    appends its (priced) lines and publishes the products whose stock it
+    lowered in the same snapshot version.
     """
     db = Tables(spark, root)
     tables = BatchPublisher(spark, f"{out}/tables")
     tables.initialise({"products": db.distinct("products")})
     snapshots = tables.snapshots
+    kept = UpsertedTable(snapshots, "products", ["product_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if tables.done(batch_id):
             return
         version = batch_version(batch_id)
-        current = snapshots.read("products")
+        current = kept.read()
         lines = snapshots.stage("order_details", price_new_lines(db.with_tables(products=current), batch), version)
         ordered = lines.groupBy("product_id").agg(F.sum("quantity").alias("_ordered"))
-        products = current.join(ordered, "product_id", "left").withColumn(
-            "units_in_stock", (F.col("units_in_stock") - F.coalesce(F.col("_ordered"), F.lit(0))).cast("int")
+        lowered = current.join(ordered.filter("_ordered is not null"), "product_id").withColumn(
+            "units_in_stock", (F.col("units_in_stock") - F.col("_ordered")).cast("int")
         )
-        snapshots.stage("products", products.drop("_ordered"), version)
-        snapshots.commit(version, ["order_details", "products"], note=f"order lines of batch {batch_id}")
+        names = kept.stage(lowered.select(current.columns), version)
+        snapshots.commit(version, ["order_details", *names], note=f"order lines of batch {batch_id}")
 
-    stream = table_stream(spark, root, "order_details", source, max_files_per_trigger).dropDuplicates()
+    stream = drop_repeated_rows(table_stream(spark, root, "order_details", source, max_files_per_trigger))
     run_until_caught_up(stream, apply, f"{out}/checkpoint")
     before = db.distinct("products", "product_id", "units_in_stock")
-    after = snapshots.read("products").select("product_id", F.col("units_in_stock").alias("units_after"))
+    after = kept.read().select("product_id", F.col("units_in_stock").alias("units_after"))
     return before.join(after, "product_id").select(
         "product_id", F.col("units_in_stock").alias("units_before"), "units_after"
     )
