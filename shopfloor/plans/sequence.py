@@ -100,6 +100,10 @@ def decide_in_order(
             .otherwise(F.lit("U"))
         )
         status = status.join(decision, "set_key", "left").select("set_key", new_state.alias("state")).checkpoint()
+        # The next round needs neither rejected sets nor components that no undecided set asks for.
+        needed = demand.join(status.filter("state = 'U'"), "set_key", "left_semi").select("component_id").distinct()
+        standing = demand.join(status.filter("state != 'R'"), "set_key", "left_semi")
+        demand = standing.join(needed, "component_id", "left_semi").checkpoint()
     log.info("set order decided in %d rounds", rounds)
     return status.select("set_key", (F.col("state") == "A").alias("accepted"))
 
