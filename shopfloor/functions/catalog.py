@@ -10,8 +10,6 @@ one join, not one lookup per row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions.workdays import work_days_up_to
@@ -95,7 +93,7 @@ def register_tables(db: Tables) -> None:
         db.distinct(name).createOrReplaceTempView(name)
     metrics.production_cost(db).createOrReplaceTempView("production_costs")
     metrics.customer_value(db).createOrReplaceTempView("customer_values")
-    metrics.order_progress(db, as_of=dt.datetime.now()).createOrReplaceTempView("order_progress_lines")
+    metrics.order_progress(db, as_of=None).createOrReplaceTempView("order_progress_lines")
     work_days_up_to(db.distinct("production_calendar")).createOrReplaceTempView("calendar_positions")
     db.spark.sql(
         "CREATE OR REPLACE TEMPORARY VIEW work_day_rank AS "

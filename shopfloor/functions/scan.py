@@ -116,13 +116,21 @@ def running_max(
     return running_maxes(df, keys, order, {out: value}, bucket)
 
 
-def hour_bucket(ts: Column, nulls_last: bool = True) -> Column:
-    """Hours since the epoch of a timestamp, as a bucket; null sorts after (or before) every hour."""
-    sentinel = F.lit(2**62 if nulls_last else -(2**62)).cast("long")
+#: Neighbouring ids of rows without a date that share a bucket.
+IDS_IN_BUCKET = 1 << 12
+
+
+def _undated(row_id: Column) -> Column:
+    """Buckets after every date's, by ranges of ``row_id``, which is never null."""
+    return F.lit(1 << 62) + F.floor(row_id / F.lit(IDS_IN_BUCKET)).cast("long")
+
+
+def hour_bucket(ts: Column, row_id: Column) -> Column:
+    """Buckets for rows ordered by ``ts`` (nulls last), then ``row_id``: hours since the epoch, then ranges of ids."""
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    return F.coalesce(days * 24 + F.hour(ts).cast("long"), sentinel)
+    return F.coalesce(days * 24 + F.hour(ts).cast("long"), _undated(row_id))
 
 
-def day_bucket(day: Column, nulls_last: bool = True) -> Column:
-    sentinel = F.lit(2**62 if nulls_last else -(2**62)).cast("long")
-    return F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long"), sentinel)
+def day_bucket(day: Column, row_id: Column) -> Column:
+    """Buckets for rows ordered by ``day`` (nulls last), then ``row_id``: days since the epoch, then ranges of ids."""
+    return F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long"), _undated(row_id))

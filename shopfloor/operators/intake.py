@@ -26,7 +26,7 @@ def take_orders(db: Tables) -> DataFrame:
     free = open_supply(db).groupBy("product_id").agg(F.sum("free").alias("_free"))
     used = db["production_plan"].agg(F.max("plan_id")).first()[0] or 0
     lowest = db["products"].agg(F.min("product_id")).first()[0] or 0
-    lines = allocate_orders(db).join(prices, "product_id").withColumn("_bucket", hour_bucket(F.col("order_date")))
+    lines = allocate_orders(db).join(prices, "product_id").withColumn("_bucket", hour_bucket(F.col("order_date"), F.col("order_id")))
     lines = running_sum(lines, ["product_id"], serving_order(), "to_produce", "_bucket", "_earlier", inclusive=False)
     left = F.greatest(F.lit(0), F.coalesce("_free", F.lit(0)) - F.col("_earlier"))
     return (

@@ -92,7 +92,7 @@ def status_message(messages: tuple[tuple[str, str], ...] = STATUS_MESSAGES) -> F
 
 def order_progress(
     db: Tables,
-    as_of: dt.datetime = REPORT_DATE,
+    as_of: dt.datetime | None = REPORT_DATE,
     customers: DataFrame | None = None,
     messages: tuple[tuple[str, str], ...] = STATUS_MESSAGES,
 ) -> DataFrame:
@@ -100,7 +100,8 @@ def order_progress(
 
     ``customers`` (a DataFrame with customer_id) restricts the answer to those
     customers; by default every known customer.  Days left ignore the time of
-    day and are null for completed and cancelled orders.
+    day and are null for completed and cancelled orders.  Without ``as_of`` they count from
+    the day on which the result is computed, each time anew.
     """
     known = db.distinct("customer_feed", "customer_id")
     if customers is not None:
@@ -108,7 +109,8 @@ def order_progress(
     orders = db.distinct("sales_orders")
     products = db.distinct("products", "product_id", "product_name")
     closed = F.col("status").isin("Cancelled", "Completed")
-    days = F.when(~closed | F.col("status").isNull(), F.datediff(F.to_date("required_date"), F.lit(as_of.date())))
+    today = F.lit(as_of.date()) if as_of else F.current_date()
+    days = F.when(~closed | F.col("status").isNull(), F.datediff(F.to_date("required_date"), today))
     return (
         distinct_lines(db)
         .select("order_id", "product_id")

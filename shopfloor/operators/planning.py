@@ -69,7 +69,7 @@ def allocate_orders(db: Tables) -> DataFrame:
     stock = db.distinct("products", "product_id", "units_in_stock").select(
         "product_id", F.greatest(F.coalesce(F.col("units_in_stock"), F.lit(0)), F.lit(0)).alias("_stock")
     )
-    lines = pending_lines(db).withColumn("_bucket", hour_bucket(F.col("order_date")))
+    lines = pending_lines(db).withColumn("_bucket", hour_bucket(F.col("order_date"), F.col("order_id")))
     scanned = running_sum(lines, ["product_id"], serving_order(), "quantity", "_bucket", "_earlier", inclusive=False)
     with_stock = scanned.join(stock, "product_id", "left").withColumn("_stock", F.coalesce("_stock", F.lit(0)))
     from_stock = F.least(F.col("quantity"), F.greatest(F.lit(0), F.col("_stock") - F.col("_earlier")))
@@ -180,7 +180,7 @@ def reserve_production(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFram
     """
     demand = allocate_orders(db).filter(F.col("to_produce") > 0)
     demand = running_sum(
-        demand.withColumn("_bucket", hour_bucket(F.col("order_date"))),
+        demand.withColumn("_bucket", hour_bucket(F.col("order_date"), F.col("order_id"))),
         ["product_id"],
         serving_order(),
         "to_produce",
@@ -190,7 +190,7 @@ def reserve_production(db: Tables, as_of: dt.datetime = REPORT_DATE) -> DataFram
     shared_dir(db.spark)
     demand = demand.checkpoint()
 
-    supply = open_supply(db).filter(F.col("free") > 0).withColumn("_bucket", day_bucket(F.col("out_date")))
+    supply = open_supply(db).filter(F.col("free") > 0).withColumn("_bucket", day_bucket(F.col("out_date"), F.col("plan_id")))
     supply = running_sum(
         supply,
         ["product_id"],
@@ -465,7 +465,7 @@ def schedule_plans_by_capacity(db: Tables) -> DataFrame:
     upto = F.broadcast(work_days_up_to(calendar).select(F.col("day").alias("_probe"), F.col("k").alias("_k")))
     indexed = batches.join(upto, "_probe", "left").withColumn("_first", index_upto(F.col("_probe")) + 1).drop("_k")
     order = [F.col("start_date").asc(), F.col("plan_id").asc()]
-    indexed = indexed.withColumn("_bucket", day_bucket(F.col("start_date")))
+    indexed = indexed.withColumn("_bucket", day_bucket(F.col("start_date"), F.col("plan_id")))
     summed = running_sum(indexed, ["product_id"], order, "_days", "_bucket", "_cum_days")
     summed = summed.withColumn("_a", F.col("_first") - 1 - (F.col("_cum_days") - F.col("_days")))
     maxed = running_max(summed, ["product_id"], order, "_a", "_bucket", "_m")

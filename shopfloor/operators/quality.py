@@ -94,11 +94,14 @@ def check_primary_keys(db: Tables) -> DataFrame:
     """Key values held by two or more distinct rows, and key values containing a null."""
     frames = []
     for table, keys in KEYS.items():
-        # Hash-partitioning on the key first lets the distinct and the per-key count share one shuffle.
-        per_key = db[table].repartition(*keys).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        # Counting needs the keys alone; only rows that share a key are then compared whole.
+        per_key = db[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        rules = [("duplicate_key", F.col("n") > 1), ("null_key", any_null)]
-        frames.append(row_rules(per_key, table, rules, keys))
+        frames.append(row_rules(per_key, table, [("null_key", any_null)], keys))
+        shared = per_key.filter("n > 1").select(*(F.col(k).alias(f"_{k}") for k in keys))
+        alike = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        distinct_rows = db[table].join(shared, alike, "left_semi").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(row_rules(distinct_rows, table, [("duplicate_key", F.col("n") > 1)], keys))
     return _union(frames)
 
 

@@ -441,7 +441,10 @@ def schedule_adherence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_batch_costs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cost every complete batch and write production_plan with these costs and the batches marked 'Completed'."""
+    """Cost every complete batch and write production_plan with these costs and the batches marked 'Completed'.
+
+    A cost that the table's column can't hold is null there; batch_costs, published beside it, has it in full.
+    """
     db = _db(spark, root)
     snapshots = Snapshots(spark, out or _out(spark, "record_batch_costs"))
     version = new_version()
@@ -450,7 +453,7 @@ def record_batch_costs(spark: SparkSession, root: str, out: str | None = None) -
     costs = written.select("plan_id", F.col("actual_production_cost").alias("_cost"), F.lit("Completed").alias("_status"))
     updated = (
         plans.join(costs, "plan_id", "left")
-        .withColumn("actual_production_cost", F.coalesce("_cost", "actual_production_cost"))
+        .withColumn("actual_production_cost", F.coalesce("_cost", "actual_production_cost").try_cast(plans.schema["actual_production_cost"].dataType))
         .withColumn("status", F.coalesce("_status", "status"))
     )
     snapshots.stage("production_plan", updated.select(plans.columns), version)
