@@ -1,7 +1,7 @@
 """Exact duplicates: documents whose texts are equal apart from white space.
 
 Copies are combined in three stages, and every stage groups by the whole normalised
-text next to its digest, so two texts with one digest would stay apart.  Each task
+text next to its digest, so two texts with one digest would be two groups.  Each task
 first combines the copies it reads; then the rest of a text's copies meet in one of
 several salted groups; last, one row from each salted group meets the others.  A text
 with any number of copies therefore reaches the final group as at most ``SALTS`` rows.
@@ -56,11 +56,21 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every group of equal texts: the one that ``find_copies`` keeps."""
-    kept = find_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    marked = docs.withColumn("_digest", F.sha2(normalised(F.col("text")), 256))
-    return (
-        marked.join(kept, marked["doc_id"].eqNullSafe(kept["_id"]) & (marked["_digest"] == kept["_sha"]), "left_semi")
-        .dropDuplicates(["doc_id", "_digest"])
-        .drop("_digest")
+    """``docs`` with one row of every group of equal texts: that with the smallest doc_id, as in ``find_copies``.
+
+    Whole rows pass through the same salted groups.  A text that is normalised already
+    travels once, as part of the key.
+    """
+    text = normalised(F.col("text"))
+    same = F.col("text").eqNullSafe(text)
+    kept = [F.when(same, None).otherwise(F.col("text")) if c == "text" else F.col(c) for c in docs.columns]
+    row = F.struct(same.alias("same"), *(c.alias(f"c{i}") for i, c in enumerate(kept)))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keys = ["_digest", "_text", "_salt"]
+    rows = docs.select(
+        F.sha2(text, 256).alias("_digest"), text.alias("_text"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("_salt"), row.alias("_row"), first.alias("_first")
     )
+    for by in (keys, keys[:2]):
+        rows = rows.groupBy(*by).agg(F.min_by("_row", "_first").alias("_row"), F.min("_first").alias("_first"))
+    restored = lambda i, c: F.when(F.col("_row.same"), F.col("_text")).otherwise(F.col(f"_row.c{i}")) if c == "text" else F.col(f"_row.c{i}")
+    return rows.select(*(restored(i, c).alias(c) for i, c in enumerate(docs.columns)))
