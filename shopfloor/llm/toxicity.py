@@ -85,16 +85,17 @@ def _learn(examples: list[tuple[np.ndarray, int]], s: Settings) -> ToxicityModel
 def train(labelled: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
     """A model from rows (doc_id, text, label); rows without a label are left out, a null text is empty.
 
-    Learning reads at most ``settings.max_rows`` rows, picked and ordered by a hash of id
-    and text, in one task; only the finished weights reach the caller.  Without any
-    labelled row every score is 0.5.
+    Learning reads at most ``settings.max_rows`` rows, picked and ordered by a hash of their
+    ids, in one task; only the finished weights reach the caller.  The ids are picked
+    first, so no other texts leave their place.  Without any labelled row every score is 0.5.
     """
-    spark = labelled.sparkSession
-    order = F.xxhash64("doc_id", "text")
+    labelled = labelled.filter(F.col("label").isNotNull())
+    order = F.coalesce(F.xxhash64("doc_id"), F.lit(0))
+    last = labelled.select(order.alias("_order")).orderBy("_order").limit(settings.max_rows).agg(F.max("_order")).first()[0]
     sample = (
-        labelled.filter(F.col("label").isNotNull())
+        labelled.filter(order <= F.lit(last).cast("long"))
         .select("text", F.col("label").cast("int").alias("label"), order.alias("_order"))
-        .orderBy("_order", "label")
+        .orderBy("_order", "label", F.xxhash64("text"))
         .limit(settings.max_rows)
         .select("text", "label")
     )
