@@ -28,8 +28,8 @@ from shopfloor.llm.words import small_batches
 
 #: The first symbol that stands for a rule; token ids lie below.
 BASE = 1 << 24
-#: Rounds of replacing, pairs replaced in one round, and the occurrences that make a pair worth a rule.
-ROUNDS, PAIRS, LEAST = 6, 4096, 6
+#: Pairs replaced in one round, and the occurrences that make a pair worth a rule.
+PAIRS, LEAST = 4096, 6
 
 SCHEMA = (
     "shard int, number long, doc_ids array<long>, ends array<int>, n_tokens array<int>, "
@@ -53,10 +53,13 @@ class TextEncoder:
             self.held += sum(map(len, new))
         ids = list(chain.from_iterable(map(known.__getitem__, pieces)))
         if self.held > REMEMBERED_CHARS:
-            known.clear()
-            self.held = 0
+            self.forget()
         return ids
 
+    def forget(self) -> None:
+        self.known.clear()
+        self.held = 0
+
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
@@ -69,7 +72,7 @@ def compress(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     symbols, last = symbols.astype(np.int64), np.zeros(len(symbols), bool)
     last[ends - 1] = True
     left, right, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = np.where(last[:-1], -1, symbols[:-1] << 32 | symbols[1:])
         found, times = np.unique(pairs[pairs >= 0], return_counts=True)
         top = np.argsort(-times, kind="stable")[:PAIRS]
@@ -121,6 +124,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
             row = [batch.column(0)[0].as_py(), number, batch.column(1).to_pylist(), ends, sizes, left, right, lengths, symbols]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 6]
             yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], [c.split()[0] for c in SCHEMA.split(", ")])
+        encoder.forget()  # workers live on, and later tasks need the memory
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "text").mapInArrow(encode, SCHEMA).write.parquet(path)
@@ -144,3 +148,25 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(batch.column("start")[i].as_py() + ends[:-1]), lists], ["doc_id", "start", "token_ids"])
 
     return placed.select("doc_ids", "n_tokens", "left", "right", "symbols", "start").mapInArrow(decode, "doc_id long, start long, token_ids array<int>")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """(doc_id, token_ids) of the given documents alone: only their own symbols are expanded.
+
+    Blocks without any of them are passed over; an id that is not in the files has no row.
+    """
+    wanted = np.array(sorted(set(doc_ids)), np.int64)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, ends, left, right, symbols = (batch.column(c)[i].values for c in ("doc_ids", "ends", "left", "right", "symbols"))
+                bounds = np.append(0, ends.to_numpy())
+                left, right, symbols = left.to_numpy(), right.to_numpy(), symbols.to_numpy()
+                at = np.flatnonzero(np.isin(ids.fill_null(-1).to_numpy(), wanted) & ids.is_valid().to_numpy(zero_copy_only=False))
+                found = [expand(symbols[bounds[k] : bounds[k + 1]], left, right) for k in at]
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at)), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+
+    blocks = spark.read.schema(SCHEMA).parquet(path).select("doc_ids", "ends", "left", "right", "symbols")
+    holding = blocks.filter(F.arrays_overlap("doc_ids", F.array(*(F.lit(int(i)).cast("long") for i in wanted))))
+    return holding.mapInArrow(decode, "doc_id long, token_ids array<int>")

@@ -257,6 +257,9 @@ def test_token_store_round_trip(spark, docs, empty, tmp_path):
         want = [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.doc_id, row.start, row.token_ids) == (i, start, want)
         start += len(want)
+    wanted = {r.doc_id: r.token_ids for r in rows if r.doc_id in (3, 5, 12)}
+    picked = token_store.read_documents(spark, str(tmp_path / "a"), [12, 3, 5, 99]).collect()
+    assert {r.doc_id: r.token_ids for r in picked} == wanted and len(picked) == 3
     token_store.write_tokens(empty, str(tmp_path / "b"), definition, 2)
     assert token_store.read_tokens(spark, str(tmp_path / "b")).count() == 0
 
