@@ -9,8 +9,8 @@ union of all the group's shingles, which bounds its overlap with any member; onl
 passes is opened, and its members compared exactly.  What leaves a group is at most one link for
 each query and set of members already linked, never all pairs.
 
-A large group is dealt out over several parts.  Each document is first compared with one part of its
-own group, which links most near copies, and scouts link groups with common marks; after that, a
+A large group is dealt out over several parts.  Its documents are first compared with one of the
+parts, which links most near copies, and scouts link groups with common marks; after that, a
 document only visits parts with members that it is not yet linked to.  The queries of a part are dealt into blocks, each with
 a copy of the part's members, so that no task grows with the size of a group.
 """
@@ -31,8 +31,8 @@ from shopfloor.llm.words import shingles, split_words
 
 #: Shingles of the members of one part, on average; the members of a group with more are dealt out over several parts.
 PART = 1 << 19
-#: Documents with one mark from which on scouts are sent before all of them look for partners.
-COMMON = 16
+#: Documents with one mark from which on those that are linked already are handled together.
+COMMON = 256
 #: Queries that are held against one copy of a part's members, on average.
 QUERIES = 1024
 VISIT = ["group", "part", "block", "doc_id", "member"]
@@ -78,20 +78,23 @@ def _members(marked: DataFrame) -> DataFrame:
     )
 
 
-def _owned(marked: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+def _owned(marked: DataFrame, members: DataFrame, links: DataFrame | None) -> DataFrame:
     """``marked`` with the group, part and rank of each document.
 
     Documents of one rank are connected by ``links`` (src, dst), which lead from a document to
     one with a smaller id.  Most that are connected get one rank: following links twice is
     enough for that, and the rest only means some visits too many.  More documents make a rank higher.
     """
+    alone = F.struct(F.lit(1).cast("long").alias("docs"), F.col("doc_id").alias("low"))
+    owned = marked.join(members, "doc_id")
+    if links is None:
+        return owned.withColumn("rank", alone)
     lows = links.unionByName(links.select(F.col("dst").alias("src"), "dst")).groupBy("src").agg(F.min("dst").alias("low"))
     further = lows.select(F.col("src").alias("low"), F.col("low").alias("lowest"))
     labels = lows.join(further, "low").select(F.col("src").alias("node"), "lowest")
     sizes = labels.groupBy("lowest").agg(F.count(F.lit(1)).alias("docs"))
     ranks = labels.join(sizes, "lowest").select("node", F.struct("docs", F.col("lowest").alias("low")).alias("rank"))
-    alone = F.struct(F.lit(1).cast("long").alias("docs"), F.col("doc_id").alias("low"))
-    owned = marked.join(members, "doc_id").join(ranks, F.col("doc_id") == F.col("node"), "left")
+    owned = owned.join(ranks, F.col("doc_id") == F.col("node"), "left")
     return owned.withColumn("rank", F.coalesce("rank", alone)).drop("node")
 
 
@@ -208,10 +211,11 @@ def classes(
     def look(queries: DataFrame) -> None:
         found.append(_links(docs, promising(_visits(queries.checkpoint(), members)), size, percent).checkpoint())
 
-    first_part = members.groupBy("group").agg(F.min("part").alias("part"))
-    look(members.select("group", "doc_id").join(first_part, "group").select("group", "part", "doc_id"))
-    for ask in (_scouts, _queries):
-        look(ask(_owned(marked, members, reduce(DataFrame.unionByName, found))))
+    dealt_out = members.groupBy("group").agg(F.min("part").alias("part"), F.max("part").alias("last")).filter("part < last")
+    if not dealt_out.isEmpty():
+        look(members.select("group", "doc_id").join(dealt_out, "group").select("group", "part", "doc_id"))
+        look(_scouts(_owned(marked, members, found[0])))
+    look(_queries(_owned(marked, members, reduce(DataFrame.unionByName, found) if found else None)))
     lowest = smallest_in_component(reduce(DataFrame.unionByName, found))
     return (
         signed.select("doc_id", "n_shingles", "digest")
