@@ -9,8 +9,8 @@ union of all the group's shingles, which bounds its overlap with any member; onl
 passes is opened, and its members compared exactly.  What leaves a group is at most one link for
 each query and set of members already linked, never all pairs.
 
-A large group is dealt out over several parts.  Its documents are first compared with one of the
-parts, which links most near copies, and scouts link groups with common marks; after that, a
+A large group is dealt out over several parts.  Each document is first compared with one part of its
+own group, which links most near copies; if there are large groups, scouts then link those with common marks; after that, a
 document only visits parts with members that it is not yet linked to.  The queries of a part are dealt into blocks, each with
 a copy of the part's members, so that no task grows with the size of a group.
 """
@@ -78,7 +78,7 @@ def _members(marked: DataFrame) -> DataFrame:
     )
 
 
-def _owned(marked: DataFrame, members: DataFrame, links: DataFrame | None) -> DataFrame:
+def _owned(marked: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
     """``marked`` with the group, part and rank of each document.
 
     Documents of one rank are connected by ``links`` (src, dst), which lead from a document to
@@ -87,8 +87,6 @@ def _owned(marked: DataFrame, members: DataFrame, links: DataFrame | None) -> Da
     """
     alone = F.struct(F.lit(1).cast("long").alias("docs"), F.col("doc_id").alias("low"))
     owned = marked.join(members, "doc_id")
-    if links is None:
-        return owned.withColumn("rank", alone)
     lows = links.unionByName(links.select(F.col("dst").alias("src"), "dst")).groupBy("src").agg(F.min("dst").alias("low"))
     further = lows.select(F.col("src").alias("low"), F.col("low").alias("lowest"))
     labels = lows.join(further, "low").select(F.col("src").alias("node"), "lowest")
@@ -211,11 +209,11 @@ def classes(
     def look(queries: DataFrame) -> None:
         found.append(_links(docs, promising(_visits(queries.checkpoint(), members)), size, percent).checkpoint())
 
-    dealt_out = members.groupBy("group").agg(F.min("part").alias("part"), F.max("part").alias("last")).filter("part < last")
-    if not dealt_out.isEmpty():
-        look(members.select("group", "doc_id").join(dealt_out, "group").select("group", "part", "doc_id"))
+    parts = members.groupBy("group").agg(F.min("part").alias("part"), F.max("part").alias("last")).checkpoint()
+    look(members.select("group", "doc_id").join(parts, "group").select("group", "part", "doc_id"))
+    if not parts.filter("part < last").isEmpty():
         look(_scouts(_owned(marked, members, found[0])))
-    look(_queries(_owned(marked, members, reduce(DataFrame.unionByName, found) if found else None)))
+    look(_queries(_owned(marked, members, reduce(DataFrame.unionByName, found))))
     lowest = smallest_in_component(reduce(DataFrame.unionByName, found))
     return (
         signed.select("doc_id", "n_shingles", "digest")
