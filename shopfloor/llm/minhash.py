@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopfloor.llm.partners import VISIT, classes, shingle_sets
+from shopfloor.llm.partners import classes, shingle_sets, turn_away
 from shopfloor.llm.words import mix
 from shopfloor.session import shared_dir
 
@@ -107,14 +107,11 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = signatures(docs, size, percent).checkpoint()
     least = least_agreement(percent)
 
-    def verify(table: pa.Table) -> pa.Table:
+    def alike(table: pa.Table) -> np.ndarray:
         prints = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
-        return table.select(VISIT).filter(pa.array(agreeing(prints, table["member"].to_numpy(), least)))
+        return agreeing(prints, table["member"].to_numpy(), least)
 
     def promising(visits: DataFrame) -> DataFrame:
-        prints = signed.filter("signature is not null").select("doc_id", "signature").dropDuplicates(["doc_id"])
-        return visits.join(prints, "doc_id").groupBy("group", "part", "block").applyInArrow(
-            verify, "group long, part int, block int, doc_id long, member boolean"
-        )
+        return turn_away(visits, signed, ["signature"], alike)
 
     return classes(docs, signed, size, percent, promising)

@@ -6,6 +6,9 @@ mark, and only documents that share marks need a closer look.  A mark stands for
 shingles from all over the text: unlike single shingles or passages, it hardly ever
 occurs in two documents by chance, however large the corpus is.
 
+Where it does, a digest of a few bits a shingle turns the documents away before their sets are
+sent: two sets differ in at least as many shingles as their parity bits differ in places.
+
 ``partners`` then finds the links: it partitions documents that share marks into groups, sends
 each document to the groups that it may have a partner in, and opens only those whose union
 of shingles has enough of the document's own.
@@ -19,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopfloor.llm.partners import classes, shingle_sets
+from shopfloor.llm.partners import classes, shingle_sets, turn_away
 from shopfloor.llm.words import mix
 from shopfloor.session import shared_dir
 
@@ -60,26 +63,58 @@ def marks(found: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return np.concatenate(out), least
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For each of at least four slots a shingle, whether an odd number of shingles fall into it, eight slots to a byte."""
+    slots = max(64, 1 << (4 * len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint8) & 1)
+
+
+def _fold(bits: np.ndarray, width: int) -> np.ndarray:
+    """Rows of parities as they are with fewer slots, in words of eight bytes."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), bits.shape[1] // width, width), 1).view(np.uint64)
+
+
+def may_link(prints: list[bytes], sizes: np.ndarray, member: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each row is a member that another row may be similar to, or may be similar to another member.
+
+    False only where the parities prove that no other set is ``percent`` similar.
+    """
+    widths, kept = np.array([len(p) for p in prints]), np.zeros(len(prints), bool)
+    rows = {int(w): np.flatnonzero(widths == w) for w in np.unique(widths)}
+    bits = {w: np.frombuffer(b"".join(prints[i] for i in at), np.uint8).reshape(-1, w) for w, at in rows.items()}
+    for wide, asking in rows.items():
+        for other, at in rows.items():
+            inside, width = at[member[at]], min(wide, other)
+            held = _fold(bits[other][member[at]], width)
+            for i, own in zip(asking, _fold(bits[wide], width)):
+                differ = np.maximum(np.bitwise_count(held ^ own).sum(1, np.int64), abs(sizes[inside] - sizes[i]))
+                near = inside[(differ * (100 + percent) <= (sizes[inside] + sizes[i]) * (100 - percent)) & (inside != i)]
+                kept[near] = True
+                kept[i] |= len(near) > 0
+    return kept
+
+
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, least, marks): the set's size, a 128-bit digest, and its ``marks``."""
+    """(doc_id, n_shingles, digest, least, marks, parity): the set's size, a 128-bit digest, its ``marks`` and ``parities``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, least, marked = [], [], [], [np.zeros(0, np.uint64)]
+            counts, digests, least, marked, odd = [], [], [], [np.zeros(0, np.uint64)], []
             for found in shingle_sets(batch.column(1), size):
                 counts.append(len(found))
                 digests.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if len(found) else None)
                 own, shared = marks(found, percent)
                 marked.append(own)
                 least.append(shared)
+                odd.append(parities(found).tobytes() if len(found) else None)
             ends = np.cumsum([*map(len, marked)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marked).view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(least, pa.int32()), lists],
-                ["doc_id", "n_shingles", "digest", "least", "marks"],
-            )
+            columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(least, pa.int32()), lists, pa.array(odd, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "digest", "least", "marks", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, least int, marks array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, "doc_id long, n_shingles long, digest binary, least int, marks array<long>, parity binary"
+    )
 
 
 def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -88,10 +123,19 @@ def similar_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Documents are linked when 100 * shared shingles >= ``percent`` * shingles of either;
     component_id is the smallest doc_id that links lead to.  A text of fewer than ``size``
     words has one shingle of all its words; one without words, or null, has none and stays
-    alone.  Rows without a doc_id get a null component_id.  Sets hold 64-bit hashes.
+    alone.  Rows without a doc_id get a null component_id.  Sets hold 64-bit hashes.  Rows that repeat a
+    doc_id should repeat its text as well: of several texts under one id, links are only sure to be found for one.
     """
     shared_dir(docs.sparkSession)
-    return classes(docs, signatures(docs, size, percent).checkpoint(), size, percent)
+    signed = signatures(docs, size, percent).checkpoint()
+
+    def near(table: pa.Table) -> np.ndarray:
+        return may_link(table["parity"].to_pylist(), table["n_shingles"].to_numpy(), table["member"].to_numpy(), percent)
+
+    def promising(visits: DataFrame) -> DataFrame:
+        return turn_away(visits, signed, ["n_shingles", "parity"], near)
+
+    return classes(docs, signed, size, percent, promising)
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

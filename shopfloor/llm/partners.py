@@ -137,6 +137,17 @@ def _visits(queries: DataFrame, members: DataFrame) -> DataFrame:
     return asked.unionByName(copied).groupBy("group", "part", "block", "doc_id").agg(F.max("member").alias("member"))
 
 
+def turn_away(visits: DataFrame, signed: DataFrame, columns: list[str], keep: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """``visits`` without the rows that ``keep`` rejects, by the ``columns`` of ``signed`` of all that meet in a block."""
+    prints = signed.filter("digest is not null").select("doc_id", *columns).dropDuplicates(["doc_id"])
+
+    def hold(table: pa.Table) -> pa.Table:
+        return table.select(VISIT).filter(pa.array(keep(table)))
+
+    schema = "group long, part int, block int, doc_id long, member boolean"
+    return visits.join(prints, "doc_id").groupBy("group", "part", "block").applyInArrow(hold, schema)
+
+
 def _link(sets: list[np.ndarray], ids: np.ndarray, member: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the queries and members of one group: from each linked document to the smallest id it leads to."""
     sizes = np.array([len(s) for s in sets])

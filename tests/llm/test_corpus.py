@@ -149,6 +149,25 @@ def test_similar_sets_share_enough_marks(percent):
                 assert len(np.intersect1d(a, b)) >= max(least_a, least_b) > 0
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_parities_never_turn_a_similar_set_away(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for n in (1, 2, 15, 16, 17, 200, 1030):
+        one = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        sets += [one, one[: max(1, n * percent // 100)], np.append(one[n // 20 :], rng.integers(0, 1 << 63, n // 20).astype(np.uint64)), one[: n // 2 + 1]]
+    sets.append(rng.integers(0, 1 << 63, 1000).astype(np.uint64))
+    member = rng.random(len(sets)) < 0.6
+    prints, sizes = [ngram_join.parities(s).tobytes() for s in sets], np.array([len(s) for s in sets])
+    kept = ngram_join.may_link(prints, sizes, member, percent)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if i != j and member[j] and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                assert kept[i] and kept[j]
+    assert not kept[-1]
+    assert not ngram_join.may_link(prints, sizes, np.zeros(len(sets), bool), percent).any()
+
+
 def test_minima_agree_as_often_as_sets_are_similar():
     pick = np.random.default_rng(0)
     pool = pick.integers(0, 1 << 64, 1000, dtype=np.uint64)
