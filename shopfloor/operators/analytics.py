@@ -27,6 +27,9 @@ FORECAST_FIRST_MONTH = dt.date(2023, 1, 1)
 FORECAST_HISTORY_MONTHS = 36
 FORECAST_HORIZON = 3
 
+#: Products of a basket that are paired within one task.
+BASKET_RUN = 64
+
 
 def approx_distinct_customers_monthly(db: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact orders and approximately counted distinct customers per month of ordering."""
@@ -166,6 +169,32 @@ def demand_forecast(db: Tables) -> DataFrame:
     )
 
 
+def _product_pairs(baskets: DataFrame) -> DataFrame:
+    """(product_id, companion_id, orders) for every two products of each basket, the smaller id first.
+
+    A large basket is cut into runs of products, and its pairs of runs are dealt out before they are unfolded,
+    so that no task lists all pairs of one basket.
+    """
+
+    def unfold(rows: DataFrame, left: str, right: str) -> DataFrame:
+        return (
+            rows.select("orders", right, F.explode(left).alias("product_id"))
+            .select("product_id", "orders", F.explode(right).alias("companion_id"))
+            .filter("product_id < companion_id")
+        )
+
+    size = F.size("products")
+    starts = F.sequence(F.lit(1), size, F.lit(BASKET_RUN))
+    runs = baskets.filter(size > BASKET_RUN).select("orders", F.transform(starts, lambda i: F.slice("products", i, BASKET_RUN)).alias("runs"))
+    dealt = (
+        runs.select("orders", "runs", F.posexplode("runs").alias("place", "left"))
+        .select("orders", "left", F.explode(F.expr("slice(runs, place + 1, size(runs))")).alias("right"))
+        .repartition("left", "right")
+    )
+    small = baskets.filter(size.between(2, BASKET_RUN))
+    return unfold(small.withColumn("again", F.col("products")), "products", "again").unionByName(unfold(dealt, "left", "right"))
+
+
 def bought_together(db: Tables, companions: int = 5) -> DataFrame:
     """For each product, the products whose orders overlap most with its own (Jaccard similarity).
 
@@ -183,10 +212,7 @@ def bought_together(db: Tables, companions: int = 5) -> DataFrame:
     )
     sold = baskets.select(F.explode("products").alias("product_id"), "orders").groupBy("product_id").agg(F.sum("orders").alias("sold"))
     pairs = (
-        baskets.filter(F.size("products") > 1)
-        .select("products", "orders", F.explode("products").alias("product_id"))
-        .select("product_id", "orders", F.explode("products").alias("companion_id"))
-        .filter("product_id < companion_id")
+        _product_pairs(baskets)
         .groupBy("product_id", "companion_id")
         .agg(F.sum("orders").alias("orders_together"))
         .join(sold, "product_id")

@@ -67,7 +67,7 @@ def order_features(db: Tables) -> DataFrame:
     )
 
 
-def _leave_one_out(features: DataFrame, target: str, out: str) -> DataFrame:
+def with_customer_mean(features: DataFrame, target: str, out: str) -> DataFrame:
     """Add ``out``: mean of ``target`` over the customer's other orders that have it (global mean otherwise)."""
     per_customer = (
         features.filter(F.col(target).isNotNull())
@@ -103,7 +103,7 @@ def cancellation_training_set(db: Tables) -> DataFrame:
         "label",
         F.when(F.col("status") == "Cancelled", F.lit(1.0)).when(F.col("status") == "Completed", F.lit(0.0)),
     )
-    return _leave_one_out(features, "label", "customer_cancel_rate")
+    return with_customer_mean(features, "label", "customer_cancel_rate")
 
 
 def cancellation_pipeline() -> Pipeline:
@@ -160,7 +160,7 @@ def payment_delay_training_set(db: Tables, as_of: dt.datetime = REPORT_DATE) ->
         .withColumn("paid", F.col("paid_at").isNotNull().cast("double"))
         .withColumn("_delay", F.when(F.col("paid_at").isNotNull(), F.col("days")))
     )
-    return _leave_one_out(features, "_delay", "customer_mean_delay").drop("_until", "_delay")
+    return with_customer_mean(features, "_delay", "customer_mean_delay").drop("_until", "_delay")
 
 
 def payment_delay_pipeline() -> Pipeline:

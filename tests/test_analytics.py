@@ -5,10 +5,11 @@ from collections import defaultdict
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shopfloor.functions.components import smallest_in_component
-from shopfloor.operators import models
+from shopfloor.operators import analytics, models
 from shopfloor.plans import jobs
 from shopfloor.sources.tables import Tables
 
@@ -113,6 +114,30 @@ def test_cancellation_risk_is_near_the_real_rate(spark, data_dir):
     assert abs(risk.agg(F.avg("cancel_probability")).first()[0] - closed) < 0.02
 
 
+def test_cancellation_model_ranks_held_out_orders(spark):
+    """Made-up orders: most orders of some customers are cancelled, and hardly any of the others."""
+    rows = [(i, i % 40, float((i * 7919 % 10) < (7 if i % 40 < 8 else 1))) for i in range(1200)]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, outcome double")
+    known = orders.withColumn("label", F.when(F.xxhash64("order_id") % 4 != 0, F.col("outcome")))
+    data = models.with_customer_mean(known, "label", "customer_cancel_rate")
+    for name in models.CANCEL_FEATURES:
+        if name != "customer_cancel_rate":
+            data = data.withColumn(name, F.lit(0.0))
+    scored = models.cancellation_pipeline().fit(data.filter("label is not null")).transform(data.filter("label is null"))
+    assert BinaryClassificationEvaluator(labelCol="outcome").evaluate(scored) > 0.7
+
+
+@pytest.mark.parametrize("run", [1, 2, 3])
+def test_large_baskets_give_the_same_companions(spark, data_dir, monkeypatch, run):
+    db = Tables(spark, str(data_dir / "odd"))
+    crowded = spark.range(150).select(F.lit(-1).cast("long").alias("order_id"), F.col("id").alias("product_id"))
+    db = db.with_tables(order_details=db["order_details"].select("order_id", "product_id").unionByName(crowded))
+    monkeypatch.setattr(analytics, "BASKET_RUN", 1000)
+    whole = sorted(map(tuple, analytics.bought_together(db).collect()))
+    monkeypatch.setattr(analytics, "BASKET_RUN", run)
+    assert sorted(map(tuple, analytics.bought_together(db).collect())) == whole
+
+
 def test_predicted_payment_is_never_in_the_past(spark, data_dir):
     delays = jobs.payment_delay_model(spark, str(data_dir / "sf0.01"))
     assert not delays.isEmpty()
