@@ -1,7 +1,8 @@
 """Exact duplicates: documents whose texts are equal apart from white space.
 
 Copies are combined in three stages, and every stage groups by the whole normalised
-text next to its digest, so two texts with one digest would be two groups.  Each task
+text next to its digest, never by the digest alone.  A row then finds its group by its
+SHA-256 digest, which no two different texts are known to share.  Each task
 first combines the copies it reads; then the rest of a text's copies meet in one of
 several salted groups; last, one row from each salted group meets the others.  A text
 with any number of copies therefore reaches the final group as at most ``SALTS`` rows.
