@@ -135,29 +135,53 @@ def to_symbols(words: Words, codes: Codes) -> Symbols:
     kinds = np.where(place == 0, 0, np.where(spelled[owner], 2, 1)).astype(np.uint8)
     past = np.ndarray(len(data), "<u8", np.append(np.zeros(8, np.uint8), data).tobytes(), strides=(1,))
     contexts = np.empty((len(LETTERS), len(data)), np.uint64)
-    for k, (reach, before) in enumerate(zip(LETTERS, _contexts(hashes, ranks))):
-        seen = np.where(kinds == 2, np.minimum(place, reach), np.minimum(place, 2)).astype(np.uint64)
-        history = np.where(place > 0, past >> ((np.uint64(8) - seen) * np.uint64(8) & np.uint64(63)), np.uint64(0))
-        before = before[owner]
-        if k != 3:
-            before[kinds == 2] = 0  # letters follow from letters, and from the hint
-        contexts[k] = mix(before + mix(history * np.uint64(KINDS) + kinds))
+    words_before = _contexts(hashes, ranks)
+    for i in range(0, len(data), BLOCK):  # what a block needs stays in the processor's cache
+        part = slice(i, i + BLOCK)
+        own, kind, bytes_before = owner[part], kinds[part], past[part].copy()
+        letter, nearest = kind == 2, np.minimum(place[part], 2)
+        for k, (reach, before) in enumerate(zip(LETTERS, words_before)):
+            seen = np.where(letter, np.minimum(place[part], reach), nearest)
+            history = np.where(seen > 0, bytes_before >> ((8 - seen) * 8 & 63).astype(np.uint64), np.uint64(0))
+            before = before[own]
+            if k != 3:
+                before[letter] = 0  # letters follow from letters, and from the hint
+            contexts[k, part] = mix(before + mix(history * np.uint64(KINDS) + kind))
     return Symbols(data, np.repeat(np.repeat(np.arange(len(counts)), counts), sizes), kinds, contexts)
 
 
-def _bits(symbols: Symbols, places: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(bit number, slots by predictor, bits) for the 8 bits of some bytes; four bits share a line of 16 slots."""
+def _halves(symbols: Symbols, places: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of the first bit, lines by predictor, values) for both halves of some bytes; a half has a line of 16 slots."""
     data, contexts = symbols.data[places].astype(np.int64), symbols.contexts[:, places]
-    table = np.arange(len(LETTERS))[:, None] << SLOTS_LOG2
-    for half, value in enumerate((data >> 4, data & 15)):
-        if half:
-            contexts = (contexts ^ (data >> 4).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        lines = ((contexts >> np.uint64(68 - SLOTS_LOG2)).astype(np.int64) << 4) + table
-        node = np.ones(len(data), np.int64)
+    table = np.arange(len(LETTERS))[:, None] << (SLOTS_LOG2 - 4)
+    yield 0, (contexts >> np.uint64(68 - SLOTS_LOG2)).astype(np.int64) + table, data >> 4
+    contexts = (contexts ^ (data >> 4).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    yield 4, (contexts >> np.uint64(68 - SLOTS_LOG2)).astype(np.int64) + table, data & 15
+
+
+def _bits(symbols: Symbols, places: np.ndarray, odds: np.ndarray, known: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(bit number, log-odds by predictor, bits) for the 8 bits of some bytes.
+
+    ``odds`` has a value for each slot, or with ``known`` one for each slot and bit.  Lines are fetched
+    whole, once for their four bits.
+    """
+    width = 32 if known else 16
+    rows = np.arange(len(places)) * width
+    for first, lines, value in _halves(symbols, places):
+        fetched = odds.view(f"V{width}").take(lines).view(np.int8)
         for i in range(4):
             bits = (value >> (3 - i)) & 1
-            yield 4 * half + i, lines + node, bits
-            node = 2 * node + bits
+            node = (1 << i) + (value >> (4 - i))
+            yield first + i, fetched.take(rows + (2 * node + bits if known else node), 1).astype(np.float32), bits
+
+
+def _bit_counts(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each slot saw a 0 and a 1, from how often each line saw each of the 16 values."""
+    zeros, ones = np.zeros((2, len(halves) // 16, 16), np.int64)
+    for i in range(4):
+        sums = halves.reshape(-1, 1 << i, 2, 8 >> i).sum(3)
+        zeros[:, 1 << i : 2 << i], ones[:, 1 << i : 2 << i] = sums[..., 0], sums[..., 1]
+    return zeros.ravel(), ones.ravel()
 
 
 def _step(mixed: np.ndarray) -> np.ndarray:
@@ -182,13 +206,13 @@ def _tables(texts: DataFrame, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
     slots = len(LETTERS) << SLOTS_LOG2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(2 * slots, np.int32)
+        seen = np.zeros(slots, np.int32)
         for batch in batches:
             for words in split_words(batch.column(0)):
                 symbols = to_symbols(words, codes)
                 for _, places in symbols.blocks():
-                    for _, at, bits in _bits(symbols, places):
-                        np.add.at(seen, (2 * at + bits).ravel(), np.int32(1))  # a plain 1 takes a slow path
+                    for _, lines, value in _halves(symbols, places):
+                        np.add.at(seen, (16 * lines + value).ravel(), np.int32(1))  # a plain 1 takes a slow path
         chunks = seen.reshape(-1, CHUNK)
         used = np.flatnonzero(chunks.any(1))
         for i in range(0, len(used), 1 << 10):
@@ -203,16 +227,17 @@ def _tables(texts: DataFrame, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
                 seen = np.frombuffer(seen.as_buffer(), np.uint8).reshape(4, CHUNK).T.copy().view(np.int32).ravel()
                 sums[chunk] = sums[chunk] + seen if chunk in sums else seen.astype(np.int64)
         for chunk, seen in sums.items():
-            zeros, ones = seen[::2], seen[1::2]
+            zeros, ones = _bit_counts(seen)
             others = np.stack([_odds(ones, np.maximum(zeros - 1, 0)), _odds(np.maximum(ones - 1, 0), zeros)], 1)
             row = [[chunk], [_odds(ones, zeros).tobytes()], [others.tobytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["chunk", "odds", "others"])
 
     summed = texts.mapInArrow(count, "chunk long, seen binary").repartition("chunk")
     odds, others = np.zeros(slots, np.int8), np.zeros(2 * slots, np.int8)
-    for row in summed.mapInArrow(add_up, "chunk long, odds binary, others binary").toLocalIterator():
-        odds[row.chunk * CHUNK // 2 :][: CHUNK // 2] = np.frombuffer(row.odds, np.int8)
-        others[row.chunk * CHUNK :][:CHUNK] = np.frombuffer(row.others, np.int8)
+    for batch in summed.mapInArrow(add_up, "chunk long, odds binary, others binary").toArrow().to_batches():
+        for chunk, own, rest in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            odds[chunk * CHUNK :][:CHUNK] = np.frombuffer(own.as_buffer(), np.int8)
+            others[2 * chunk * CHUNK :][: 2 * CHUNK] = np.frombuffer(rest.as_buffer(), np.int8)
     return odds, others
 
 
@@ -228,8 +253,8 @@ def learn(training: DataFrame, codes: Codes) -> Model:
             for words in split_words(batch.column(0)):
                 symbols = to_symbols(words, codes)
                 for kind, places in symbols.blocks():
-                    for i, at, bits in _bits(symbols, places):
-                        given = others.take(2 * at + bits).astype(np.float32) / np.float32(SCALE)
+                    for i, given, bits in _bits(symbols, places, others, known=True):
+                        given /= np.float32(SCALE)
                         mixed = np.clip(weights[kind, i] @ given, -12, 12)
                         hits[kind, i] += np.bincount(2 * _step(mixed) + bits, minlength=2 * STEPS)
                         error = bits.astype(np.float32) - 1 / (1 + np.exp(-mixed))
@@ -237,7 +262,7 @@ def learn(training: DataFrame, codes: Codes) -> Model:
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([hits.tobytes()])], ["weights", "hits"])
 
     weights, hits = np.full((KINDS, 8, len(LETTERS)), 0.3e-6), np.zeros((KINDS, 8, STEPS, 2))
-    for row in texts.mapInArrow(mixer, "weights binary, hits binary").toLocalIterator():
+    for row in texts.mapInArrow(mixer, "weights binary, hits binary").collect():
         own = np.frombuffer(row.hits).reshape(hits.shape)
         weights += np.frombuffer(row.weights, np.float32).reshape(weights.shape) * own.sum((2, 3))[..., None]
         hits += own
@@ -253,8 +278,8 @@ def log_probabilities(words: Words, codes: Codes, model: Model) -> np.ndarray:
     chance = np.empty(len(symbols.data))
     for kind, places in symbols.blocks():
         product = np.ones(len(places))
-        for i, at, bits in _bits(symbols, places):
-            mixed = np.clip(model.weights[kind, i] @ model.odds.take(at).astype(np.float32), -12, 12)
+        for i, given, bits in _bits(symbols, places, model.odds):
+            mixed = np.clip(model.weights[kind, i] @ given, -12, 12)
             odds = (mixed + model.correction[kind, i].take(_step(mixed))) / 2
             product /= 1 + np.exp(np.where(bits == 1, -odds, odds))
         chance[places] = product

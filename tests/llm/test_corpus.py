@@ -373,3 +373,26 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     scored = toxicity.score(docs, model)
     assert scored.columns == [*docs.columns, "toxicity"] and scored.filter("toxicity between 0 and 1").count() == len(TEXTS)
     assert toxicity.score(empty, toxicity.train(table.filter("false"))).count() == 0
+
+
+def test_context_mixing_learns_from_all_shares_at_once(spark):
+    def jobs(shares):
+        table = spark.range(400).selectExpr("concat('word', id % 7, ' and more') text").repartition(shares)
+        spark.sparkContext.setJobGroup(f"shares-{shares}", "")
+        context_mixing.learn(table, context_mixing.choose_codes(np.zeros(0, np.uint64)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"shares-{shares}"))
+
+    assert jobs(4) == jobs(1)
+
+
+def test_bits_are_counted_from_halves_of_bytes():
+    seen = np.random.default_rng(5).integers(0, 9, 32)
+    zeros, ones = np.zeros((2, 32), int)
+    for at, times in enumerate(seen):
+        node = 1
+        for i in range(4):
+            bit = at >> (3 - i) & 1
+            (ones if bit else zeros)[at // 16 * 16 + node] += times
+            node = 2 * node + bit
+    assert [x.tolist() for x in context_mixing._bit_counts(seen)] == [zeros.tolist(), ones.tolist()]
