@@ -8,7 +8,9 @@ Most inputs may carry repeated deliveries.  ``distinct(name)`` returns the
 distinct rows of a table.  Where the data promises that rows repeating a key
 are copies, the table is hash-partitioned on that key before the distinct:
 the result stays clustered on the key, so a following join or aggregation on
-it needs no second shuffle.
+it needs no second shuffle.  Tables with many rows are dealt out to more tasks
+than Spark's default, so that what a task holds in memory does not grow with
+the table.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.sources.schema import COPY_KEYS, DERIVED_SCHEMAS, FEED_SCHEMAS, SCHEMAS
 
+#: Rows of a table that one task compares to find repeated ones, on average at most.
+ROWS_IN_TASK = 1 << 19
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -33,6 +38,8 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._overridden = set(self._frames)
+        self._rows: dict[str, int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -43,9 +50,25 @@ class Tables:
         return self._frames[name]
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        tables = Tables(self.spark, self.root, {**self._frames, **frames})
+        tables._overridden = self._overridden | set(frames)
+        tables._rows = {name: rows for name, rows in self._rows.items() if name not in frames}
+        return tables
+
+    def _stored_rows(self, name: str) -> int:
+        """Rows of a table read from files, by their footers; 0 for one that was handed over."""
+        if name in self._overridden:
+            return 0
+        if name not in self._rows:
+            self._rows[name] = self[name].count()
+        return self._rows[name]
+
+    def clustered(self, name: str, df: DataFrame, *keys: str) -> DataFrame:
+        """``df``, which has the rows of table ``name``, hash-partitioned on ``keys`` for tasks of bounded size."""
+        parts = -(-self._stored_rows(name) // ROWS_IN_TASK)
+        if parts > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            return df.repartition(parts, *keys)
+        return df.repartition(*keys)
 
     def distinct(self, name: str, *cols: str) -> DataFrame:
         """Distinct rows of a table, clustered on its copy key where it has one.
@@ -57,12 +80,12 @@ class Tables:
         key = COPY_KEYS.get(name)
         df = self[name]
         if key is None:
-            df = df.distinct()
+            df = self.clustered(name, df, *df.columns).distinct()
             return df.select(*cols) if cols else df
         if cols:
             df = df.select(*([key] + [c for c in cols if c != key]))
-        return df.repartition(key).distinct()
+        return self.clustered(name, df, key).distinct()
 
     def distinct_on(self, name: str, *cluster: str) -> DataFrame:
         """Distinct rows, hash-clustered on ``cluster`` so a join on it reuses the shuffle."""
-        return self[name].repartition(*cluster).distinct()
+        return self.clustered(name, self[name], *cluster).distinct()
