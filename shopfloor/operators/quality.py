@@ -110,7 +110,8 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     frames = []
     for child, col, parent, parent_key in REFERENCES:
         keys = KEYS[child]
-        parents = db[parent].select(F.col(parent_key).alias("_parent")).distinct()
+        # Many parents are dealt to many tasks, and the join deals their children out alike.
+        parents = db.clustered(parent, db[parent].select(F.col(parent_key).alias("_parent")), "_parent").distinct()
         orphans = (
             db[child]
             .select(*dict.fromkeys(keys + (col,)))
