@@ -202,8 +202,7 @@ def bought_together(db: Tables, companions: int = 5) -> DataFrame:
     are only unfolded into pairs once.
     """
     baskets = (
-        db["order_details"]
-        .select("order_id", "product_id")
+        db.clustered("order_details", db["order_details"].select("order_id", "product_id"), "order_id")
         .filter("product_id is not null")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))

@@ -1,5 +1,6 @@
 """How typed tables are dealt out to tasks."""
 
+from shopfloor.operators.analytics import bought_together
 from shopfloor.operators.quality import check_foreign_keys
 from shopfloor.operators.reports import distinct_lines
 from shopfloor.sources import tables
@@ -32,3 +33,12 @@ def test_missing_parents_are_found_in_large_tables(spark, sf0001, monkeypatch, c
     assert sorted(r.row_key for r in rows.collect()) == ["1", "2"]
     check_foreign_keys(Tables(spark, sf0001)).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_baskets_of_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, capsys):
+    plain = bought_together(Tables(spark, sf0001)).collect()
+    monkeypatch.setattr(tables, "ROWS_IN_TASK", 100)
+    spread = bought_together(Tables(spark, sf0001))
+    spread.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert normalised(spread.collect()) == normalised(plain)
