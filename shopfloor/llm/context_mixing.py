@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ LEAST = 3
 HINTS = 100
 #: Letters of history that each predictor sees inside a word that is spelled.
 LETTERS = (3, 5, 2, 4, 1)
+FARTHEST = max(LETTERS)
 #: Bytes that are predicted between two steps of the weights, and the length of these steps.
 BLOCK, RATE = 1 << 14, 0.3
 #: Weights are chosen by the kind of byte (first of a word, rest of a code, letter) and the bit.
@@ -45,6 +47,8 @@ SCALE = 10
 CHUNK = 1 << 11
 #: Hash of the end of a text, a token of its own.
 END = 0
+#: By predictor: bits to drop from the seven bytes before the last eight's first, by place in a code, then by place in a spelled word.
+_HIDDEN = np.array([[56 - 8 * min(i, reach) for reach in (2, letters) for i in range(FARTHEST + 1)] for letters in LETTERS], np.uint64)
 
 
 def word_counts(docs: DataFrame, training: Column) -> DataFrame:
@@ -74,6 +78,15 @@ class Codes:
     hashes: np.ndarray
     ranks: np.ndarray
 
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of each hash, -1 without a code; looked up in ascending order, which is kinder to the processor's cache."""
+        order = np.argsort(hashes)
+        ascending = hashes[order]
+        at = np.minimum(np.searchsorted(self.hashes, ascending), len(self.hashes) - 1)
+        ranks = np.empty(len(hashes), np.int64)
+        ranks[order] = np.where(self.hashes[at] == ascending, self.ranks[at], -1)
+        return ranks
+
 
 def choose_codes(hashes: np.ndarray) -> Codes:
     """Codes for the end of a text and the first of ``hashes``, which come by falling frequency."""
@@ -117,8 +130,7 @@ def to_symbols(words: Words, codes: Codes) -> Symbols:
     word[np.cumsum(counts) - 1] = False
     hashes, starts, letters = np.full(n, END, np.uint64), np.zeros(n, np.int64), np.zeros(n, np.int64)
     hashes[word], starts[word], letters[word] = words.hashes, words.starts, words.ends - words.starts
-    at = np.minimum(np.searchsorted(codes.hashes, hashes), len(codes.hashes) - 1)
-    ranks = np.where(codes.hashes[at] == hashes, codes.ranks[at], -1)
+    ranks = codes.find(hashes)
     spelled, medium, long = ranks < 0, (ranks >= SHORT) & (ranks < MEDIUM), ranks >= MEDIUM
     sizes = np.where(spelled, letters + 2, 1 + medium + 2 * long)
     first = np.cumsum(sizes) - sizes
@@ -130,23 +142,21 @@ def to_symbols(words: Words, codes: Codes) -> Symbols:
     inside = np.arange(letters.sum()) - np.repeat(np.cumsum(letters) - letters, letters)
     data[np.repeat(first[spelled] + 1, letters) + inside] = fold_case(words.data[np.repeat(starts[spelled], letters) + inside])
 
-    owner = np.repeat(np.arange(n), sizes)
-    place = np.arange(len(data)) - first[owner]
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    place = np.arange(len(data), dtype=np.int32) - first.astype(np.int32)[owner]
     kinds = np.where(place == 0, 0, np.where(spelled[owner], 2, 1)).astype(np.uint8)
     past = np.ndarray(len(data), "<u8", np.append(np.zeros(8, np.uint8), data).tobytes(), strides=(1,))
     contexts = np.empty((len(LETTERS), len(data)), np.uint64)
-    words_before = _contexts(hashes, ranks)
+    words_before = [np.append(x, np.uint64(0)) for x in _contexts(hashes, ranks)]
     for i in range(0, len(data), BLOCK):  # what a block needs stays in the processor's cache
         part = slice(i, i + BLOCK)
-        own, kind, bytes_before = owner[part], kinds[part], past[part].copy()
-        letter, nearest = kind == 2, np.minimum(place[part], 2)
-        for k, (reach, before) in enumerate(zip(LETTERS, words_before)):
-            seen = np.where(letter, np.minimum(place[part], reach), nearest)
-            history = np.where(seen > 0, bytes_before >> ((8 - seen) * 8 & 63).astype(np.uint64), np.uint64(0))
-            before = before[own]
-            if k != 3:
-                before[letter] = 0  # letters follow from letters, and from the hint
-            contexts[k, part] = mix(before + mix(history * np.uint64(KINDS) + kind))
+        own, kind, bytes_before = owner[part], kinds[part], past[part] >> np.uint64(8)
+        letter = kind == 2
+        alone = np.where(letter, n, own)  # letters follow from letters, and from the hint
+        seen = np.minimum(place[part], FARTHEST) + letter * np.int32(FARTHEST + 1)
+        for k, before in enumerate(words_before):
+            history = bytes_before >> _HIDDEN[k].take(seen)
+            contexts[k, part] = mix(before.take(own if k == 3 else alone) + mix(history * np.uint64(KINDS) + kind))
     return Symbols(data, np.repeat(np.repeat(np.arange(len(counts)), counts), sizes), kinds, contexts)
 
 
@@ -201,7 +211,7 @@ def _odds(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(SCALE * np.log((ones + 0.4) / (zeros + 0.4))), -127, 127).astype(np.int8)
 
 
-def _tables(texts: DataFrame, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
+def _tables(texts: DataFrame, codes: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each slot, and (slot, bit) log-odds without one occurrence of that bit."""
     slots = len(LETTERS) << SLOTS_LOG2
 
@@ -209,10 +219,11 @@ def _tables(texts: DataFrame, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
         seen = np.zeros(slots, np.int32)
         for batch in batches:
             for words in split_words(batch.column(0)):
-                symbols = to_symbols(words, codes)
+                symbols = to_symbols(words, codes.value)
                 for _, places in symbols.blocks():
                     for _, lines, value in _halves(symbols, places):
                         np.add.at(seen, (16 * lines + value).ravel(), np.int32(1))  # a plain 1 takes a slow path
+                del words, symbols  # before the next ones are made
         chunks = seen.reshape(-1, CHUNK)
         used = np.flatnonzero(chunks.any(1))
         for i in range(0, len(used), 1 << 10):
@@ -242,23 +253,31 @@ def _tables(texts: DataFrame, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(training: DataFrame, codes: Codes) -> Model:
-    """Learns from the running text of all rows; each core reads one share, so that few tables are added up."""
-    texts = training.select("text").coalesce(training.sparkSession.sparkContext.defaultParallelism)
+    """Learns from the running text of all rows; each core reads one share, so that few tables are added up.
+
+    The tables reach the tasks as broadcasts, of which a worker holds one copy; what a function refers to
+    would be held twice, packed and unpacked.
+    """
+    context = training.sparkSession.sparkContext
+    texts = training.select("text").coalesce(context.defaultParallelism)
+    codes = context.broadcast(codes)
     odds, others = _tables(texts, codes)
+    others = context.broadcast(others)
 
     def mixer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.full((KINDS, 8, len(LETTERS)), 0.3, np.float32)
         hits = np.zeros((KINDS, 8, 2 * STEPS))
         for batch in batches:
             for words in split_words(batch.column(0)):
-                symbols = to_symbols(words, codes)
+                symbols = to_symbols(words, codes.value)
                 for kind, places in symbols.blocks():
-                    for i, given, bits in _bits(symbols, places, others, known=True):
+                    for i, given, bits in _bits(symbols, places, others.value, known=True):
                         given /= np.float32(SCALE)
                         mixed = np.clip(weights[kind, i] @ given, -12, 12)
                         hits[kind, i] += np.bincount(2 * _step(mixed) + bits, minlength=2 * STEPS)
                         error = bits.astype(np.float32) - 1 / (1 + np.exp(-mixed))
                         weights[kind, i] += RATE * (given @ error) / max(len(places), BLOCK // 16)
+                del words, symbols
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([hits.tobytes()])], ["weights", "hits"])
 
     weights, hits = np.full((KINDS, 8, len(LETTERS)), 0.3e-6), np.zeros((KINDS, 8, STEPS, 2))
@@ -302,7 +321,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     codes = choose_codes(keys[totals >= LEAST].view(np.uint64))
     order = np.argsort(keys)
     keys, totals = keys[order], totals[order]
-    model = learn(docs.filter(training), codes)
+    learned = docs.sparkSession.sparkContext.broadcast((codes, learn(docs.filter(training), codes)))
     rare = np.log10(n + 0.5 * (distinct + 1))
     base = np.log10(totals + 0.5) - rare
 
@@ -323,7 +342,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                         batch.column("doc_id").slice(words.first, size),
                         pa.array(words.counts() + 1),
                         pa.array(sums[0].astype(np.int64)),
-                        pa.array(log_probabilities(words, codes, model)),
+                        pa.array(log_probabilities(words, *learned.value)),
                         pa.array(sums[1]),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(found[rest])),
                     ],

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, minhash, ngram_join, partners, source_mixing, suffix_dedup, syncmers
@@ -396,3 +397,15 @@ def test_bits_are_counted_from_halves_of_bytes():
             (ones if bit else zeros)[at // 16 * 16 + node] += times
             node = 2 * node + bit
     assert [x.tolist() for x in context_mixing._bit_counts(seen)] == [zeros.tolist(), ones.tolist()]
+
+
+def test_context_mixing_sends_its_tables_as_broadcasts(spark, docs, monkeypatch):
+    frame, sizes = type(docs), []
+
+    def measured(self, function, *args, plain=frame.mapInArrow, **options):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return plain(self, function, *args, **options)
+
+    monkeypatch.setattr(frame, "mapInArrow", measured)
+    assert context_mixing.score_texts(docs, F.lit(True)).count() == len(TEXTS)
+    assert len(sizes) == 5 and max(sizes) < 1 << 20
