@@ -24,6 +24,10 @@ from shopfloor.llm.words import SPACE_OR_PUNCTUATION, Words, hash_spans, mix, sc
 #: Hashed places; the weights sent to tasks are bounded by it.
 PLACES_LOG2 = 20
 _PAIR, _SKIP, _STEM = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
+#: Bits of a feature's place or of the bias, which comes after all places.
+_KEY_BITS = PLACES_LOG2 + 1
+#: Texts whose features are sought together for learning.
+TEXTS_AT_ONCE = 100
 #: Bytes of a word that make its stem.
 STEM = 5
 
@@ -59,6 +63,23 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), (np.concatenate(parts) >> np.uint64(64 - PLACES_LOG2)).astype(np.int64)
 
 
+def _examples(texts: pa.Array, labels: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
+    """(sorted distinct places with the bias last, label) of every text.
+
+    Texts are read a few at a time and their places lie together in Arrow's memory: as
+    arrays of their own they would leave a worker that lives on with memory too scattered
+    to give back.
+    """
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        for words in split_words(texts.slice(at, TEXTS_AT_ONCE), SPACE_OR_PUNCTUATION):
+            doc, place = _features(words)
+            each = np.arange(words.last - words.first)
+            keys = np.unique(np.concatenate([doc << _KEY_BITS | place, each << _KEY_BITS | 1 << PLACES_LOG2]))
+            places = pa.array(keys & ((1 << _KEY_BITS) - 1)).cast(pa.int32()).to_numpy()
+            found = np.split(places, np.searchsorted(keys, each[1:] << _KEY_BITS))
+            yield from zip(found, labels.slice(at + words.first, len(each)).to_pylist())
+
+
 def _learn(examples: list[tuple[np.ndarray, int]], s: Settings) -> ToxicityModel:
     """FTRL-proximal over the examples in the given order; the last place is the bias."""
     size = 1 << PLACES_LOG2
@@ -101,15 +122,11 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> ToxicityModel
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples: list[tuple[np.ndarray, int]] = []
-        for batch in batches:
-            labels = batch.column("label").to_numpy(zero_copy_only=False)
-            for words in split_words(batch.column("text"), SPACE_OR_PUNCTUATION):
-                doc, place = _features(words)
-                for i, found in enumerate(np.split(place[o := np.argsort(doc, kind="stable")], np.searchsorted(doc[o], np.arange(1, words.last - words.first)))):
-                    examples.append((np.append(np.unique(found), 1 << PLACES_LOG2).astype(np.int32), int(labels[words.first + i])))
+        examples = [e for batch in batches for e in _examples(batch.column("text"), batch.column("label"))]
         if examples:
             model = _learn(examples, settings)
+            examples.clear()
+            pa.default_memory_pool().release_unused()  # the worker lives on, and later tasks need the memory
             yield pa.RecordBatch.from_arrays(
                 [pa.array([model.places.astype("<i8").tobytes()]), pa.array([model.weights.astype("<f8").tobytes()]), pa.array([model.bias])],
                 ["places", "weights", "bias"],

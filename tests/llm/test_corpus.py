@@ -7,6 +7,8 @@ import itertools
 import os
 import random
 import re
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -361,6 +363,24 @@ def test_word_that_is_rare_everywhere_counts_in_full(spark):
     assert sorted(r.total for r in counts.collect()) == [2] * 900 + [6]
 
 
+def test_toxicity_examples_take_little_memory():
+    """How far the peak rises for 60 MB of places, in a process of its own and on made-up texts."""
+    script = """
+import numpy as np, pyarrow as pa
+from shopfloor.llm import toxicity
+words = np.array([f"w{i}" for i in range(50000)])
+texts = pa.array([" ".join(row) for row in words[np.random.default_rng(1).integers(0, 50000, (10000, 400))]])
+labels = pa.array(np.zeros(10000, np.int32))
+peak = lambda: int(next(x for x in open("/proc/self/status") if x.startswith("VmHWM")).split()[1]) >> 10
+before = peak()
+examples = list(toxicity._examples(texts, labels))
+print(len(examples), peak() - before)
+"""
+    found = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2])
+    count, grown = map(int, found.stdout.split())
+    assert count == 10000 and grown < 80
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     """The insults are invented words; the label says whether a text has one."""
     rows = []
