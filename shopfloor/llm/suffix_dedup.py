@@ -114,6 +114,21 @@ def _runs(starts: np.ndarray) -> list[int]:
     return np.stack([np.append(starts[0], starts[cut + 1]), np.append(starts[cut], starts[-1])], 1).ravel().tolist()
 
 
+def _repeated_runs(anchors: np.ndarray, texts: list[bytes], copies: np.ndarray) -> list[list[int]]:
+    """For each distinct stretch, the runs of its passages that also occur elsewhere.
+
+    Equal passages have their anchor at the same place, so no stretch holds a passage twice.
+    One that is alone with its anchor repeats as a whole or not at all, and is not sorted.
+    """
+    out = [[0, len(text) - LENGTH] if times > 1 else [] for text, times in zip(texts, copies)]
+    _, place, sharing = np.unique(anchors, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(sharing[place] > 1)
+    if len(met):
+        for i, starts in zip(met, _repeated_starts([texts[i] for i in met], copies[met])):
+            out[i] = _runs(starts)
+    return out
+
+
 def _split_crowded(distinct: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Rows (anchor, digest, piece, copies) to sort, and (anchor, passage, digest, start, copies) for each passage of crowded anchors."""
     sizes = distinct.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
@@ -177,8 +192,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sorted_here, passages = _split_crowded(distinct)
 
     def compare(group: pa.Table) -> pa.Table:
-        found = _repeated_starts(group["piece"].to_pylist(), group["copies"].to_numpy())
-        return pa.table({"digest": group["digest"], "runs": pa.array([_runs(x) for x in found], pa.list_(pa.int32()))})
+        found = _repeated_runs(group["anchor"].to_numpy(), group["piece"].to_pylist(), group["copies"].to_numpy())
+        return pa.table({"digest": group["digest"], "runs": pa.array(found, pa.list_(pa.int32()))})
 
     runs = (
         sorted_here.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(total // SORTED_BYTES + 1)))

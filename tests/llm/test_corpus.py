@@ -363,6 +363,15 @@ def test_word_that_is_rare_everywhere_counts_in_full(spark):
     assert sorted(r.total for r in counts.collect()) == [2] * 900 + [6]
 
 
+def test_only_stretches_that_share_an_anchor_are_sorted(monkeypatch):
+    a, b, c = (sentence(i, 120).encode()[:300] for i in (31, 32, 33))
+    sort, seen = suffix_dedup._repeated_starts, []
+    monkeypatch.setattr(suffix_dedup, "_repeated_starts", lambda texts, copies: seen.extend(texts) or sort(texts, copies))
+    found = suffix_dedup._repeated_runs(np.array([5, 7, 5, 9]), [a, b, a[40:], c], np.array([1, 3, 1, 1]))
+    assert found == [[40, 100], [0, 100], [0, 60], []]
+    assert seen == [a, a[40:]]
+
+
 def test_toxicity_examples_take_little_memory():
     """How far the peak rises for 60 MB of places, in a process of its own and on made-up texts."""
     script = """
