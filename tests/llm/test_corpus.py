@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from shopfloor.llm import byte_bpe, context_mixing, exact_dedup, minhash, ngram_join, partners, source_mixing, suffix_dedup, syncmers
 from shopfloor.llm import token_counts, token_store, toxicity
 from shopfloor.llm.neighbours import beside_successors
+from shopfloor.llm.pieces import piece_starts
 from shopfloor.llm.suffix_array import suffix_ranks
-from shopfloor.llm.words import fold_case, split_words
+from shopfloor.llm.words import fold_case, split_words, text_buffer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -286,6 +288,45 @@ def test_token_store_round_trip(spark, docs, empty, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "b")).count() == 0
 
 
+def odd_texts(count):
+    """Made up from characters at which pieces begin or end."""
+    pick = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u0085", "\x1c", "'", "'s", "'re", "'ll", "'m", "s", "re", "é", "漢", "1", "²", "!", "😀", "\u0301", "then"]
+    return [None, "", *("".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(count))]
+
+
+def test_pieces_match_their_pattern():
+    texts = odd_texts(5000)
+    for some in (texts, texts[:1], texts[:2], []):
+        data, offsets = text_buffer(pa.array(some, pa.string()))
+        starts = piece_starts(data, offsets)
+        pieces = [bytes(data[a:b]).decode() for a, b in itertools.pairwise([*starts, len(data)])]
+        assert pieces == [p for t in some for p in regex.findall(byte_bpe.PIECES, t or "")]
+
+
+def test_texts_are_encoded_as_by_the_library(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_PIECES", 500)
+    encoder, texts = token_store.TextEncoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()), odd_texts(2000)
+    for some in itertools.batched([*texts, "<|endoftext|> a", "a" * 300, *texts[:300]], 150):
+        ids, ends = encoder.encode(pa.array(some, pa.string()))
+        want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want
+
+
+def test_compression_leaves_no_frequent_pair(monkeypatch):
+    monkeypatch.setattr(token_store, "PAIRS", 3)
+    pick = np.random.default_rng(5)
+    for kinds in (1, 2, 5, 40):
+        ids, ends = pick.integers(0, kinds, 3000), np.unique([*pick.integers(1, 3000, 9), 3000])
+        symbols, places, left, right, lengths = token_store.compress(ids, ends)
+        assert token_store.expand(symbols, left, right, lengths).tolist() == ids.tolist()
+        documents = np.split(symbols, places)[:-1]
+        assert [len(token_store.expand(d, left, right, lengths)) for d in documents] == np.diff(ends, prepend=0).tolist()
+        pairs = collections.Counter(p for d in documents for p in itertools.pairwise(d.tolist()))
+        assert max(pairs.values(), default=0) < token_store.LEAST
+        assert all(len(token_store.expand(np.array([token_store.BASE + i]), left, right, lengths)) == n for i, n in enumerate(lengths))
+
+
 def test_token_counts_match_best_segmentation(docs, empty):
     scores = token_counts.zipf_scores(["▁", "t", "a", "ta", "▁ta", "ko", "kota", "▁one", "o", "n", "e", "Ri", "tako"])
 
