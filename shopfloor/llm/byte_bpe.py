@@ -12,6 +12,7 @@ over the bytes written as Latin-1 characters.
 from __future__ import annotations
 
 import base64
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -162,6 +163,9 @@ def encode(docs: DataFrame, vocabulary: bytes, pattern: str = PIECES, column: st
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, column])
+        own = None
+        codec.cache_clear()  # the worker lives on, and later tasks need the memory
+        gc.collect()
 
     return docs.mapInArrow(apply, schema_with(docs, column, "array<int>"))
 

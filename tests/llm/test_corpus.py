@@ -271,6 +271,17 @@ def test_byte_pairs_match_the_reference_tokenizer(docs, empty):
     assert len(rows) == len(TEXTS) and byte_bpe.encode(empty, raw).count() == 0
 
 
+def test_workers_give_back_the_codec(spark, docs):
+    raw = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
+    byte_bpe.encode(docs, raw).collect()
+
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"held": [byte_bpe.codec.cache_info().currsize]})
+
+    assert {r.held for r in spark.range(0, 64, 1, 16).mapInArrow(held, "held long").collect()} == {0}
+
+
 def test_token_store_round_trip(spark, docs, empty, tmp_path):
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     encoder, start = token_store.TextEncoder(definition), 0
